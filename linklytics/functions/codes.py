@@ -39,23 +39,22 @@ def _div(c: Column, d: int) -> Column:
 def base62_code(n: str | Column) -> Column:
     """Bijective base 62 of a positive sequence number (1 -> 'a', 63 -> 'aa').
 
-    A number with L digits is offset by the count of all shorter codes and is
-    then written as an ordinary L-digit base-62 number, so no loop is needed.
+    While n > 0 the next digit, from the right, is alphabet[(n - 1) mod 62]
+    and n becomes (n - 1) div 62; the loop runs over a fixed number of steps
+    and stops changing once n reaches 0.
     """
     n = col(n).cast("long")
-    shorter = [0]  # shorter[k] = how many codes have fewer than k + 1 digits
-    for k in range(1, MAX_CODE_DIGITS + 1):
-        shorter.append(shorter[-1] + 62 ** k)
-    length = F.lit(None).cast("int")
-    for digits in range(MAX_CODE_DIGITS, 0, -1):
-        length = F.when(n <= F.lit(shorter[digits]), F.lit(digits)).otherwise(length)
-    offset = n - F.lit(1) - F.element_at(F.array(*[F.lit(s) for s in shorter]), length)
     alphabet = F.lit(BASE62_ALPHABET)
-    digits = []
-    for pos in range(MAX_CODE_DIGITS - 1, -1, -1):
-        digit = F.pmod(_div(offset, 62 ** pos), F.lit(62))
-        digits.append(F.when(length > F.lit(pos), F.substring(alphabet, digit + 1, 1)))
-    return F.when((n >= 1) & length.isNotNull(), F.concat_ws("", *digits))
+
+    def step(acc: Column, _: Column) -> Column:
+        rest = acc["n"] - F.lit(1)
+        digit = F.substring(alphabet, (F.pmod(rest, F.lit(62)) + 1).cast("int"), 1)
+        nxt = F.struct(_div(rest, 62).alias("n"), F.concat(digit, acc["s"]).alias("s"))
+        return F.when(acc["n"] > 0, nxt).otherwise(acc)
+
+    start = F.struct(n.alias("n"), F.lit("").alias("s"))
+    code = F.aggregate(F.sequence(F.lit(1), F.lit(MAX_CODE_DIGITS)), start, step, lambda acc: acc["s"])
+    return F.when(n >= 1, code)
 
 
 def base62_value(code: str | Column) -> Column:

@@ -92,11 +92,11 @@ def link_settings(links: DataFrame, link_expirations: DataFrame | None = None,
 
 def _attach_links(coded: DataFrame, settings: DataFrame, links: DataFrame,
                   max_broadcast_links: int) -> DataFrame:
-    side = settings
+    side = settings.withColumnRenamed("link_id", "_link_id")
     if links.limit(max_broadcast_links + 1).count() <= max_broadcast_links:
-        side = F.broadcast(settings)
-    joined = coded.join(side, coded["link_code"] == side["link_id"], "left")
-    return joined.withColumn("found", side["link_id"].isNotNull()).drop(side["link_id"])
+        side = F.broadcast(side)
+    joined = coded.join(side, F.col("link_code") == F.col("_link_id"), "left")
+    return joined.withColumn("found", F.col("_link_id").isNotNull()).drop("_link_id")
 
 
 def _device_target(r) -> tuple[Column, Column]:
@@ -227,3 +227,39 @@ def unknown_code_requests(resolved: DataFrame) -> DataFrame:
 def routing_target_mix(resolved: DataFrame) -> DataFrame:
     return (resolved.where(F.col("outcome") == "redirected")
             .groupBy("link_code", "target_kind").agg(F.count(F.lit(1)).alias("requests")))
+
+
+def changed_link_ids(before: DataFrame, after: DataFrame) -> DataFrame:
+    """Codes whose catalog row was removed or whose URL changed."""
+    b = before.select("link_id", F.col("url").alias("_before"))
+    a = after.select("link_id", F.col("url").alias("_after"), F.lit(True).alias("_kept"))
+    joined = b.join(a, "link_id", "left")
+    return joined.where(F.col("_kept").isNull() | ~F.col("_before").eqNullSafe(F.col("_after"))).select("link_id")
+
+
+def rule_change_impact(requests: DataFrame, before: DataFrame, after: DataFrame,
+                       link_expirations: DataFrame, country_blocks: DataFrame,
+                       geo_ranges: DataFrame, country_names: DataFrame) -> DataFrame:
+    """Requests whose outcome, target or status differs between two catalogs.
+
+    Only requests for a changed code can resolve differently, so both
+    resolutions run over those requests alone.
+    """
+    changed = broadcast_if_small(changed_link_ids(before, after), 1_000_000)
+    coded = with_link_code(distinct_requests(requests))
+    affected = coded.join(changed, coded["link_code"] == changed["link_id"], "left_semi").drop("link_code")
+
+    def run(links: DataFrame) -> DataFrame:
+        return resolve(affected, links, link_expirations, country_blocks, geo_ranges, country_names,
+                       deduplicate=False).select("request_id", "link_code", "outcome", "target_url",
+                                                 "final_status")
+
+    old, new = run(before).alias("o"), run(after).alias("n")
+    joined = old.join(new, "request_id")
+    differs = ~(F.col("o.outcome").eqNullSafe(F.col("n.outcome"))
+                & F.col("o.target_url").eqNullSafe(F.col("n.target_url"))
+                & F.col("o.final_status").eqNullSafe(F.col("n.final_status")))
+    return joined.where(differs).select(
+        "request_id", F.col("o.link_code").alias("link_code"),
+        F.col("o.outcome").alias("outcome_before"), F.col("o.target_url").alias("target_before"),
+        F.col("n.outcome").alias("outcome_after"), F.col("n.target_url").alias("target_after"))

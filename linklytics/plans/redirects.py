@@ -68,3 +68,14 @@ def unknown_code_requests(spark: SparkSession, root: str) -> DataFrame:
 
 def routing_target_mix(spark: SparkSession, root: str) -> DataFrame:
     return rd.routing_target_mix(resolved_requests(spark, root))
+
+
+def rule_change_impact(spark: SparkSession, root: str) -> DataFrame:
+    from linklytics.operators.catalog import refresh_link_catalog
+    links = read_table(spark, root, "links")
+    after = refresh_link_catalog(links, read_table(spark, root, "link_changes"))
+    return rd.rule_change_impact(read_table(spark, root, "redirect_requests"), links, after,
+                                 read_table(spark, root, "link_expirations"),
+                                 read_table(spark, root, "country_blocks"),
+                                 read_table(spark, root, "geo_ranges"),
+                                 read_table(spark, root, "country_names"))
