@@ -12,16 +12,24 @@ CLICK_COLUMNS = ["click_id", "link_id", "clicked_at", "campaign", "source",
                  "country"]
 
 
-def distinct_clicks(click_log: DataFrame) -> DataFrame:
-    """One row per click_id. Retried inserts store identical copies, so any copy
-    is the click. The aggregation runs map-side first, so even a click stored
-    very many times is collapsed before the shuffle."""
-    return click_log.dropDuplicates(["click_id"])
+def distinct_clicks(click_log: DataFrame, *columns: str) -> DataFrame:
+    """One row per click_id, with ``columns`` (all columns when none are named).
+
+    Retried inserts store identical copies, so deduplicating the click id
+    together with the columns a report needs is exact. Grouping on the
+    values themselves runs as a hash aggregation that is applied map-side
+    first, so even a click stored very many times is collapsed before the
+    shuffle, and only the named columns are read and shuffled.
+    """
+    if columns:
+        wanted = ["click_id", *[c for c in columns if c != "click_id"]]
+        return click_log.select(*wanted).distinct()
+    return click_log.distinct()
 
 
-def known_link_clicks(links: DataFrame, click_log: DataFrame) -> DataFrame:
+def known_link_clicks(links: DataFrame, click_log: DataFrame, *columns: str) -> DataFrame:
     """Distinct clicks whose link_id names a link of the catalog."""
-    return distinct_clicks(click_log).join(
+    return distinct_clicks(click_log, "link_id", *columns).join(
         links.select("link_id"), "link_id", "left_semi")
 
 

@@ -26,19 +26,19 @@ def number_within(df: DataFrame, keys: list[str], order: list[Column],
                 .withColumn(_PART, F.spark_partition_id()))
     local = ranged.withColumn(
         _LOCAL, F.row_number().over(Window.partitionBy(_PART, *keys).orderBy(*order)))
-    counts = ranged.groupBy(_PART, *keys).agg(F.count(F.lit(1)).alias(_COUNT))
+    counts = local.groupBy(_PART, *keys).agg(F.max(_LOCAL).alias(_COUNT))
     before = counts.withColumn(
         _BEFORE,
         F.coalesce(F.sum(_COUNT).over(
             Window.partitionBy(*keys).orderBy(_PART)
-                  .rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))).drop(_COUNT)
+                  .rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)))
+    # Fresh names on the count side keep the self-join unambiguous.
+    side_names = [f"_nw_k{i}" for i in range(len(keys) + 1)]
+    before = before.select(*[F.col(c).alias(n) for c, n in zip([_PART, *keys], side_names)], _BEFORE)
     cond = reduce(lambda a, b: a & b,
-                  [local[c].eqNullSafe(before[c]) for c in [_PART, *keys]])
+                  [F.col(c).eqNullSafe(F.col(n)) for c, n in zip([_PART, *keys], side_names)])
     joined = local.join(before, cond, "inner")
-    out = joined.select(
-        *[local[c] for c in df.columns],
-        (local[_LOCAL] + before[_BEFORE]).cast("int").alias(name))
-    return out
+    return joined.select(*df.columns, (F.col(_LOCAL) + F.col(_BEFORE)).cast("int").alias(name))
 
 
 def broadcast_if_small(df: DataFrame, max_rows: int = 2_000_000) -> DataFrame:

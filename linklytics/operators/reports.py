@@ -33,7 +33,7 @@ def owned_links(links: DataFrame, username: str | None = None) -> DataFrame:
 
 def link_click_counts(click_log: DataFrame) -> DataFrame:
     """(link_id, clicks) over distinct clicks, for every link_id in the log."""
-    return (distinct_clicks(click_log).groupBy("link_id")
+    return (distinct_clicks(click_log, "link_id").groupBy("link_id")
             .agg(F.count(F.lit(1)).alias("clicks")))
 
 
@@ -51,7 +51,7 @@ def dimension_counts(links: DataFrame, click_log: DataFrame,
     One scan of the log feeds every dimension: the columns are unpivoted and
     counted in one aggregation instead of one scan per dimension.
     """
-    clicks = distinct_clicks(click_log).select("link_id", *dimensions)
+    clicks = distinct_clicks(click_log, "link_id", *dimensions).select("link_id", *dimensions)
     long = clicks.unpivot(["link_id"], dimensions, "dimension", "value")
     counts = (long.groupBy("link_id", "dimension", "value")
               .agg(F.count(F.lit(1)).alias("clicks")))
@@ -239,7 +239,7 @@ def owner_report(links: DataFrame, click_log: DataFrame, sort: str | None = None
 
 def daily_clicks_per_link(links: DataFrame, click_log: DataFrame) -> DataFrame:
     """Clicks per link and UTC calendar day."""
-    daily = (distinct_clicks(click_log)
+    daily = (distinct_clicks(click_log, "link_id", "clicked_at")
              .groupBy("link_id", utc_date("clicked_at").alias("click_date"))
              .agg(F.count(F.lit(1)).alias("clicks")))
     return daily.join(links.select("link_id"), "link_id", "left_semi")
@@ -248,7 +248,8 @@ def daily_clicks_per_link(links: DataFrame, click_log: DataFrame) -> DataFrame:
 def campaign_performance(links: DataFrame, click_log: DataFrame) -> DataFrame:
     """Clicks and links involved per owner and logged campaign, source, medium."""
     tag = [F.coalesce(c, F.lit("")).alias(c) for c in ("campaign", "source", "medium")]
-    per_link = (distinct_clicks(click_log).groupBy("link_id", *tag)
+    per_link = (distinct_clicks(click_log, "link_id", "campaign", "source", "medium")
+                .groupBy("link_id", *tag)
                 .agg(F.count(F.lit(1)).alias("clicks")))
     owners = links.select("link_id", blank_to_null("username").alias("username"))
     return (per_link.join(owners, "link_id")
@@ -281,7 +282,7 @@ def top_links_by_clicks(links: DataFrame, click_log: DataFrame, k: int = 100) ->
 
 def link_activity_span(links: DataFrame, click_log: DataFrame) -> DataFrame:
     """First and last click, active UTC days and clicks of every clicked link."""
-    per_day = (distinct_clicks(click_log)
+    per_day = (distinct_clicks(click_log, "link_id", "clicked_at")
                .groupBy("link_id", utc_date("clicked_at").alias("d"))
                .agg(F.min("clicked_at").alias("first"), F.max("clicked_at").alias("last"),
                     F.count(F.lit(1)).alias("n")))

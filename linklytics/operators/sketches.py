@@ -89,7 +89,7 @@ def approx_referrer_heavy_hitters(links: DataFrame, click_log: DataFrame,
     of the clicks is reported, none below 0.5% is, and each estimate is
     within 0.05% of N.
     """
-    clicks = known_link_clicks(links, click_log).select("referrer")
+    clicks = known_link_clicks(links, click_log, "referrer").select("referrer")
     summaries = clicks.mapInPandas(_misra_gries("referrer", k), MG_SCHEMA)
     estimates = summaries.groupBy("value").agg(F.sum("counter").alias("est"))
     total = clicks.select(F.count(F.lit(1))).scalar()
