@@ -19,24 +19,32 @@ from linklytics.functions.codes import is_link_code, path_code
 from linklytics.operators.frames import broadcast_if_small
 
 GEO_BLOCK_BITS = 16
+HEADER_COLUMNS = ["x_forwarded_for", "remote_addr", "x_real_ip"]
 MAX_BROADCAST_BLOCKS = 5_000_000
 MAX_BROADCAST_NAMES = 100_000
 
 
-def distinct_requests(requests: DataFrame) -> DataFrame:
-    """One row per request_id; the aggregation collapses copies map-side."""
-    return requests.dropDuplicates(["request_id"])
+def distinct_requests(requests: DataFrame, *columns: str) -> DataFrame:
+    """One row per request_id, with ``columns`` (all columns when none are named).
+
+    Copies of a request are identical, so grouping on the values is exact; it
+    runs as a hash aggregation applied map-side first, and only the named
+    columns are read and shuffled.
+    """
+    if columns:
+        return requests.select("request_id", *[c for c in columns if c != "request_id"]).distinct()
+    return requests.distinct()
 
 
 def with_agent_labels(requests: DataFrame) -> DataFrame:
-    return (requests.withColumn("browser", agents.browser_label("user_agent"))
-            .withColumn("os", agents.os_label("user_agent"))
-            .withColumn("device_type", agents.device_label("user_agent")))
+    return requests.withColumns({"browser": agents.browser_label("user_agent"),
+                                 "os": agents.os_label("user_agent"),
+                                 "device_type": agents.device_label("user_agent")})
 
 
 def with_mobile_type(requests: DataFrame) -> DataFrame:
-    return (requests.withColumn("mobile_type", agents.mobile_type("user_agent"))
-            .withColumn("is_mobile", agents.is_mobile("user_agent")))
+    return requests.withColumns({"mobile_type": agents.mobile_type("user_agent"),
+                                 "is_mobile": agents.is_mobile("user_agent")})
 
 
 def with_client_ip(requests: DataFrame) -> DataFrame:
@@ -55,9 +63,7 @@ def geo_blocks(geo_ranges: DataFrame) -> DataFrame:
                                ipv4_number("ip_end").alias("ip_hi"), "country_code")
     ranges = ranges.where(F.col("ip_lo").isNotNull() & F.col("ip_hi").isNotNull()
                           & (F.col("ip_lo") <= F.col("ip_hi")))
-    shift = F.lit(1 << GEO_BLOCK_BITS)
-    blocks = F.sequence(F.floor(F.col("ip_lo") / shift).cast("long"),
-                        F.floor(F.col("ip_hi") / shift).cast("long"))
+    blocks = F.sequence(F.shiftright("ip_lo", GEO_BLOCK_BITS), F.shiftright("ip_hi", GEO_BLOCK_BITS))
     return ranges.select(F.explode(blocks).alias("geo_block"), "ip_lo", "ip_hi", "country_code")
 
 
@@ -66,11 +72,10 @@ def with_country(df: DataFrame, geo_ranges: DataFrame, country_names: DataFrame,
     """Add country_code and country_name of an address column; NULL for IPv6,
     invalid or unlisted addresses."""
     blocks = broadcast_if_small(geo_blocks(geo_ranges), MAX_BROADCAST_BLOCKS)
-    names = broadcast_if_small(
-        country_names.select("country_code", "country_name").dropDuplicates(["country_code"]),
-        MAX_BROADCAST_NAMES)
-    keyed = (df.withColumn("_ip_num", ipv4_number(ip_col))
-               .withColumn("_geo_block", F.floor(F.col("_ip_num") / F.lit(1 << GEO_BLOCK_BITS)).cast("long")))
+    names = broadcast_if_small(country_names.select("country_code", "country_name").distinct(),
+                               MAX_BROADCAST_NAMES)
+    number = ipv4_number(ip_col)
+    keyed = df.withColumns({"_ip_num": number, "_geo_block": F.shiftright(number, GEO_BLOCK_BITS)})
     cond = ((keyed["_geo_block"] == blocks["geo_block"])
             & (keyed["_ip_num"] >= blocks["ip_lo"]) & (keyed["_ip_num"] <= blocks["ip_hi"]))
     located = keyed.join(blocks, cond, "left").select(*[keyed[c] for c in df.columns],
@@ -80,22 +85,23 @@ def with_country(df: DataFrame, geo_ranges: DataFrame, country_names: DataFrame,
 
 
 def classify_user_agents(requests: DataFrame) -> DataFrame:
-    return with_agent_labels(distinct_requests(requests)).select(
+    return with_agent_labels(distinct_requests(requests, "user_agent")).select(
         "request_id", "browser", "os", "device_type")
 
 
 def detect_mobile(requests: DataFrame) -> DataFrame:
-    return with_mobile_type(distinct_requests(requests)).select(
+    return with_mobile_type(distinct_requests(requests, "user_agent")).select(
         "request_id", "mobile_type", "is_mobile")
 
 
 def client_ip(requests: DataFrame) -> DataFrame:
-    return with_client_ip(distinct_requests(requests)).select("request_id", "client_ip")
+    return with_client_ip(distinct_requests(requests, *HEADER_COLUMNS)).select("request_id", "client_ip")
 
 
 def geolocate_addresses(requests: DataFrame, geo_ranges: DataFrame,
                         country_names: DataFrame) -> DataFrame:
-    located = with_country(with_client_ip(distinct_requests(requests)).select("request_id", "client_ip"),
+    located = with_country(with_client_ip(distinct_requests(requests, *HEADER_COLUMNS))
+                           .select("request_id", "client_ip"),
                            geo_ranges, country_names)
     return located.select("request_id", "client_ip", "country_code", "country_name")
 
@@ -103,7 +109,7 @@ def geolocate_addresses(requests: DataFrame, geo_ranges: DataFrame,
 def enrich_requests(requests: DataFrame, geo_ranges: DataFrame,
                     country_names: DataFrame) -> DataFrame:
     """Every derived client detail of each request in one row."""
-    base = distinct_requests(requests)
+    base = distinct_requests(requests, "requested_at", "path", "user_agent", "referrer", *HEADER_COLUMNS)
     enriched = with_mobile_type(with_agent_labels(with_client_ip(with_link_code(base))))
     enriched = with_country(enriched, geo_ranges, country_names)
     return enriched.select("request_id", "requested_at", "link_code", "client_ip",

@@ -41,13 +41,26 @@ def number_within(df: DataFrame, keys: list[str], order: list[Column],
     return joined.select(*df.columns, (F.col(_LOCAL) + F.col(_BEFORE)).cast("int").alias(name))
 
 
+_SIZE_CHECKS: dict[tuple[int, int], bool] = {}
+
+
+def has_at_most(df: DataFrame, max_rows: int) -> bool:
+    """Whether ``df`` has at most ``max_rows`` rows.
+
+    The check reads at most ``max_rows + 1`` rows and is remembered per plan
+    for the life of the process, so a lookup table used by many queries of
+    one session is counted once.
+    """
+    key = (df.semanticHash(), max_rows)
+    if key not in _SIZE_CHECKS:
+        _SIZE_CHECKS[key] = df.limit(max_rows + 1).count() <= max_rows
+    return _SIZE_CHECKS[key]
+
+
 def broadcast_if_small(df: DataFrame, max_rows: int = 2_000_000) -> DataFrame:
     """Broadcast ``df`` only after checking that it has at most ``max_rows`` rows.
 
-    The check reads at most ``max_rows + 1`` rows. A larger side is returned
-    unchanged and joins by shuffle, where adaptive execution can still split
-    skewed partitions.
+    A larger side is returned unchanged and joins by shuffle, where adaptive
+    execution can still split skewed partitions.
     """
-    if df.limit(max_rows + 1).count() <= max_rows:
-        return F.broadcast(df)
-    return df
+    return F.broadcast(df) if has_at_most(df, max_rows) else df

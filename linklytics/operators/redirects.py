@@ -20,7 +20,7 @@ from linklytics.operators.enrich import (
     distinct_requests, with_agent_labels, with_client_ip, with_country, with_link_code,
     with_mobile_type,
 )
-from linklytics.operators.frames import broadcast_if_small
+from linklytics.operators.frames import broadcast_if_small, has_at_most
 
 HOME_URL = "https://home.example/"
 DEFAULT_STATUS = 308
@@ -36,6 +36,9 @@ DEVICE_ROUTES = [
     ("desktop_url", lambda r: F.lit(True)),
 ]
 
+RESOLVE_COLUMNS = ["requested_at", "path", "user_agent", "x_forwarded_for", "remote_addr", "x_real_ip",
+                   "referrer", "password_ok"]
+
 LINK_FIELDS = ["username", "url", "http_status", "expires_at", "fallback_url", "protected",
                "has_block_list", "block_list", "android_deep_link", "play_store_link",
                "ios_deep_link", "mobile_url", "desktop_url"]
@@ -43,7 +46,7 @@ LINK_FIELDS = ["username", "url", "http_status", "expires_at", "fallback_url", "
 
 def extract_link_codes(requests: DataFrame) -> DataFrame:
     """request_id, requested_at and the requested code of every request with one."""
-    coded = with_link_code(distinct_requests(requests))
+    coded = with_link_code(distinct_requests(requests, "requested_at", "path"))
     return coded.where(F.col("link_code").isNotNull()).select("request_id", "requested_at", "link_code")
 
 
@@ -66,7 +69,7 @@ def link_settings(links: DataFrame, link_expirations: DataFrame | None = None,
     if link_expirations is not None:
         exp = link_expirations.select("link_id", F.col("expires_at").alias("_exp_at"),
                                       F.col("expired_url").alias("_exp_url"),
-                                      F.lit(True).alias("_has_exp")).dropDuplicates(["link_id"])
+                                      F.lit(True).alias("_has_exp")).distinct()
         out = out.join(exp, "link_id", "left")
     else:
         out = (out.withColumn("_exp_at", F.lit(None).cast("timestamp"))
@@ -93,7 +96,7 @@ def link_settings(links: DataFrame, link_expirations: DataFrame | None = None,
 def _attach_links(coded: DataFrame, settings: DataFrame, links: DataFrame,
                   max_broadcast_links: int) -> DataFrame:
     side = settings.withColumnRenamed("link_id", "_link_id")
-    if links.limit(max_broadcast_links + 1).count() <= max_broadcast_links:
+    if has_at_most(links, max_broadcast_links):
         side = F.broadcast(side)
     joined = coded.join(side, F.col("link_code") == F.col("_link_id"), "left")
     return joined.withColumn("found", F.col("_link_id").isNotNull()).drop("_link_id")
@@ -115,41 +118,42 @@ def resolve(requests: DataFrame, links: DataFrame, link_expirations: DataFrame |
     """Every coded request with its link settings, each rule's verdict, the
     outcome, target and status. Works on a stream as well when
     ``deduplicate`` is False and the stream is deduplicated upstream."""
-    base = distinct_requests(requests) if deduplicate else requests
+    base = distinct_requests(requests, *RESOLVE_COLUMNS) if deduplicate else requests
     coded = with_link_code(base).where(F.col("link_code").isNotNull())
     coded = with_mobile_type(with_client_ip(coded))
     coded = with_country(coded, geo_ranges, country_names)
     settings = link_settings(links, link_expirations, country_blocks)
     r = _attach_links(coded, settings, links, max_broadcast_links)
-    r = r.withColumn("expired", F.coalesce(
-        F.col("found") & F.col("expires_at").isNotNull() & (F.col("requested_at") > F.col("expires_at")),
-        F.lit(False)))
-    r = r.withColumn("blocked", F.col("found") & F.col("has_block_list") & (
-        F.col("country_code").isNull()
-        | F.coalesce(F.array_contains("block_list", F.col("country_code")), F.lit(False))))
-    r = r.withColumn("gate", F.when(~F.col("protected"), F.lit("open"))
-                              .when(F.col("password_ok").isNull(), F.lit("challenge"))
-                              .when(F.col("password_ok"), F.lit("passed"))
-                              .otherwise(F.lit("rejected")))
     kind, route_url = _device_target(r)
-    r = r.withColumn("target_kind", kind).withColumn("route_url", route_url)
-    outcome = (F.when(~F.col("found"), F.lit("not_found"))
-                .when(F.col("blocked"), F.lit("blocked"))
-                .when(F.col("gate") == "challenge", F.lit("password_required"))
-                .when(F.col("gate") == "rejected", F.lit("password_rejected"))
-                .when(F.col("expired") & F.col("fallback_url").isNull(), F.lit("expired"))
-                .when(F.col("expired"), F.lit("fallback"))
-                .otherwise(F.lit("redirected")))
-    r = r.withColumn("outcome", outcome)
+    r = r.withColumns({
+        "expired": F.coalesce(F.col("found") & F.col("expires_at").isNotNull()
+                              & (F.col("requested_at") > F.col("expires_at")), F.lit(False)),
+        "blocked": F.col("found") & F.col("has_block_list") & (
+            F.col("country_code").isNull()
+            | F.coalesce(F.array_contains("block_list", F.col("country_code")), F.lit(False))),
+        "gate": (F.when(~F.col("protected"), F.lit("open"))
+                  .when(F.col("password_ok").isNull(), F.lit("challenge"))
+                  .when(F.col("password_ok"), F.lit("passed"))
+                  .otherwise(F.lit("rejected"))),
+        "target_kind": kind,
+        "route_url": route_url,
+    })
+    r = r.withColumn("outcome", (F.when(~F.col("found"), F.lit("not_found"))
+                                  .when(F.col("blocked"), F.lit("blocked"))
+                                  .when(F.col("gate") == "challenge", F.lit("password_required"))
+                                  .when(F.col("gate") == "rejected", F.lit("password_rejected"))
+                                  .when(F.col("expired") & F.col("fallback_url").isNull(), F.lit("expired"))
+                                  .when(F.col("expired"), F.lit("fallback"))
+                                  .otherwise(F.lit("redirected"))))
     served = F.col("outcome").isin("fallback", "redirected")
-    r = (r.withColumn("target_url",
-                      F.when(F.col("outcome") == "not_found", F.lit(home_url))
-                       .when(F.col("outcome") == "fallback", F.col("fallback_url"))
-                       .when(F.col("outcome") == "redirected", F.col("route_url")))
-          .withColumn("final_status",
-                      F.when(F.col("outcome") == "not_found", F.lit(NOT_FOUND_STATUS))
-                       .when(served, F.col("http_status")).cast("int"))
-          .withColumn("log_click", served & F.col("username").isNotNull()))
+    r = r.withColumns({
+        "target_url": (F.when(F.col("outcome") == "not_found", F.lit(home_url))
+                        .when(F.col("outcome") == "fallback", F.col("fallback_url"))
+                        .when(F.col("outcome") == "redirected", F.col("route_url"))),
+        "final_status": (F.when(F.col("outcome") == "not_found", F.lit(NOT_FOUND_STATUS))
+                          .when(served, F.col("http_status")).cast("int")),
+        "log_click": served & F.col("username").isNotNull(),
+    })
     return r
 
 
@@ -246,7 +250,7 @@ def rule_change_impact(requests: DataFrame, before: DataFrame, after: DataFrame,
     resolutions run over those requests alone.
     """
     changed = broadcast_if_small(changed_link_ids(before, after), 1_000_000)
-    coded = with_link_code(distinct_requests(requests))
+    coded = with_link_code(distinct_requests(requests, *RESOLVE_COLUMNS))
     affected = coded.join(changed, coded["link_code"] == changed["link_id"], "left_semi").drop("link_code")
 
     def run(links: DataFrame) -> DataFrame:
