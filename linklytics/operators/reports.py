@@ -145,9 +145,17 @@ def owner_summary(links: DataFrame, click_log: DataFrame,
                     F.col("device_type").alias("top_device")))
 
 
-def link_details(links: DataFrame, username: str | None = None) -> DataFrame:
-    """Detail card of each owned link; creation time as UTC text to the second."""
-    return owned_links(links, username).select(
+def link_details(links: DataFrame, username: str | None = None,
+                 link_id: str | None = None) -> DataFrame:
+    """Detail card of each owned link; creation time as UTC text to the second.
+
+    With ``username`` only that owner's links are visible, so asking for
+    another owner's ``link_id`` gives no row.
+    """
+    owned = owned_links(links, username)
+    if link_id is not None:
+        owned = owned.where(F.col("link_id") == F.lit(link_id))
+    return owned.select(
         "username", "link_id", "url", "qr_code", "link_name", "link_tag",
         "link_description",
         utc_text("created_at", "yyyy-MM-dd'T'HH:mm:ss'Z'").alias("created"))

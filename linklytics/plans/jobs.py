@@ -168,3 +168,75 @@ def patched_log(spark: SparkSession, click_log: DataFrame, overrides_root: str)
     joined = clicks.join(latest, "click_id", "left")
     return joined.select(*[F.coalesce("_patched", "country").alias("country") if c == "country"
                            else F.col(c) for c in CLICK_COLUMNS])
+
+
+# ------------------------------------------------------------ snapshots and exports
+
+def write_updated_catalog(links: DataFrame, changes: DataFrame, path: str) -> DataFrame:
+    """Apply owner-scoped URL updates, write the new catalog snapshot to ``path``
+    and return the per-request statuses."""
+    from linklytics.sources.sinks import write_snapshot
+    write_snapshot(catalog.updated_links(links, changes), path)
+    return catalog.update_link_destinations(links, changes)
+
+
+def write_deletion_snapshots(links: DataFrame, changes: DataFrame, click_log: DataFrame,
+                             link_expirations: DataFrame, country_blocks: DataFrame,
+                             root: str) -> DataFrame:
+    """Cascade owner-authorised deletes into new snapshots of the four tables
+    below ``root`` and return the per-request statuses."""
+    from linklytics.sources.sinks import write_click_log, write_snapshot
+    done = catalog.delete_links_cascade(links, changes, click_log, link_expirations, country_blocks)
+    write_snapshot(done.links, os.path.join(root, "links"))
+    write_click_log(done.click_log, os.path.join(root, "click_log"))
+    write_snapshot(done.link_expirations, os.path.join(root, "link_expirations"))
+    write_snapshot(done.country_blocks, os.path.join(root, "country_blocks"))
+    return done.results
+
+
+def write_refreshed_catalog(links: DataFrame, changes: DataFrame, path: str) -> None:
+    """Replay all change requests and write the next catalog snapshot to ``path``."""
+    from linklytics.sources.sinks import write_snapshot
+    write_snapshot(catalog.refresh_link_catalog(links, changes), path)
+
+
+def write_autofilled_catalog(links: DataFrame, pages: DataFrame, path: str) -> None:
+    """Write a catalog snapshot with names, tags and descriptions from page previews."""
+    from linklytics.operators.opengraph import autofilled_catalog
+    from linklytics.sources.sinks import write_snapshot
+    write_snapshot(autofilled_catalog(links, pages), path)
+
+
+def write_compacted_click_log(click_log: DataFrame, path: str) -> None:
+    """Write the click log with stored copies removed, partitioned by UTC date."""
+    from linklytics.operators.clicks import dedupe_click_log
+    from linklytics.sources.sinks import write_click_log
+    write_click_log(dedupe_click_log(click_log), path)
+
+
+def append_served_clicks(spark: SparkSession, requests: DataFrame, links: DataFrame,
+                         link_expirations: DataFrame, country_blocks: DataFrame,
+                         geo_ranges: DataFrame, country_names: DataFrame, log_path: str) -> int:
+    """Resolve a batch of logged requests and append the served clicks of owned
+    links to the date-partitioned click log; a rerun appends nothing twice."""
+    from linklytics.operators.redirects import build_click_log, resolve
+    from linklytics.sources.sinks import append_clicks
+    clicks = build_click_log(resolve(requests, links, link_expirations, country_blocks,
+                                     geo_ranges, country_names))
+    existing = spark.read.parquet(log_path) if exists(spark, log_path) else None
+    return append_clicks(clicks, log_path, existing)
+
+
+def export_link_reports(links: DataFrame, click_log: DataFrame, path: str) -> None:
+    from linklytics.operators.reports import link_report
+    export_documents(link_report(links, click_log), path)
+
+
+def export_owner_reports(links: DataFrame, click_log: DataFrame, path: str) -> None:
+    from linklytics.operators.reports import owner_report
+    export_documents(owner_report(links, click_log), path)
+
+
+def export_page_previews(pages: DataFrame, path: str) -> None:
+    from linklytics.operators.opengraph import page_previews
+    export_documents(page_previews(pages), path)
