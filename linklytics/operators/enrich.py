@@ -68,12 +68,16 @@ def geo_blocks(geo_ranges: DataFrame) -> DataFrame:
 
 
 def with_country(df: DataFrame, geo_ranges: DataFrame, country_names: DataFrame,
-                 ip_col: str = "client_ip") -> DataFrame:
+                 ip_col: str = "client_ip", cache: bool = False) -> DataFrame:
     """Add country_code and country_name of an address column; NULL for IPv6,
-    invalid or unlisted addresses."""
-    blocks = broadcast_if_small(geo_blocks(geo_ranges), MAX_BROADCAST_BLOCKS)
-    names = broadcast_if_small(country_names.select("country_code", "country_name").distinct(),
-                               MAX_BROADCAST_NAMES)
+    invalid or unlisted addresses. With ``cache`` the two small lookup
+    tables are kept in memory, for streams that join them every batch."""
+    blocks = geo_blocks(geo_ranges)
+    names = country_names.select("country_code", "country_name").distinct()
+    if cache:
+        blocks, names = blocks.persist(), names.persist()
+    blocks = broadcast_if_small(blocks, MAX_BROADCAST_BLOCKS)
+    names = broadcast_if_small(names, MAX_BROADCAST_NAMES)
     number = ipv4_number(ip_col)
     keyed = df.withColumns({"_ip_num": number, "_geo_block": F.shiftright(number, GEO_BLOCK_BITS)})
     cond = ((keyed["_geo_block"] == blocks["geo_block"])

@@ -114,15 +114,19 @@ def _device_target(r) -> tuple[Column, Column]:
 def resolve(requests: DataFrame, links: DataFrame, link_expirations: DataFrame | None,
             country_blocks: DataFrame | None, geo_ranges: DataFrame, country_names: DataFrame,
             home_url: str = HOME_URL, deduplicate: bool = True,
-            max_broadcast_links: int = MAX_BROADCAST_LINKS) -> DataFrame:
+            max_broadcast_links: int = MAX_BROADCAST_LINKS, cache_dimensions: bool = False) -> DataFrame:
     """Every coded request with its link settings, each rule's verdict, the
     outcome, target and status. Works on a stream as well when
-    ``deduplicate`` is False and the stream is deduplicated upstream."""
+    ``deduplicate`` is False and the stream is deduplicated upstream; a
+    stream passes ``cache_dimensions`` so the static sides are built once
+    instead of once per micro-batch."""
     base = distinct_requests(requests, *RESOLVE_COLUMNS) if deduplicate else requests
     coded = with_link_code(base).where(F.col("link_code").isNotNull())
     coded = with_mobile_type(with_client_ip(coded))
-    coded = with_country(coded, geo_ranges, country_names)
+    coded = with_country(coded, geo_ranges, country_names, cache=cache_dimensions)
     settings = link_settings(links, link_expirations, country_blocks)
+    if cache_dimensions:
+        settings = settings.persist()
     r = _attach_links(coded, settings, links, max_broadcast_links)
     kind, route_url = _device_target(r)
     r = r.withColumns({

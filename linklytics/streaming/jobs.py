@@ -38,7 +38,7 @@ def served_clicks(requests: DataFrame, links: DataFrame, link_expirations: DataF
     deduped = (requests.withWatermark("requested_at", lateness)
                .dropDuplicatesWithinWatermark(["request_id"]))
     resolved = resolve(deduped, links, link_expirations, country_blocks, geo_ranges,
-                       country_names, deduplicate=False)
+                       country_names, deduplicate=False, cache_dimensions=True)
     return build_click_log(resolved)
 
 
@@ -51,7 +51,10 @@ def start_click_log(spark: SparkSession, landing: str, links: DataFrame,
     click log partitioned by UTC date."""
     requests = read_stream(spark, landing, "redirect_requests", files_per_trigger)
     clicks = served_clicks(requests, links, link_expirations, country_blocks, geo_ranges, country_names)
-    writer = (clicks.withColumn("click_date", utc_date("clicked_at")).writeStream
+    # One writer task per date within a micro-batch keeps files few; a batch
+    # is bounded, so a day's share of one batch is bounded too.
+    dated = clicks.withColumn("click_date", utc_date("clicked_at")).repartition("click_date")
+    writer = (dated.writeStream
               .format("parquet").partitionBy("click_date").outputMode("append")
               .option("checkpointLocation", checkpoint))
     return _trigger(writer, trigger).start(output)
