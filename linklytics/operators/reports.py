@@ -58,14 +58,23 @@ def dimension_counts(links: DataFrame, click_log: DataFrame,
     return counts.join(links.select("link_id"), "link_id", "left_semi")
 
 
+def totals_from_counts(counts: DataFrame, dimension: str = "browser") -> DataFrame:
+    """(link_id, clicks): every click has exactly one value (NULL included) in a
+    dimension, so its value counts add up to the link's distinct clicks."""
+    return (counts.where(F.col("dimension") == dimension).groupBy("link_id")
+            .agg(F.sum("clicks").cast("long").alias("clicks")))
+
+
 def top_values_per_link(links: DataFrame, click_log: DataFrame,
-                        dimensions: list[str] = TOP_DIMENSIONS) -> DataFrame:
+                        dimensions: list[str] = TOP_DIMENSIONS,
+                        counts: DataFrame | None = None) -> DataFrame:
     """Most frequent value per link and dimension, every tie kept.
 
     A dimension whose values are all NULL gives one row with value NULL and
     clicks 0.
     """
-    counts = dimension_counts(links, click_log, dimensions)
+    if counts is None:
+        counts = dimension_counts(links, click_log, dimensions)
     best = (counts.groupBy("link_id", "dimension")
             .agg(F.max(F.when(F.col("value").isNotNull(), F.col("clicks"))).alias("best")))
     joined = counts.join(best, ["link_id", "dimension"])
@@ -88,29 +97,50 @@ def _position_order(sort: str | None) -> list[Column]:
     return orders.get(sort or "clicks_desc", by_clicks_desc)
 
 
+def _tie_lists(counts: DataFrame) -> DataFrame:
+    """Per link: the tied top values of each dimension as arrays and the total.
+
+    Ties are found with a window over one link's value list of a dimension,
+    which holds distinct label values, not clicks. A list whose values are
+    all NULL becomes [NULL], so the link still gets one row.
+    """
+    w = Window.partitionBy("link_id", "dimension")
+    tagged = counts.withColumns({
+        "_best": F.max(F.when(F.col("value").isNotNull(), F.col("clicks"))).over(w),
+        "_total": F.sum("clicks").over(w)})
+    tied = tagged.where((F.col("value").isNotNull() & (F.col("clicks") == F.col("_best")))
+                        | F.col("_best").isNull())
+    lists = [F.array_sort(F.collect_list(F.when(F.col("dimension") == dim, F.col("value")))).alias(name)
+             for dim, name in [("browser", "_b"), ("os", "_o"), ("device_type", "_d")]]
+    per_link = tied.groupBy("link_id").agg(
+        *lists, F.max(F.when(F.col("dimension") == "browser", F.col("_total"))).cast("long").alias("_total"))
+    one_null = F.array(F.lit(None).cast("string"))
+    return per_link.select("link_id", "_total", *[
+        F.when(F.size(c) == 0, one_null).otherwise(F.col(c)).alias(c) for c in ("_b", "_o", "_d")])
+
+
 def link_overview(links: DataFrame, click_log: DataFrame, username: str | None = None,
                   sort: str | None = None, ties: str = "all") -> DataFrame:
     """The owner dashboard: one row per owned link and combination of tied tops.
 
-    ``position`` numbers an owner's links in the chosen sort (any unknown sort
-    means most clicked first); all rows of one link share it. With
-    ``ties="first"`` only the smallest tied value of each dimension is kept.
+    One aggregation of the deduplicated clicks gives every value count; each
+    link's tied values are collected into three short lists and fanned out
+    with ``explode_outer``, so the combinations need no joins. ``position``
+    numbers an owner's links in the chosen sort (any unknown sort means most
+    clicked first); all rows of one link share it. With ``ties="first"``
+    only the smallest tied value of each dimension is kept.
     """
     owned = owned_links(links, username).select(
         "username", "link_id", "link_tag", "link_name", "url", "created_at")
-    counts = link_click_counts(click_log)
-    with_totals = (owned.join(counts, "link_id", "left")
-                   .withColumn("total_clicks", F.coalesce("clicks", F.lit(0)).cast("long"))
-                   .drop("clicks"))
-    positioned = number_within(with_totals, ["username"], _position_order(sort), "position")
-    tops = top_values_per_link(owned, click_log)
+    tops = _tie_lists(dimension_counts(owned, click_log, TOP_DIMENSIONS))
     if ties == "first":
-        tops = (tops.groupBy("link_id", "dimension")
-                .agg(F.min_by("value", F.struct(F.col("value").isNull(), F.col("value"))).alias("value")))
-    out = positioned
-    for dim, name in [("browser", "top_browser"), ("os", "top_os"), ("device_type", "top_device")]:
-        side = tops.where(F.col("dimension") == dim).select("link_id", F.col("value").alias(name))
-        out = out.join(side, "link_id", "left")
+        tops = tops.select("link_id", "_total", *[F.slice(c, 1, 1).alias(c) for c in ("_b", "_o", "_d")])
+    with_totals = (owned.join(tops, "link_id", "left")
+                   .withColumn("total_clicks", F.coalesce("_total", F.lit(0)).cast("long")).drop("_total"))
+    positioned = number_within(with_totals, ["username"], _position_order(sort), "position")
+    out = (positioned.withColumn("top_browser", F.explode_outer("_b"))
+           .withColumn("top_os", F.explode_outer("_o"))
+           .withColumn("top_device", F.explode_outer("_d")))
     return out.select("username", "link_id", "link_tag", "link_name", "url", "top_browser",
                       "top_os", "top_device", "total_clicks", "created_at", "position")
 
@@ -126,23 +156,29 @@ def _top_by_count(counts: DataFrame, group: list[str]) -> DataFrame:
 
 def owner_summary(links: DataFrame, click_log: DataFrame,
                   username: str | None = None) -> DataFrame:
-    """Per owner: total clicks and the single top browser, platform and device."""
+    """Per owner: total clicks and the single top browser, platform and device.
+
+    Value counts per link are summed per owner once; the same aggregation
+    per owner and dimension yields the top value (ties to the smallest) and,
+    for one dimension, the total.
+    """
     owned = owned_links(links, username).select("link_id", "username")
     owners = owned.select("username").distinct()
     counts = dimension_counts(owned, click_log, TOP_DIMENSIONS)
     per_owner = (counts.join(owned, "link_id")
                  .groupBy("username", "dimension", "value")
                  .agg(F.sum("clicks").alias("clicks")))
-    tops = _top_by_count(per_owner, ["username"])
-    wide = (tops.groupBy("username").pivot("dimension", TOP_DIMENSIONS)
-            .agg(F.first("value")))
-    totals = (link_click_counts(click_log).join(owned, "link_id")
-              .groupBy("username").agg(F.sum("clicks").alias("total_clicks")))
-    return (owners.join(totals, "username", "left").join(wide, "username", "left")
+    pick = F.min(F.when(F.col("value").isNotNull(),
+                        F.struct((-F.col("clicks")).alias("n"), F.col("value").alias("v"))))
+    per_dim = (per_owner.groupBy("username", "dimension")
+               .agg(pick.alias("best"), F.sum("clicks").alias("total")))
+    wide = (per_dim.groupBy("username").pivot("dimension", TOP_DIMENSIONS)
+            .agg(F.first(F.col("best.v")).alias("top"), F.first("total").alias("total")))
+    return (owners.join(wide, "username", "left")
             .select("username",
-                    F.coalesce("total_clicks", F.lit(0)).cast("long").alias("total_clicks"),
-                    F.col("browser").alias("top_browser"), F.col("os").alias("top_os"),
-                    F.col("device_type").alias("top_device")))
+                    F.coalesce("browser_total", F.lit(0)).cast("long").alias("total_clicks"),
+                    F.col("browser_top").alias("top_browser"), F.col("os_top").alias("top_os"),
+                    F.col("device_type_top").alias("top_device")))
 
 
 def link_details(links: DataFrame, username: str | None = None,
