@@ -7,6 +7,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from linklytics.session import checkpoint_root
+
 _PART, _LOCAL, _BEFORE, _COUNT = "_nw_part", "_nw_local", "_nw_before", "_nw_count"
 
 
@@ -20,9 +22,15 @@ def number_within(df: DataFrame, keys: list[str], order: list[Column],
     group over many tasks; each task numbers its own slice, and the number of
     rows of the same group in earlier slices (a small per-slice count table)
     is added. ``order`` must be a total order within a group.
+
+    The range-partitioned rows are checkpointed to the shared checkpoint
+    folder, so the slice numbering and the slice counts read one
+    materialized copy instead of evaluating the input twice, and a lost
+    executor does not replay the input's lineage.
     """
+    checkpoint_root(df.sparkSession)
     key_cols = [F.col(k) for k in keys]
-    ranged = (df.repartitionByRange(*key_cols, *order)
+    ranged = (df.repartitionByRange(*key_cols, *order).checkpoint(eager=True)
                 .withColumn(_PART, F.spark_partition_id()))
     local = ranged.withColumn(
         _LOCAL, F.row_number().over(Window.partitionBy(_PART, *keys).orderBy(*order)))
