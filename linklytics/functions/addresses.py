@@ -43,10 +43,23 @@ def remote_host(remote_addr: str | Column) -> Column:
              .otherwise(r))
 
 
+def _sql_valid(text: str) -> str:
+    return f"coalesce(({text}) RLIKE r'{IPV4_PATTERN}' OR ({text}) RLIKE r'{IPV6_PATTERN}', false)"
+
+
 def client_address(x_forwarded_for: str | Column, remote_addr: str | Column,
                    x_real_ip: str | Column) -> Column:
     """First valid address among the first forwarded entry, the remote host and
     the real-IP header; NULL when none is valid."""
+    if all(isinstance(c, str) for c in (x_forwarded_for, remote_addr, x_real_ip)):
+        trim = "regexp_replace({}, r'^\\s+|\\s+$', '')"
+        first = trim.format(f"substring_index(`{x_forwarded_for}`, ',', 1)")
+        r = f"`{remote_addr}`"
+        host = (f"CASE WHEN startswith({r}, '[') THEN regexp_extract({r}, r'^\\[([^\\]]*)\\]', 1) "
+                f"WHEN contains({r}, ':') THEN substring_index({r}, ':', 1) ELSE {r} END")
+        real = trim.format(f"`{x_real_ip}`")
+        picks = " ".join(f"WHEN {_sql_valid(c)} THEN {c}" for c in (first, host, real))
+        return F.expr(f"CASE {picks} END")
     candidates = [
         trim_space(F.substring_index(col(x_forwarded_for), ",", 1)),
         remote_host(remote_addr),
@@ -57,6 +70,10 @@ def client_address(x_forwarded_for: str | Column, remote_addr: str | Column,
 
 def ipv4_number(c: str | Column) -> Column:
     """a.b.c.d as a*2^24 + b*2^16 + c*2^8 + d; NULL unless a valid IPv4 address."""
+    if isinstance(c, str):
+        part = [f"CAST(split_part(`{c}`, '.', {i}) AS BIGINT)" for i in range(1, 5)]
+        value = f"((({part[0]} * 256 + {part[1]}) * 256 + {part[2]}) * 256 + {part[3]})"
+        return F.expr(f"CASE WHEN coalesce(`{c}` RLIKE r'{IPV4_PATTERN}', false) THEN {value} END")
     c = col(c)
     parts = F.split(c, r"\.")
     value = F.lit(0).cast("long")

@@ -38,7 +38,19 @@ def form_decode(value: Column) -> Column:
     return F.coalesce(F.try_url_decode(value), value)
 
 
+def _sql_param(url: str, key: str) -> str:
+    pairs = f"split(regexp_extract(`{url}`, r'^[^?]*\\?([^#]*)', 1), '&')"
+    value = "CASE WHEN instr(p, '=') > 0 THEN substring(p, instr(p, '=') + 1) ELSE '' END"
+    return (f"try_element_at(transform(filter({pairs}, p -> substring_index(p, '=', 1) = '{key}'), "
+            f"p -> {value}), 1)")
+
+
 def campaign_field(url: str | Column, field: str) -> Column:
+    """The first value of the first present key for ``field``, decoded; ''
+    when no key is present."""
+    if isinstance(url, str):
+        raw = "coalesce(" + ", ".join(_sql_param(url, k) for k in CAMPAIGN_KEYS[field]) + ")"
+        return F.expr(f"coalesce(coalesce(try_url_decode({raw}), {raw}), '')")
     pairs = query_pairs(url)
     raw = F.coalesce(*[query_param(pairs, key) for key in CAMPAIGN_KEYS[field]])
     return F.coalesce(form_decode(raw), F.lit(""))
