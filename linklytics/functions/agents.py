@@ -56,31 +56,31 @@ def _sql_any(text: str, fragments: list[str]) -> str:
     return "(" + " OR ".join(f"contains({text}, '{f}')" for f in fragments) + ")"
 
 
-def _sql_rules(name: str, rules) -> str:
-    text = f"lower(`{name}`)"
+def _sql_rules(name: str, rules, lowered: bool = False) -> str:
+    text = f"`{name}`" if lowered else f"lower(`{name}`)"
     cases = " ".join(f"WHEN {_sql_any(text, fragments)} THEN '{label}'" for label, fragments in rules)
     return f"CASE {cases} END"
 
 
-def browser_label(user_agent: str | Column) -> Column:
+def browser_label(user_agent: str | Column, lowered: bool = False) -> Column:
     if isinstance(user_agent, str):
-        return F.expr(_sql_rules(user_agent, BROWSER_RULES))
+        return F.expr(_sql_rules(user_agent, BROWSER_RULES, lowered))
     return _first_rule(F.lower(col(user_agent)), BROWSER_RULES)
 
 
-def os_label(user_agent: str | Column) -> Column:
+def os_label(user_agent: str | Column, lowered: bool = False) -> Column:
     if isinstance(user_agent, str):
-        return F.expr(_sql_rules(user_agent, OS_RULES))
+        return F.expr(_sql_rules(user_agent, OS_RULES, lowered))
     return _first_rule(F.lower(col(user_agent)), OS_RULES)
 
 
-def device_label(user_agent: str | Column) -> Column:
+def device_label(user_agent: str | Column, lowered: bool = False) -> Column:
     if isinstance(user_agent, str):
-        text = f"lower(`{user_agent}`)"
+        text = f"`{user_agent}`" if lowered else f"lower(`{user_agent}`)"
         tablet = f"({_sql_any(text, ['ipad'])} OR ({_sql_any(text, ['android'])} AND NOT {_sql_any(text, ['mobile'])}))"
         phone = _sql_any(text, ["iphone", "mobile", "opera mini"])
         return F.expr(f"CASE WHEN {tablet} THEN 'Tablet' WHEN {phone} THEN 'Phone' "
-                      f"WHEN ({_sql_rules(user_agent, OS_RULES)}) IS NOT NULL THEN 'Computer' END")
+                      f"WHEN ({_sql_rules(user_agent, OS_RULES, lowered)}) IS NOT NULL THEN 'Computer' END")
     text = F.lower(col(user_agent))
     tablet = _has_any(text, ["ipad"]) | (_has_any(text, ["android"]) & ~_has_any(text, ["mobile"]))
     phone = _has_any(text, ["iphone", "mobile", "opera mini"])
@@ -89,9 +89,9 @@ def device_label(user_agent: str | Column) -> Column:
              .when(os_label(user_agent).isNotNull(), F.lit("Computer")))
 
 
-def mobile_type(user_agent: str | Column) -> Column:
+def mobile_type(user_agent: str | Column, lowered: bool = False) -> Column:
     if isinstance(user_agent, str):
-        text = f"lower(`{user_agent}`)"
+        text = f"`{user_agent}`" if lowered else f"lower(`{user_agent}`)"
         return F.expr(f"CASE WHEN coalesce({_sql_any(text, ['android'])}, false) THEN 'android' "
                       f"WHEN coalesce({_sql_any(text, IOS_FRAGMENTS)}, false) THEN 'ios' ELSE 'unknown' END")
     text = F.lower(col(user_agent))
@@ -100,9 +100,9 @@ def mobile_type(user_agent: str | Column) -> Column:
              .otherwise(F.lit("unknown")))
 
 
-def is_mobile(user_agent: str | Column) -> Column:
+def is_mobile(user_agent: str | Column, lowered: bool = False) -> Column:
     if isinstance(user_agent, str):
-        text = f"lower(`{user_agent}`)"
+        text = f"`{user_agent}`" if lowered else f"lower(`{user_agent}`)"
         return F.expr(f"coalesce({_sql_any(text, ['android', *IOS_FRAGMENTS, *MOBILE_FRAGMENTS])}, false)")
     text = F.lower(col(user_agent))
     return (mobile_type(user_agent) != F.lit("unknown")) | _has_any(text, MOBILE_FRAGMENTS)

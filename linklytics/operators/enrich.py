@@ -36,15 +36,21 @@ def distinct_requests(requests: DataFrame, *columns: str) -> DataFrame:
     return requests.distinct()
 
 
+_UA = "_ua_lower"
+
+
 def with_agent_labels(requests: DataFrame) -> DataFrame:
-    return requests.withColumns({"browser": agents.browser_label("user_agent"),
-                                 "os": agents.os_label("user_agent"),
-                                 "device_type": agents.device_label("user_agent")})
+    """Add browser, os and device_type; the agent text is lower-cased once."""
+    lowered = requests.withColumn(_UA, F.lower("user_agent"))
+    return lowered.withColumns({"browser": agents.browser_label(_UA, lowered=True),
+                                "os": agents.os_label(_UA, lowered=True),
+                                "device_type": agents.device_label(_UA, lowered=True)}).drop(_UA)
 
 
 def with_mobile_type(requests: DataFrame) -> DataFrame:
-    return requests.withColumns({"mobile_type": agents.mobile_type("user_agent"),
-                                 "is_mobile": agents.is_mobile("user_agent")})
+    lowered = requests.withColumn(_UA, F.lower("user_agent"))
+    return lowered.withColumns({"mobile_type": agents.mobile_type(_UA, lowered=True),
+                                "is_mobile": agents.is_mobile(_UA, lowered=True)}).drop(_UA)
 
 
 def with_client_ip(requests: DataFrame) -> DataFrame:
@@ -88,34 +94,35 @@ def with_country(df: DataFrame, geo_ranges: DataFrame, country_names: DataFrame,
     return named.select(*df.columns, "country_code", "country_name")
 
 
+# Derived values are computed map-side, before deduplication: copies of a
+# request are identical, so their derived values are too, and the shuffle
+# then carries short labels instead of long header and agent texts.
+
 def classify_user_agents(requests: DataFrame) -> DataFrame:
-    return with_agent_labels(distinct_requests(requests, "user_agent")).select(
-        "request_id", "browser", "os", "device_type")
+    return with_agent_labels(requests).select("request_id", "browser", "os", "device_type").distinct()
 
 
 def detect_mobile(requests: DataFrame) -> DataFrame:
-    return with_mobile_type(distinct_requests(requests, "user_agent")).select(
-        "request_id", "mobile_type", "is_mobile")
+    return with_mobile_type(requests).select("request_id", "mobile_type", "is_mobile").distinct()
 
 
 def client_ip(requests: DataFrame) -> DataFrame:
-    return with_client_ip(distinct_requests(requests, *HEADER_COLUMNS)).select("request_id", "client_ip")
+    return with_client_ip(requests).select("request_id", "client_ip").distinct()
 
 
 def geolocate_addresses(requests: DataFrame, geo_ranges: DataFrame,
                         country_names: DataFrame) -> DataFrame:
-    located = with_country(with_client_ip(distinct_requests(requests, *HEADER_COLUMNS))
-                           .select("request_id", "client_ip"),
-                           geo_ranges, country_names)
+    located = with_country(client_ip(requests), geo_ranges, country_names)
     return located.select("request_id", "client_ip", "country_code", "country_name")
 
 
 def enrich_requests(requests: DataFrame, geo_ranges: DataFrame,
                     country_names: DataFrame) -> DataFrame:
     """Every derived client detail of each request in one row."""
-    base = distinct_requests(requests, "requested_at", "path", "user_agent", "referrer", *HEADER_COLUMNS)
-    enriched = with_mobile_type(with_agent_labels(with_client_ip(with_link_code(base))))
-    enriched = with_country(enriched, geo_ranges, country_names)
+    derived = with_mobile_type(with_agent_labels(with_client_ip(with_link_code(requests))))
+    base = derived.select("request_id", "requested_at", "link_code", "client_ip", "browser", "os",
+                          "device_type", "mobile_type", "is_mobile", "referrer").distinct()
+    enriched = with_country(base, geo_ranges, country_names)
     return enriched.select("request_id", "requested_at", "link_code", "client_ip",
                            "country_code", "country_name", "browser", "os", "device_type",
                            "mobile_type", "is_mobile", "referrer")

@@ -36,6 +36,10 @@ DEVICE_ROUTES = [
     ("desktop_url", lambda r: F.lit(True)),
 ]
 
+REQUEST_FEATURES = ["request_id", "requested_at", "link_code", "password_ok", "referrer", "client_ip",
+                    "mobile_type", "is_mobile"]
+AGENT_LABELS = ["browser", "os", "device_type"]
+
 RESOLVE_COLUMNS = ["requested_at", "path", "user_agent", "x_forwarded_for", "remote_addr", "x_real_ip",
                    "referrer", "password_ok"]
 
@@ -46,8 +50,8 @@ LINK_FIELDS = ["username", "url", "http_status", "expires_at", "fallback_url", "
 
 def extract_link_codes(requests: DataFrame) -> DataFrame:
     """request_id, requested_at and the requested code of every request with one."""
-    coded = with_link_code(distinct_requests(requests, "requested_at", "path"))
-    return coded.where(F.col("link_code").isNotNull()).select("request_id", "requested_at", "link_code")
+    coded = with_link_code(requests).where(F.col("link_code").isNotNull())
+    return coded.select("request_id", "requested_at", "link_code").distinct()
 
 
 def clean_block_code(code: str | Column) -> Column:
@@ -114,15 +118,25 @@ def _device_target(r) -> tuple[Column, Column]:
 def resolve(requests: DataFrame, links: DataFrame, link_expirations: DataFrame | None,
             country_blocks: DataFrame | None, geo_ranges: DataFrame, country_names: DataFrame,
             home_url: str = HOME_URL, deduplicate: bool = True,
-            max_broadcast_links: int = MAX_BROADCAST_LINKS, cache_dimensions: bool = False) -> DataFrame:
+            max_broadcast_links: int = MAX_BROADCAST_LINKS, cache_dimensions: bool = False,
+            agent_labels: bool = False) -> DataFrame:
     """Every coded request with its link settings, each rule's verdict, the
     outcome, target and status. Works on a stream as well when
     ``deduplicate`` is False and the stream is deduplicated upstream; a
     stream passes ``cache_dimensions`` so the static sides are built once
-    instead of once per micro-batch."""
-    base = distinct_requests(requests, *RESOLVE_COLUMNS) if deduplicate else requests
-    coded = with_link_code(base).where(F.col("link_code").isNotNull())
+    instead of once per micro-batch. ``agent_labels`` adds browser, os and
+    device_type, which the click log needs."""
+    coded = with_link_code(requests).where(F.col("link_code").isNotNull())
     coded = with_mobile_type(with_client_ip(coded))
+    features = list(REQUEST_FEATURES)
+    if agent_labels:
+        coded = with_agent_labels(coded)
+        features += AGENT_LABELS
+    coded = coded.select(*features)
+    if deduplicate:
+        # Copies are identical, so deduplicating the derived values is exact
+        # and shuffles short labels rather than agent and header texts.
+        coded = coded.distinct()
     coded = with_country(coded, geo_ranges, country_names, cache=cache_dimensions)
     settings = link_settings(links, link_expirations, country_blocks)
     if cache_dimensions:
@@ -192,8 +206,9 @@ def route_by_device(resolved: DataFrame) -> DataFrame:
 
 
 def build_click_log(resolved: DataFrame) -> DataFrame:
-    """Enriched click rows of the served redirects of owned links."""
-    clicks = with_agent_labels(resolved.where("log_click"))
+    """Enriched click rows of the served redirects of owned links (from a
+    resolution made with ``agent_labels=True``)."""
+    clicks = resolved.where("log_click")
     return clicks.select(
         F.col("request_id").alias("click_id"), F.col("link_code").alias("link_id"),
         F.col("requested_at").alias("clicked_at"),
@@ -254,12 +269,11 @@ def rule_change_impact(requests: DataFrame, before: DataFrame, after: DataFrame,
     resolutions run over those requests alone.
     """
     changed = broadcast_if_small(changed_link_ids(before, after), 1_000_000)
-    coded = with_link_code(distinct_requests(requests, *RESOLVE_COLUMNS))
+    coded = with_link_code(requests)
     affected = coded.join(changed, coded["link_code"] == changed["link_id"], "left_semi").drop("link_code")
 
     def run(links: DataFrame) -> DataFrame:
-        return resolve(affected, links, link_expirations, country_blocks, geo_ranges, country_names,
-                       deduplicate=False).select("request_id", "link_code", "outcome", "target_url",
+        return resolve(affected, links, link_expirations, country_blocks, geo_ranges, country_names).select("request_id", "link_code", "outcome", "target_url",
                                                  "final_status")
 
     old, new = run(before).alias("o"), run(after).alias("n")

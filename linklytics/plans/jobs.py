@@ -222,7 +222,7 @@ def append_served_clicks(spark: SparkSession, requests: DataFrame, links: DataFr
     from linklytics.operators.redirects import build_click_log, resolve
     from linklytics.sources.sinks import append_clicks
     clicks = build_click_log(resolve(requests, links, link_expirations, country_blocks,
-                                     geo_ranges, country_names))
+                                     geo_ranges, country_names, agent_labels=True))
     existing = spark.read.parquet(log_path) if exists(spark, log_path) else None
     return append_clicks(clicks, log_path, existing)
 

@@ -8,14 +8,15 @@ from linklytics.operators import redirects as rd
 from linklytics.sources import read_table
 
 
-def resolved_requests(spark: SparkSession, root: str, links: DataFrame | None = None) -> DataFrame:
+def resolved_requests(spark: SparkSession, root: str, links: DataFrame | None = None,
+                      agent_labels: bool = False) -> DataFrame:
     """The full resolution of the request log against the catalog (or ``links``)."""
     return rd.resolve(read_table(spark, root, "redirect_requests"),
                       links if links is not None else read_table(spark, root, "links"),
                       read_table(spark, root, "link_expirations"),
                       read_table(spark, root, "country_blocks"),
                       read_table(spark, root, "geo_ranges"),
-                      read_table(spark, root, "country_names"))
+                      read_table(spark, root, "country_names"), agent_labels=agent_labels)
 
 
 def extract_link_codes(spark: SparkSession, root: str) -> DataFrame:
@@ -47,7 +48,7 @@ def resolve_redirects(spark: SparkSession, root: str) -> DataFrame:
 
 
 def build_click_log(spark: SparkSession, root: str) -> DataFrame:
-    return rd.build_click_log(resolved_requests(spark, root))
+    return rd.build_click_log(resolved_requests(spark, root, agent_labels=True))
 
 
 def outcome_counts_per_link(spark: SparkSession, root: str) -> DataFrame:

@@ -38,7 +38,7 @@ def served_clicks(requests: DataFrame, links: DataFrame, link_expirations: DataF
     deduped = (requests.withWatermark("requested_at", lateness)
                .dropDuplicatesWithinWatermark(["request_id"]))
     resolved = resolve(deduped, links, link_expirations, country_blocks, geo_ranges,
-                       country_names, deduplicate=False, cache_dimensions=True)
+                       country_names, deduplicate=False, cache_dimensions=True, agent_labels=True)
     return build_click_log(resolved)
 
 
