@@ -44,8 +44,9 @@ RESOLVE_COLUMNS = ["requested_at", "path", "user_agent", "x_forwarded_for", "rem
                    "referrer", "password_ok"]
 
 LINK_FIELDS = ["username", "url", "http_status", "expires_at", "fallback_url", "protected",
-               "has_block_list", "block_list", "android_deep_link", "play_store_link",
+               "has_block_list", "android_deep_link", "play_store_link",
                "ios_deep_link", "mobile_url", "desktop_url"]
+MAX_BROADCAST_BLOCKS = 2_000_000
 
 
 def extract_link_codes(requests: DataFrame) -> DataFrame:
@@ -60,10 +61,9 @@ def clean_block_code(code: str | Column) -> Column:
     return F.regexp_replace(trimmed, r'^"(.*)"$', "$1")
 
 
-def block_lists(country_blocks: DataFrame) -> DataFrame:
-    """(link_id, block_list) with the distinct cleaned codes of each link."""
-    cleaned = country_blocks.select("link_id", clean_block_code("country_code").alias("code"))
-    return cleaned.groupBy("link_id").agg(F.collect_set("code").alias("block_list"))
+def block_pairs(country_blocks: DataFrame) -> DataFrame:
+    """Distinct (link_id, code) pairs with the stored codes cleaned."""
+    return country_blocks.select("link_id", clean_block_code("country_code").alias("code")).distinct()
 
 
 def link_settings(links: DataFrame, link_expirations: DataFrame | None = None,
@@ -80,9 +80,10 @@ def link_settings(links: DataFrame, link_expirations: DataFrame | None = None,
                   .withColumn("_exp_url", F.lit(None).cast("string"))
                   .withColumn("_has_exp", F.lit(None).cast("boolean")))
     if country_blocks is not None:
-        out = out.join(block_lists(country_blocks), "link_id", "left")
+        listed = country_blocks.select("link_id").distinct().withColumn("_listed", F.lit(True))
+        out = out.join(listed, "link_id", "left")
     else:
-        out = out.withColumn("block_list", F.lit(None).cast("array<string>"))
+        out = out.withColumn("_listed", F.lit(None).cast("boolean"))
     return out.select(
         "link_id",
         blank_to_null("username").alias("username"),
@@ -92,8 +93,7 @@ def link_settings(links: DataFrame, link_expirations: DataFrame | None = None,
         F.coalesce(F.when(is_set("not_found_url"), F.col("not_found_url")),
                    F.when(is_set("_exp_url"), F.col("_exp_url"))).alias("fallback_url"),
         is_set("password_hash").alias("protected"),
-        F.coalesce(F.size("block_list") > 0, F.lit(False)).alias("has_block_list"),
-        "block_list",
+        F.coalesce(F.col("_listed"), F.lit(False)).alias("has_block_list"),
         "android_deep_link", "play_store_link", "ios_deep_link", "mobile_url", "desktop_url")
 
 
@@ -142,13 +142,24 @@ def resolve(requests: DataFrame, links: DataFrame, link_expirations: DataFrame |
     if cache_dimensions:
         settings = settings.persist()
     r = _attach_links(coded, settings, links, max_broadcast_links)
+    if country_blocks is not None:
+        # Membership of the visitor's country in the link's list is an
+        # equi-join on (code, country), so no list is ever gathered per link.
+        pairs = block_pairs(country_blocks).select(
+            F.col("link_id").alias("_bl_link"), F.col("code").alias("_bl_code"), F.lit(True).alias("_in_list"))
+        if cache_dimensions:
+            pairs = pairs.persist()
+        pairs = broadcast_if_small(pairs, MAX_BROADCAST_BLOCKS)
+        r = (r.join(pairs, (F.col("link_code") == F.col("_bl_link")) & (F.col("country_code") == F.col("_bl_code")),
+                    "left").drop("_bl_link", "_bl_code"))
+    else:
+        r = r.withColumn("_in_list", F.lit(None).cast("boolean"))
     kind, route_url = _device_target(r)
     r = r.withColumns({
         "expired": F.coalesce(F.col("found") & F.col("expires_at").isNotNull()
                               & (F.col("requested_at") > F.col("expires_at")), F.lit(False)),
         "blocked": F.col("found") & F.col("has_block_list") & (
-            F.col("country_code").isNull()
-            | F.coalesce(F.array_contains("block_list", F.col("country_code")), F.lit(False))),
+            F.col("country_code").isNull() | F.coalesce(F.col("_in_list"), F.lit(False))),
         "gate": (F.when(~F.col("protected"), F.lit("open"))
                   .when(F.col("password_ok").isNull(), F.lit("challenge"))
                   .when(F.col("password_ok"), F.lit("passed"))
