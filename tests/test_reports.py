@@ -123,3 +123,34 @@ def test_number_within_matches_row_number_for_skewed_groups(spark):
     glob = number_within(df, [], [F.col("id").asc()], "n")
     assert sorted(r["n"] for r in glob.collect()) == list(range(1, 3001))
     assert glob.where(F.col("n") != F.col("id") + 1).count() == 0
+
+
+def test_overview_sort_orders_and_first_ties(spark):
+    links, clicks = catalog(spark)
+    newest = {r["link_id"]: r["position"] for r in reports.link_overview(links, clicks, sort="time_latest").collect()
+              if r["username"] == "ann"}
+    assert newest == {"b": 1, "a": 2}
+    fewest = {r["link_id"]: r["position"] for r in reports.link_overview(links, clicks, sort="clicks_asc").collect()
+              if r["username"] == "ann"}
+    assert fewest == {"b": 1, "a": 2}
+    unknown = {r["link_id"]: r["position"] for r in reports.link_overview(links, clicks, sort="bogus").collect()
+               if r["username"] == "ann"}
+    assert unknown == {"a": 1, "b": 2}
+    first = [r for r in reports.link_overview(links, clicks, ties="first").collect() if r["link_id"] == "a"]
+    assert [(r["top_browser"], r["top_os"]) for r in first] == [("Chrome", "Linux")]
+    only_ann = reports.link_overview(links, clicks, username="ann").select("username").distinct().collect()
+    assert [r[0] for r in only_ann] == ["ann"]
+
+
+def test_results_do_not_depend_on_partitioning(spark):
+    rng = random.Random(11)
+    links = table(spark, "links", [link(f"l{i}", seq=i, username=f"u{i % 3}") for i in range(12)])
+    rows = [click(i, f"l{rng.randint(0, 13)}", browser=rng.choice(["A", "B", None, ""]),
+                  referrer=rng.choice(["", "r1", "r2", None]), country=rng.choice(["X", "Y", None]))
+            for i in range(400)]
+    clicks = table(spark, "click_log", rows + rows[:40])
+    for build in (reports.link_breakdown, reports.link_overview, reports.owner_breakdown, reports.owner_summary):
+        base = build(links, clicks.coalesce(1))
+        for parts in (3, 17):
+            other = build(links, clicks.repartition(parts))
+            assert base.exceptAll(other).count() == 0 and other.exceptAll(base).count() == 0, build.__name__
