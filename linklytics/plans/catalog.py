@@ -1,4 +1,4 @@
-"""Look up a ready-to-run query by name, and the reference SQL that states its result."""
+"""Look up a ready-to-run query by name, and the DuckDB SQL that states its result."""
 
 from __future__ import annotations
 
@@ -8,8 +8,7 @@ from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
-PLAN_MODULES = ["reports", "enrich", "redirects", "catalog_jobs", "opengraph", "approximate",
-                "streams"]
+PLAN_MODULES = ["reports", "enrich", "redirects", "catalog_jobs", "opengraph", "approximate"]
 
 SQL_DIR = Path(__file__).resolve().parent.parent / "operators" / "sql"
 
@@ -27,6 +26,6 @@ def find_query(name: str) -> Callable[[SparkSession, str], DataFrame]:
     raise KeyError(name)
 
 
-def reference_sql() -> dict[str, str]:
+def result_sql() -> dict[str, str]:
     """DuckDB SQL, over views named after the tables, stating what a query returns."""
     return {p.stem: p.read_text() for p in sorted(SQL_DIR.glob("*.sql"))}
