@@ -64,14 +64,13 @@ def checkpoint_root(spark: SparkSession) -> str:
     would not be visible to other executors.
     """
     sc = spark.sparkContext
+    registered = sc.getCheckpointDir()
+    if registered:
+        return registered.rstrip("/")
     root = sc.getConf().get("spark.checkpoint.dir", None)
-    if not root:
-        try:
-            root = sc.getCheckpointDir()
-        except Exception:
-            root = None
     if root:
-        return root.rstrip("/")
+        sc.setCheckpointDir(root)
+        return sc.getCheckpointDir().rstrip("/")
     if not sc.master.startswith("local"):
         raise RuntimeError(
             "spark.checkpoint.dir is not set; point it at a shared folder")
