@@ -296,3 +296,15 @@ def rule_change_impact(requests: DataFrame, before: DataFrame, after: DataFrame,
         "request_id", F.col("o.link_code").alias("link_code"),
         F.col("o.outcome").alias("outcome_before"), F.col("o.target_url").alias("target_before"),
         F.col("n.outcome").alias("outcome_after"), F.col("n.target_url").alias("target_after"))
+
+
+def expired_link_traffic(resolved: DataFrame) -> DataFrame:
+    """Requests that reached an expired link, per code and UTC day, split into
+    those served a fallback and those served nothing; shows which expired
+    links still draw visitors and may be worth extending."""
+    from linklytics.functions.values import utc_date
+    hit = resolved.where(F.col("outcome").isin("expired", "fallback"))
+    return (hit.groupBy("link_code", utc_date("requested_at").alias("request_date"))
+            .agg(F.count(F.when(F.col("outcome") == "fallback", F.lit(1))).alias("fallback_served"),
+                 F.count(F.when(F.col("outcome") == "expired", F.lit(1))).alias("not_served"),
+                 F.count(F.lit(1)).alias("requests")))

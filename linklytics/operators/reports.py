@@ -368,3 +368,15 @@ def owner_link_inventory(links: DataFrame, country_blocks: DataFrame,
                  count_if(F.col("_blk").isNotNull()).alias("blocking"),
                  count_if(routed).alias("device_routed"),
                  count_if(F.coalesce(F.col("qr_code"), F.lit(False))).alias("with_qr")))
+
+
+def link_inventory_by_tag(links: DataFrame, click_log: DataFrame) -> DataFrame:
+    """Per owner and link tag (NULL as its own group): links held and the
+    distinct clicks they drew, for tag filters on the dashboard. Clicks are
+    counted per link first, so the join carries one row per link."""
+    counts = link_click_counts(click_log)
+    owned = owned_links(links).select("username", "link_id", "link_tag")
+    return (owned.join(counts, "link_id", "left")
+            .groupBy("username", "link_tag")
+            .agg(F.count(F.lit(1)).cast("long").alias("links"),
+                 F.coalesce(F.sum("clicks"), F.lit(0)).cast("long").alias("clicks")))

@@ -80,3 +80,7 @@ def rule_change_impact(spark: SparkSession, root: str) -> DataFrame:
                                  read_table(spark, root, "country_blocks"),
                                  read_table(spark, root, "geo_ranges"),
                                  read_table(spark, root, "country_names"))
+
+
+def expired_link_traffic(spark: SparkSession, root: str) -> DataFrame:
+    return rd.expired_link_traffic(resolved_requests(spark, root))

@@ -87,3 +87,7 @@ def dedupe_click_log(spark: SparkSession, root: str) -> DataFrame:
 def backfill_click_countries(spark: SparkSession, root: str) -> DataFrame:
     return _backfill(read_table(spark, root, "click_log"),
                      read_table(spark, root, "country_patches"))
+
+
+def link_inventory_by_tag(spark: SparkSession, root: str) -> DataFrame:
+    return reports.link_inventory_by_tag(*_links_clicks(spark, root))
