@@ -389,3 +389,18 @@ def check_constraints(links: DataFrame, click_log: DataFrame, link_expirations:
             parts.append(rows(df.where(F.char_length(column) > F.lit(limit)), table, column, "too_long",
                               F.col(key)))
     return reduce(DataFrame.unionByName, parts).distinct()
+
+
+def session_link_activity(submissions: DataFrame, sessions: DataFrame) -> DataFrame:
+    """Per session id that submitted creation requests (NULL and '' as one
+    group with session_id NULL) and its owner at submission time: requests,
+    accepted and rejected ones, and the first and last submission."""
+    parsed = parse_link_submissions(submissions).select("request_id", "error")
+    owners = attribute_owners(submissions, sessions)
+    rows = (submissions.select("request_id", blank_to_null("session_id").alias("session_id"), "submitted_at")
+            .join(parsed, "request_id").join(owners, "request_id"))
+    return (rows.groupBy("session_id", "username")
+            .agg(F.count(F.lit(1)).alias("requests"),
+                 F.count(F.when(F.col("error").isNull(), F.lit(1))).alias("accepted"),
+                 F.count(F.when(F.col("error").isNotNull(), F.lit(1))).alias("rejected"),
+                 F.min("submitted_at").alias("first_at"), F.max("submitted_at").alias("last_at")))

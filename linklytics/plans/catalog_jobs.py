@@ -71,3 +71,8 @@ def check_constraints(spark: SparkSession, root: str) -> DataFrame:
                                      read_table(spark, root, "click_log"),
                                      read_table(spark, root, "link_expirations"),
                                      read_table(spark, root, "country_blocks"))
+
+
+def session_link_activity(spark: SparkSession, root: str) -> DataFrame:
+    return catalog.session_link_activity(read_table(spark, root, "link_submissions"),
+                                         read_table(spark, root, "user_sessions"))
