@@ -133,3 +133,20 @@ def extract_campaign_params(links: DataFrame) -> DataFrame:
     from linklytics.functions.urls import campaign_field
     return links.select("link_id", *[campaign_field("url", f).alias(f)
                                      for f in ("campaign", "source", "medium")])
+
+
+def redirect_latency_by_hour(requests: DataFrame, accuracy: int = 10_000) -> DataFrame:
+    """Per UTC hour of request time: requests and the delay (seconds) until
+    they reached the log, as median, 95th percentile and maximum, to size
+    the lateness bound of the request stream. Percentiles are approximate
+    with rank error at most 1/``accuracy`` of the hour's requests; the
+    maximum is exact."""
+    from linklytics.functions.values import utc_hour_start
+    delays = (requests.select("request_id", "requested_at", "received_at").distinct()
+              .withColumn("delay", (F.unix_micros("received_at") - F.unix_micros("requested_at")) / F.lit(1e6)))
+    stats = (delays.groupBy(utc_hour_start("requested_at").alias("hour_start"))
+             .agg(F.count(F.lit(1)).alias("requests"),
+                  F.percentile_approx("delay", [0.5, 0.95], accuracy).alias("_p"),
+                  F.max("delay").alias("max_delay_s")))
+    return stats.select("hour_start", "requests", F.col("_p")[0].alias("p50_delay_s"),
+                        F.col("_p")[1].alias("p95_delay_s"), "max_delay_s")

@@ -34,3 +34,7 @@ def enrich_requests(spark: SparkSession, root: str) -> DataFrame:
 
 def extract_campaign_params(spark: SparkSession, root: str) -> DataFrame:
     return enrich.extract_campaign_params(read_table(spark, root, "links"))
+
+
+def redirect_latency_by_hour(spark: SparkSession, root: str) -> DataFrame:
+    return enrich.redirect_latency_by_hour(read_table(spark, root, "redirect_requests"))

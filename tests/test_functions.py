@@ -120,3 +120,21 @@ def test_meta_tags_skip_comments_scripts_and_cut_tags(spark):
     found = [(t["property"], t["content"]) for t in tags if t["property"] is not None]
     assert found == [("og:title", "first & last"), ("og:url", "https://a/b?x=1&y=2"),
                      ("og:description", "a > b")]
+
+
+def test_latency_percentiles_match_exact_ranks(spark):
+    import datetime as dt
+    import math
+
+    from linklytics.operators.enrich import redirect_latency_by_hour
+    from tests.helpers import table, ts
+    base = ts("2024-01-01T10:00:00")
+    delays = [1, 2, 3, 4, 5, 6, 7, 8, 9, 3600, 7200, 2, 2]
+    rows = [{"request_id": i, "requested_at": base + dt.timedelta(seconds=i), "path": "/a",
+             "received_at": base + dt.timedelta(seconds=i + d)} for i, d in enumerate(delays)]
+    reqs = table(spark, "redirect_requests", rows + rows[:3])
+    got = redirect_latency_by_hour(reqs).first()
+    ordered = sorted(delays)
+    assert got["requests"] == len(delays) and got["max_delay_s"] == 7200
+    assert got["p50_delay_s"] == ordered[math.ceil(0.5 * len(ordered)) - 1]
+    assert got["p95_delay_s"] == ordered[math.ceil(0.95 * len(ordered)) - 1]
