@@ -59,7 +59,7 @@ def with_features(found: DataFrame) -> DataFrame:
     value, size = F.col("value"), F.length("value")
     share = lambda pattern: F.regexp_count(value, F.lit(pattern)) / size
     near = F.concat_ws(" ", "before", "after")
-    words = lambda known: F.regexp_count(near, F.lit("(" + "|".join(known) + ")"))
+    words = lambda known: F.regexp_count(near, F.lit("(?<![a-z])(" + "|".join(known) + ")"))
     kinds = F.regexp_replace(F.regexp_replace(F.regexp_replace(value, "[0-9]+", "0"), "[A-Z]+", "A"), "[a-z]+", "a")
     covered = F.length(F.regexp_replace(F.lower(value), "|".join(sorted(DICTIONARY, key=lambda w: (-len(w), w))), ""))
     flag = lambda condition: F.coalesce(condition, F.lit(False)).cast("double")
@@ -93,6 +93,9 @@ def example_findings(spark: SparkSession, rows: int = 6000) -> DataFrame:
         ("file digest=", "", hexadecimal, 40, " ", 0), ("revision = \"", "", hexadecimal, 40, "\"", 0), (" ", "", hexadecimal, 32, " ", 0),
         (" the card ", "4", digits, 15, " ", 0), (" ", "", digits, 16, " ", 0), ("order id: ", "", digits, 18, " ", 0),
         (" the ", "", "aeiounrstlhdc", 17, " of ", 0), (" in ", "", "thendrioasl", 15, ", ", 0), (" ", "", "aeinrstlhcgbu", 22, ".", 0),
+        (". ", "The", "aeiounrstlhd", 14, " ", 0), (".", "Er", "eniscthgubr", 13, " ", 0), (", ", "En", "aeinrstlhcgbu", 16, ". ", 0),
+        (" ", "", "AEIOUNRSTLHD", 17, "!! ", 0), (" ", "", "ENISCTHGUBRA", 20, " ", 0), ("\n", "S", "aeiounrstlhd", 15, " the ", 0),
+        (" from ", "192.168.", "0123456789.", 9, " ", 0), (" of ", "80.169.", "0123456789.", 8, " the ", 0),
         ("see path ", "/usr/share/", letters, 12, "/", 0), ("file = \"", "static/images/", letters, 8, "\"", 0), ("from ", "docs/user-guide/", letters, 8, " ", 0),
         ("password=", "your_password_", "here", 4, " ", 0), ("token = \"", "example-token-", "value", 5, "\"", 0), ("key: ", "XXXXXXXXXXXX", "X", 8, " ", 0),
         ("visit ", "www.example.com/page/", letters, 6, " ", 0), (" ", "well-known-state-of-", letters, 7, " ", 0)]

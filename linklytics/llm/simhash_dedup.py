@@ -70,6 +70,10 @@ def _ball(value: Column, width: int, radius: int) -> Column:
     return F.transform(F.array(*[F.lit(m).cast("bigint") for m in masks]), lambda m: value.bitwiseXOR(m))
 
 
+def _keyed(segment: int, keys: Column) -> Column:
+    return F.transform(keys, lambda key: F.struct(F.lit(segment).alias("segment"), key.alias("key")))
+
+
 def close_pairs(prints: DataFrame, column: str, max_bits: int) -> DataFrame:
     """Pairs ``a``, ``b`` of different values of ``column`` that differ in at most ``max_bits`` bits.
 
@@ -86,8 +90,7 @@ def close_pairs(prints: DataFrame, column: str, max_bits: int) -> DataFrame:
         part = F.shiftrightunsigned(value, i * width).bitwiseAND(F.lit((1 << bits) - 1).cast("bigint")) \
             if bits < BITS else value
         entries.append(F.struct(F.lit(i).alias("segment"), part.alias("key")))
-        probes.append(F.transform(_ball(part, bits, radius),
-                                  lambda k, i=i: F.struct(F.lit(i).alias("segment"), k.alias("key"))))
+        probes.append(_keyed(i, _ball(part, bits, radius)))
     table = prints.select(value.alias("b"), F.explode(F.array(*entries)).alias("at"))
     asked = prints.select(value.alias("a"), F.explode(F.concat(*probes)).alias("at"))
     found = asked.select("a", "at.*").join(table.select("b", "at.*"), ["segment", "key"])
