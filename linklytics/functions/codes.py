@@ -16,9 +16,9 @@ BASE62_ALPHABET = ("abcdefghijklmnopqrstuvwxyz"
                    "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
                    "0123456789")
 
-# Ten digits cover every sequence number below 62 + 62**2 + ... + 62**10,
-# far beyond any catalog; longer text is never a code we hand out.
-MAX_CODE_DIGITS = 10
+# The largest bigint needs eleven digits; longer text is never a code.
+MAX_CODE_DIGITS = 11
+MAX_NUMBER = 2 ** 63 - 1
 
 
 def path_code(path: str | Column) -> Column:
@@ -66,7 +66,7 @@ def base62_value(code: str | Column) -> Column:
     code = col(code)
     valid = code.rlike("^[a-zA-Z0-9]+$") & (F.length(code) <= F.lit(MAX_CODE_DIGITS))
     digit_values = F.transform(
-        F.split(code, ""), lambda ch: F.instr(F.lit(BASE62_ALPHABET), ch).cast("long"))
-    value = F.aggregate(digit_values, F.lit(0).cast("long"),
-                        lambda acc, d: acc * F.lit(62).cast("long") + d)
-    return F.when(valid, value)
+        F.split(code, ""), lambda ch: F.instr(F.lit(BASE62_ALPHABET), ch).cast("decimal(20,0)"))
+    value = F.aggregate(digit_values, F.lit(0).cast("decimal(38,0)"),
+                        lambda acc, d: (acc * F.lit(62).cast("decimal(10,0)") + d).cast("decimal(38,0)"))
+    return F.when(valid & (value <= F.lit(MAX_NUMBER).cast("decimal(38,0)")), value.cast("long"))

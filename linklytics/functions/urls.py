@@ -35,7 +35,13 @@ def query_param(pairs: Column, name: str) -> Column:
 
 def form_decode(value: Column) -> Column:
     """'+' to space and %XX escapes as UTF-8; the raw text if decoding fails."""
-    return F.coalesce(F.try_url_decode(value), value)
+    return F.coalesce(F.when(_decodes(value), F.try_url_decode(value)), value)
+
+
+def _decodes(value: Column) -> Column:
+    """Whether the escapes are UTF-8: each replacement character in the result must be in the text as such."""
+    return (F.regexp_count(F.try_url_decode(value), F.lit("\uFFFD"))
+            == F.regexp_count(value, F.lit("\uFFFD|(?i)%EF%BF%BD")))
 
 
 def _sql_param(url: str, key: str) -> str:
@@ -49,8 +55,8 @@ def campaign_field(url: str | Column, field: str) -> Column:
     """The first value of the first present key for ``field``, decoded; ''
     when no key is present."""
     if isinstance(url, str):
-        raw = "coalesce(" + ", ".join(_sql_param(url, k) for k in CAMPAIGN_KEYS[field]) + ")"
-        return F.expr(f"coalesce(coalesce(try_url_decode({raw}), {raw}), '')")
+        raw = F.expr("coalesce(" + ", ".join(_sql_param(url, k) for k in CAMPAIGN_KEYS[field]) + ")")
+        return F.coalesce(form_decode(raw), F.lit(""))
     pairs = query_pairs(url)
     raw = F.coalesce(*[query_param(pairs, key) for key in CAMPAIGN_KEYS[field]])
     return F.coalesce(form_decode(raw), F.lit(""))

@@ -12,16 +12,19 @@ per-link sequence number instead of a row-by-row loop.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linklytics.functions.codes import RESERVED_ROUTES, base62_code, base62_value
 from linklytics.functions.values import blank_to_null, is_set, trim_space
-from linklytics.operators.frames import broadcast_if_small, number_within
+from linklytics.operators.frames import number_within
 
+REPEATED_KEYS = "spark.sql.variant.allowDuplicateKeys"
 SHORT_URL_BASE = "https://lnk.example/"
 DEFAULT_STATUS = 308
 CAMPAIGN_FIELDS = ["name", "medium", "source", "term", "content", "id"]
@@ -30,12 +33,25 @@ STRING_FIELDS = [("name", "name"), ("tag", "tag"), ("description", "description"
                  ("ios_deep_link", "ios_deep_link"), ("play_store_link", "play_store_link"),
                  ("mobile_url", "mobile_url"), ("desktop_url", "desktop_url")]
 NUMERIC_TYPES = ["TINYINT", "SMALLINT", "INT", "BIGINT", "FLOAT", "DOUBLE"]
-EXPIRATION_PATTERN = r"^([0-9]{4})-([0-9]{2})-([0-9]{2})[T ]([0-9]{2}):([0-9]{2})(?::([0-9]{2}))?$"
-MAX_BROADCAST_IDS = 1_000_000
+EXPIRATION_PATTERN = r"^([0-9]{4})-([0-9]{2})-([0-9]{2})[T ]([0-9]{2}):([0-9]{2})(?::([0-9]{2}))?\z"
 
 
 # ---------------------------------------------------------------- parsing
 
+@contextmanager
+def _repeated_keys_allowed(spark: SparkSession) -> Iterator[None]:
+    """Let JSON objects repeat a key, of which the last value counts, in columns selected inside.
+
+    Spark takes this choice from the session when a column is resolved.
+    """
+    before = spark.conf.get(REPEATED_KEYS, "false")
+    spark.conf.set(REPEATED_KEYS, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(REPEATED_KEYS, before)
+
+
 def _json_type(v: Column, path: str) -> Column:
     return F.schema_of_variant(F.try_variant_get(v, path, "variant"))
 
@@ -71,8 +87,9 @@ def parse_link_submissions(submissions: DataFrame, keep_secret: bool = False) ->
     """
     body = trim_space("body")
     valid, first = _strict_object(body)
-    staged = submissions.select("request_id", "submitted_at", valid.alias("_valid"),
-                                F.when(valid, first).alias("_v"))
+    with _repeated_keys_allowed(submissions.sparkSession):
+        staged = submissions.select("request_id", "submitted_at", valid.alias("_valid"),
+                                    F.when(valid, first).alias("_v"))
     v = F.col("_v")
     fields = [
         F.col("request_id"), F.col("submitted_at"), F.col("_valid"),
@@ -189,7 +206,7 @@ def assign_short_codes(requests: DataFrame, links: DataFrame, stored_mark: int |
                              F.lit(None).cast("string").alias("link_id"),
                              F.lit(None).cast("string").alias("short_url")).limit(0)
     candidates = spark.range(base + 1, base + counts + n_taken + 1)
-    free = candidates.join(broadcast_if_small(taken, MAX_BROADCAST_IDS), "id", "left_anti")
+    free = candidates.join(taken, "id", "left_anti")
     free = number_within(free, [], [F.col("id").asc()], "i")
     numbered = number_within(wanted, [], [F.col("request_id").asc()], "i")
     assigned = numbered.join(free, "i").select("request_id", F.col("id").alias("seq"))
@@ -321,7 +338,7 @@ def delete_links_cascade(links: DataFrame, changes: DataFrame, click_log: DataFr
     is_first = F.coalesce(F.col("matches") & (F.struct(*_ORDER) == F.col("_first")), F.lit(False))
     results = flagged.select("request_id", "link_id",
                              F.when(is_first, F.lit("removed")).otherwise(F.lit("not_found")).alias("status"))
-    removed = broadcast_if_small(first.select("link_id"), MAX_BROADCAST_IDS)
+    removed = first.select("link_id")
 
     def keep(df: DataFrame) -> DataFrame:
         return df.join(removed, "link_id", "left_anti").select(*df.columns)

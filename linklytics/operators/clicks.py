@@ -5,8 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from linklytics.functions.values import utc_date
-
 CLICK_COLUMNS = ["click_id", "link_id", "clicked_at", "campaign", "source",
                  "medium", "os", "browser", "device_type", "referrer", "ip",
                  "country"]
@@ -49,22 +47,15 @@ def best_country_patches(country_patches: DataFrame) -> DataFrame:
                             F.col("country").alias("c")))
     return (country_patches.where(F.col("country").isNotNull())
             .groupBy("click_id").agg(ranked.alias("best"))
-            .select("click_id", F.col("best.c").alias("patched_country")))
+            .select("click_id", F.timestamp_micros(-F.col("best.t")).alias("looked_up_at"),
+                    F.col("best.c").alias("patched_country")))
 
 
 def backfill_click_countries(click_log: DataFrame, country_patches: DataFrame) -> DataFrame:
     """Distinct clicks with the country of their latest successful lookup."""
-    patched = best_country_patches(country_patches)
+    patched = best_country_patches(country_patches).drop("looked_up_at")
     clicks = distinct_clicks(click_log)
     joined = clicks.join(patched, "click_id", "left")
     return joined.select(
         *[F.coalesce("patched_country", "country").alias("country") if c == "country"
           else F.col(c) for c in CLICK_COLUMNS])
-
-
-def with_click_date(clicks: DataFrame) -> DataFrame:
-    return clicks.withColumn("click_date", utc_date("clicked_at"))
-
-
-__all__ = ["CLICK_COLUMNS", "distinct_clicks", "known_link_clicks", "dedupe_click_log",
-           "best_country_patches", "backfill_click_countries", "with_click_date"]

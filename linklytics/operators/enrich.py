@@ -16,27 +16,10 @@ from pyspark.sql import functions as F
 from linklytics.functions import agents
 from linklytics.functions.addresses import client_address, ipv4_number
 from linklytics.functions.codes import is_link_code, path_code
-from linklytics.operators.frames import broadcast_if_small
 
+_UA = "_ua_lower"
 GEO_BLOCK_BITS = 16
 HEADER_COLUMNS = ["x_forwarded_for", "remote_addr", "x_real_ip"]
-MAX_BROADCAST_BLOCKS = 5_000_000
-MAX_BROADCAST_NAMES = 100_000
-
-
-def distinct_requests(requests: DataFrame, *columns: str) -> DataFrame:
-    """One row per request_id, with ``columns`` (all columns when none are named).
-
-    Copies of a request are identical, so grouping on the values is exact; it
-    runs as a hash aggregation applied map-side first, and only the named
-    columns are read and shuffled.
-    """
-    if columns:
-        return requests.select("request_id", *[c for c in columns if c != "request_id"]).distinct()
-    return requests.distinct()
-
-
-_UA = "_ua_lower"
 
 
 def with_agent_labels(requests: DataFrame) -> DataFrame:
@@ -82,8 +65,6 @@ def with_country(df: DataFrame, geo_ranges: DataFrame, country_names: DataFrame,
     names = country_names.select("country_code", "country_name").distinct()
     if cache:
         blocks, names = blocks.persist(), names.persist()
-    blocks = broadcast_if_small(blocks, MAX_BROADCAST_BLOCKS)
-    names = broadcast_if_small(names, MAX_BROADCAST_NAMES)
     number = ipv4_number(ip_col)
     keyed = df.withColumns({"_ip_num": number, "_geo_block": F.shiftright(number, GEO_BLOCK_BITS)})
     cond = ((keyed["_geo_block"] == blocks["geo_block"])

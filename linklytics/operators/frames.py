@@ -14,7 +14,7 @@ _PART, _LOCAL, _BEFORE, _COUNT = "_nw_part", "_nw_local", "_nw_before", "_nw_cou
 
 def number_within(df: DataFrame, keys: list[str], order: list[Column],
                   name: str) -> DataFrame:
-    """``row_number()`` per group of ``keys`` in ``order``, for any group size.
+    """``row_number()``, as a bigint, per group of ``keys`` in ``order``, for any group size.
 
     A plain window sends a whole group to one task, so one owner or one link
     holding a third of the rows would stall. Here the rows are range
@@ -46,29 +46,4 @@ def number_within(df: DataFrame, keys: list[str], order: list[Column],
     cond = reduce(lambda a, b: a & b,
                   [F.col(c).eqNullSafe(F.col(n)) for c, n in zip([_PART, *keys], side_names)])
     joined = local.join(before, cond, "inner")
-    return joined.select(*df.columns, (F.col(_LOCAL) + F.col(_BEFORE)).cast("int").alias(name))
-
-
-_SIZE_CHECKS: dict[tuple[int, int], bool] = {}
-
-
-def has_at_most(df: DataFrame, max_rows: int) -> bool:
-    """Whether ``df`` has at most ``max_rows`` rows.
-
-    The check reads at most ``max_rows + 1`` rows and is remembered per plan
-    for the life of the process, so a lookup table used by many queries of
-    one session is counted once.
-    """
-    key = (df.semanticHash(), max_rows)
-    if key not in _SIZE_CHECKS:
-        _SIZE_CHECKS[key] = df.limit(max_rows + 1).count() <= max_rows
-    return _SIZE_CHECKS[key]
-
-
-def broadcast_if_small(df: DataFrame, max_rows: int = 2_000_000) -> DataFrame:
-    """Broadcast ``df`` only after checking that it has at most ``max_rows`` rows.
-
-    A larger side is returned unchanged and joins by shuffle, where adaptive
-    execution can still split skewed partitions.
-    """
-    return F.broadcast(df) if has_at_most(df, max_rows) else df
+    return joined.select(*df.columns, (F.col(_LOCAL) + F.col(_BEFORE)).cast("bigint").alias(name))

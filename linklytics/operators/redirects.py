@@ -4,9 +4,9 @@ Each logged request to a short code is resolved the way the service decides
 a live redirect: unknown code, country block, password gate, expiry with or
 without a fallback, then device routing. The link's settings (deadline
 override, fallback, block list) are folded into one row per link first, so
-the request log joins the catalog exactly once. That join is broadcast when
-the catalog is below a checked row count and otherwise shuffles, where
-adaptive execution splits the hot code's partition.
+the request log joins the catalog exactly once. Spark broadcasts that join
+when the catalog is small in bytes. Otherwise it shuffles, and the most
+requested codes are spread over several tasks each.
 """
 
 from __future__ import annotations
@@ -17,15 +17,15 @@ from pyspark.sql import functions as F
 from linklytics.functions.urls import campaign_field
 from linklytics.functions.values import blank_to_null, is_set, trim_space
 from linklytics.operators.enrich import (
-    distinct_requests, with_agent_labels, with_client_ip, with_country, with_link_code,
+    with_agent_labels, with_client_ip, with_country, with_link_code,
     with_mobile_type,
 )
-from linklytics.operators.frames import broadcast_if_small, has_at_most
 
 HOME_URL = "https://home.example/"
 DEFAULT_STATUS = 308
 NOT_FOUND_STATUS = 302
-MAX_BROADCAST_LINKS = 500_000
+HOT_CODES = 200
+HOT_PARTS = 32
 
 # Device routing: target kind, the link field it serves, and when it applies.
 DEVICE_ROUTES = [
@@ -46,7 +46,6 @@ RESOLVE_COLUMNS = ["requested_at", "path", "user_agent", "x_forwarded_for", "rem
 LINK_FIELDS = ["username", "url", "http_status", "expires_at", "fallback_url", "protected",
                "has_block_list", "android_deep_link", "play_store_link",
                "ios_deep_link", "mobile_url", "desktop_url"]
-MAX_BROADCAST_BLOCKS = 2_000_000
 
 
 def extract_link_codes(requests: DataFrame) -> DataFrame:
@@ -97,13 +96,31 @@ def link_settings(links: DataFrame, link_expirations: DataFrame | None = None,
         "android_deep_link", "play_store_link", "ios_deep_link", "mobile_url", "desktop_url")
 
 
-def _attach_links(coded: DataFrame, settings: DataFrame, links: DataFrame,
-                  max_broadcast_links: int) -> DataFrame:
-    side = settings.withColumnRenamed("link_id", "_link_id")
-    if has_at_most(links, max_broadcast_links):
-        side = F.broadcast(side)
-    joined = coded.join(side, F.col("link_code") == F.col("_link_id"), "left")
-    return joined.withColumn("found", F.col("_link_id").isNotNull()).drop("_link_id")
+def most_requested_codes(requests: DataFrame) -> list[str]:
+    """The HOT_CODES codes with most requests; any code above 1/HOT_CODES of the log is among them."""
+    counts = with_link_code(requests).where(F.col("link_code").isNotNull()).groupBy("link_code").count()
+    return [r["link_code"] for r in counts.orderBy(F.desc("count"), "link_code").limit(HOT_CODES).collect()]
+
+
+def _request_part(hot: list[str]) -> Column:
+    """Which of a hot code's parts a request belongs to; other codes have one part."""
+    if not hot:
+        return F.lit(0)
+    return F.when(F.col("link_code").isin(hot), F.pmod(F.xxhash64("request_id"), F.lit(HOT_PARTS)).cast("int")).otherwise(0)
+
+
+def _in_all_parts(side: DataFrame, code: str, hot: list[str]) -> DataFrame:
+    """``side`` with a row for each part of its code, so that every part finds it."""
+    if not hot:
+        return side.withColumn("_side_part", F.lit(0))
+    parts = F.when(F.col(code).isin(hot), F.sequence(F.lit(0), F.lit(HOT_PARTS - 1))).otherwise(F.array(F.lit(0)))
+    return side.withColumn("_side_part", F.explode(parts))
+
+
+def _attach_links(coded: DataFrame, settings: DataFrame, hot: list[str]) -> DataFrame:
+    side = _in_all_parts(settings.withColumnRenamed("link_id", "_link_id"), "_link_id", hot)
+    joined = coded.join(side, (F.col("link_code") == F.col("_link_id")) & (F.col("_part") == F.col("_side_part")), "left")
+    return joined.withColumn("found", F.col("_link_id").isNotNull()).drop("_link_id", "_side_part")
 
 
 def _device_target(r) -> tuple[Column, Column]:
@@ -116,16 +133,17 @@ def _device_target(r) -> tuple[Column, Column]:
 
 
 def resolve(requests: DataFrame, links: DataFrame, link_expirations: DataFrame | None,
-            country_blocks: DataFrame | None, geo_ranges: DataFrame, country_names: DataFrame,
-            home_url: str = HOME_URL, deduplicate: bool = True,
-            max_broadcast_links: int = MAX_BROADCAST_LINKS, cache_dimensions: bool = False,
+            country_blocks: DataFrame | None, geo_ranges: DataFrame | None, country_names: DataFrame | None,
+            home_url: str = HOME_URL, deduplicate: bool = True, cache_dimensions: bool = False,
             agent_labels: bool = False) -> DataFrame:
     """Every coded request with its link settings, each rule's verdict, the
     outcome, target and status. Works on a stream as well when
     ``deduplicate`` is False and the stream is deduplicated upstream; a
     stream passes ``cache_dimensions`` so the static sides are built once
     instead of once per micro-batch. ``agent_labels`` adds browser, os and
-    device_type, which the click log needs."""
+    device_type, which the click log needs. Steps that don't depend on the
+    visitor's country pass no ``geo_ranges``, and then no address is located."""
+    hot = [] if requests.isStreaming else most_requested_codes(requests)
     coded = with_link_code(requests).where(F.col("link_code").isNotNull())
     coded = with_mobile_type(with_client_ip(coded))
     features = list(REQUEST_FEATURES)
@@ -137,11 +155,15 @@ def resolve(requests: DataFrame, links: DataFrame, link_expirations: DataFrame |
         # Copies are identical, so deduplicating the derived values is exact
         # and shuffles short labels rather than agent and header texts.
         coded = coded.distinct()
-    coded = with_country(coded, geo_ranges, country_names, cache=cache_dimensions)
+    if geo_ranges is None:
+        coded = coded.withColumns({c: F.lit(None).cast("string") for c in ("country_code", "country_name")})
+    else:
+        coded = with_country(coded, geo_ranges, country_names, cache=cache_dimensions)
+    coded = coded.withColumn("_part", _request_part(hot))
     settings = link_settings(links, link_expirations, country_blocks)
     if cache_dimensions:
         settings = settings.persist()
-    r = _attach_links(coded, settings, links, max_broadcast_links)
+    r = _attach_links(coded, settings, hot)
     if country_blocks is not None:
         # Membership of the visitor's country in the link's list is an
         # equi-join on (code, country), so no list is ever gathered per link.
@@ -149,11 +171,12 @@ def resolve(requests: DataFrame, links: DataFrame, link_expirations: DataFrame |
             F.col("link_id").alias("_bl_link"), F.col("code").alias("_bl_code"), F.lit(True).alias("_in_list"))
         if cache_dimensions:
             pairs = pairs.persist()
-        pairs = broadcast_if_small(pairs, MAX_BROADCAST_BLOCKS)
-        r = (r.join(pairs, (F.col("link_code") == F.col("_bl_link")) & (F.col("country_code") == F.col("_bl_code")),
-                    "left").drop("_bl_link", "_bl_code"))
+        same = ((F.col("link_code") == F.col("_bl_link")) & (F.col("country_code") == F.col("_bl_code"))
+                & (F.col("_part") == F.col("_side_part")))
+        r = r.join(_in_all_parts(pairs, "_bl_link", hot), same, "left").drop("_bl_link", "_bl_code", "_side_part")
     else:
         r = r.withColumn("_in_list", F.lit(None).cast("boolean"))
+    r = r.drop("_part")
     kind, route_url = _device_target(r)
     r = r.withColumns({
         "expired": F.coalesce(F.col("found") & F.col("expires_at").isNotNull()
@@ -279,7 +302,7 @@ def rule_change_impact(requests: DataFrame, before: DataFrame, after: DataFrame,
     Only requests for a changed code can resolve differently, so both
     resolutions run over those requests alone.
     """
-    changed = broadcast_if_small(changed_link_ids(before, after), 1_000_000)
+    changed = changed_link_ids(before, after)
     coded = with_link_code(requests)
     affected = coded.join(changed, coded["link_code"] == changed["link_id"], "left_semi").drop("link_code")
 

@@ -58,13 +58,6 @@ def dimension_counts(links: DataFrame, click_log: DataFrame,
     return counts.join(links.select("link_id"), "link_id", "left_semi")
 
 
-def totals_from_counts(counts: DataFrame, dimension: str = "browser") -> DataFrame:
-    """(link_id, clicks): every click has exactly one value (NULL included) in a
-    dimension, so its value counts add up to the link's distinct clicks."""
-    return (counts.where(F.col("dimension") == dimension).groupBy("link_id")
-            .agg(F.sum("clicks").cast("long").alias("clicks")))
-
-
 def top_values_per_link(links: DataFrame, click_log: DataFrame,
                         dimensions: list[str] = TOP_DIMENSIONS,
                         counts: DataFrame | None = None) -> DataFrame:
@@ -137,7 +130,8 @@ def link_overview(links: DataFrame, click_log: DataFrame, username: str | None =
         tops = tops.select("link_id", "_total", *[F.slice(c, 1, 1).alias(c) for c in ("_b", "_o", "_d")])
     with_totals = (owned.join(tops, "link_id", "left")
                    .withColumn("total_clicks", F.coalesce("_total", F.lit(0)).cast("long")).drop("_total"))
-    positioned = number_within(with_totals, ["username"], _position_order(sort), "position")
+    positioned = number_within(with_totals, ["username"], _position_order(sort), "position") \
+        .withColumn("position", F.col("position").cast("int"))
     out = (positioned.withColumn("top_browser", F.explode_outer("_b"))
            .withColumn("top_os", F.explode_outer("_o"))
            .withColumn("top_device", F.explode_outer("_d")))
@@ -145,15 +139,6 @@ def link_overview(links: DataFrame, click_log: DataFrame, username: str | None =
                       "top_os", "top_device", "total_clicks", "created_at", "position")
 
 
-def _top_by_count(counts: DataFrame, group: list[str]) -> DataFrame:
-    """Per group and dimension, the non-NULL value with most clicks; ties to the
-    smallest value."""
-    pick = F.min(F.struct((-F.col("clicks")).alias("n"), F.col("value").alias("v")))
-    return (counts.where(F.col("value").isNotNull())
-            .groupBy(*group, "dimension").agg(pick.alias("best"))
-            .select(*group, "dimension", F.col("best.v").alias("value")))
-
-
 def owner_summary(links: DataFrame, click_log: DataFrame,
                   username: str | None = None) -> DataFrame:
     """Per owner: total clicks and the single top browser, platform and device.
@@ -199,7 +184,8 @@ def link_details(links: DataFrame, username: str | None = None,
 
 def _rank_values(counts: DataFrame, group: list[str]) -> DataFrame:
     return number_within(counts, [*group, "dimension"],
-                         [F.col("clicks").desc(), F.col("value").asc()], "rank")
+                         [F.col("clicks").desc(), F.col("value").asc()], "rank") \
+        .withColumn("rank", F.col("rank").cast("int"))
 
 
 def link_breakdown(links: DataFrame, click_log: DataFrame,
@@ -239,14 +225,30 @@ REPORT_LISTS = [("browsers", "browser"), ("oses", "os"), ("devices", "device_typ
                 ("referrers", "referrer"), ("countries", "country")]
 
 
-def link_report(links: DataFrame, click_log: DataFrame) -> DataFrame:
+def clicks_of(owned: DataFrame, click_log: DataFrame, username: str | None, link_id: str | None = None) -> DataFrame:
+    """The clicks that a report on one link or owner needs, chosen before anything is counted."""
+    if link_id is not None:
+        click_log = click_log.where(F.col("link_id") == F.lit(link_id))
+    if username is not None:
+        click_log = click_log.join(owned.select("link_id"), "link_id", "left_semi").select(*click_log.columns)
+    return click_log
+
+
+def link_report(links: DataFrame, click_log: DataFrame, username: str | None = None,
+                link_id: str | None = None) -> DataFrame:
     """Detail card plus five rank-ordered {name, value} lists per owned link.
 
+    With ``username`` and ``link_id`` only that owner's links, or that link,
+    are read and counted; another owner's link gives no row.
+
     A list is one array in one row, so a link with a very long referrer list
     is best read from ``link_breakdown`` instead.
     """
-    details = link_details(links)
-    breakdown = link_breakdown(owned_links(links), click_log)
+    details = link_details(links, username, link_id)
+    owned = owned_links(links, username)
+    if link_id is not None:
+        owned = owned.where(F.col("link_id") == F.lit(link_id))
+    breakdown = link_breakdown(owned, clicks_of(owned, click_log, username, link_id))
     lists = []
     for out_name, dim in REPORT_LISTS:
         entry = F.when(F.col("dimension") == dim,
@@ -264,10 +266,12 @@ OVERVIEW_FIELDS = ["link_id", "link_tag", "link_name", "url", "top_browser", "to
                    "top_device", "total_clicks", "created_at"]
 
 
-def owner_report(links: DataFrame, click_log: DataFrame, sort: str | None = None) -> DataFrame:
-    """Owner summary plus the owner's overview rows, in dashboard order."""
-    summary = owner_summary(links, click_log)
-    overview = link_overview(links, click_log, sort=sort)
+def owner_report(links: DataFrame, click_log: DataFrame, sort: str | None = None,
+                 username: str | None = None) -> DataFrame:
+    """Owner summary plus the owner's overview rows, in dashboard order; of all owners, or of ``username`` alone."""
+    click_log = clicks_of(owned_links(links, username), click_log, username)
+    summary = owner_summary(links, click_log, username)
+    overview = link_overview(links, click_log, username, sort)
 
     def nulls_first(name: str) -> list[Column]:
         return [F.col(name).isNotNull().alias(f"{name}_set"), F.col(name)]

@@ -25,12 +25,17 @@ from linklytics.operators.reports import owned_links
 THETA_LG_ENTRIES = 14
 
 
+def _address(ip: str):
+    """The address as sketches take it: they skip empty strings, which count as an address here."""
+    return F.concat(F.lit("="), F.col(ip))
+
+
 def approx_unique_visitors_per_link(links: DataFrame, click_log: DataFrame,
                                     lg_entries: int = THETA_LG_ENTRIES) -> DataFrame:
     """Estimated distinct non-NULL ip per clicked link (copies of a click do not
     change a distinct count, so no deduplication is needed)."""
     sketches = (click_log.groupBy("link_id")
-                .agg(F.theta_sketch_agg("ip", lg_entries).alias("_s")))
+                .agg(F.theta_sketch_agg(_address("ip"), lg_entries).alias("_s")))
     return (sketches.join(links.select("link_id"), "link_id", "left_semi")
             .select("link_id", F.theta_sketch_estimate("_s").cast("double").alias("visitors")))
 
@@ -43,7 +48,7 @@ def approx_daily_unique_visitors(links: DataFrame, click_log: DataFrame,
     link and day, never per click) and unioned per owner and day.
     """
     per_link = (click_log.groupBy("link_id", utc_date("clicked_at").alias("click_date"))
-                .agg(F.theta_sketch_agg("ip", lg_entries).alias("_s")))
+                .agg(F.theta_sketch_agg(_address("ip"), lg_entries).alias("_s")))
     owners = owned_links(links).select("link_id", "username")
     merged = (per_link.join(owners, "link_id")
               .groupBy("username", "click_date").agg(F.theta_union_agg("_s", lg_entries).alias("_s")))

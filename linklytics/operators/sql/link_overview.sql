@@ -1,13 +1,30 @@
--- Owner dashboard: owned links times their tied top browser, platform and device.
-WITH owned AS (SELECT * FROM links WHERE username IS NOT NULL AND username <> ''),
-c AS (SELECT DISTINCT * FROM click_log),
-total AS (SELECT o.link_id, count(c.click_id) AS n FROM owned o LEFT JOIN c ON c.link_id = o.link_id GROUP BY o.link_id),
-tb AS (SELECT link_id, browser AS v FROM (SELECT link_id, browser, rank() OVER (PARTITION BY link_id ORDER BY count(browser) DESC) r FROM c GROUP BY link_id, browser) WHERE r = 1),
-tos AS (SELECT link_id, os AS v FROM (SELECT link_id, os, rank() OVER (PARTITION BY link_id ORDER BY count(os) DESC) r FROM c GROUP BY link_id, os) WHERE r = 1),
-td AS (SELECT link_id, device_type AS v FROM (SELECT link_id, device_type, rank() OVER (PARTITION BY link_id ORDER BY count(device_type) DESC) r FROM c GROUP BY link_id, device_type) WHERE r = 1),
-pos AS (SELECT o.link_id, row_number() OVER (PARTITION BY o.username ORDER BY t.n DESC, o.created_at DESC, o.link_id) AS position
-        FROM owned o JOIN total t ON t.link_id = o.link_id)
-SELECT o.username, o.link_id, o.link_tag, o.link_name, o.url, tb.v AS top_browser, tos.v AS top_os,
-       td.v AS top_device, t.n::BIGINT AS total_clicks, o.created_at, p.position::INTEGER AS position
-FROM owned o JOIN total t ON t.link_id = o.link_id JOIN pos p ON p.link_id = o.link_id
-LEFT JOIN tb ON tb.link_id = o.link_id LEFT JOIN tos ON tos.link_id = o.link_id LEFT JOIN td ON td.link_id = o.link_id
+-- Owned links with their clicks, place in the owner's list, and each combination of most frequent values.
+WITH known AS (
+  SELECT DISTINCT click_log.* FROM click_log SEMI JOIN links USING (link_id)),
+counted AS (
+  SELECT link_id, dimension, value, count(*) AS clicks
+  FROM (SELECT link_id, device_type, browser, os FROM known)
+  UNPIVOT INCLUDE NULLS (value FOR dimension IN (device_type, browser, os))
+  GROUP BY ALL),
+lists AS (
+  SELECT link_id, dimension, map_from_entries(list((value, clicks)) FILTER (value IS NOT NULL)) AS by_value
+  FROM counted GROUP BY ALL),
+tops AS (
+  SELECT link_id, dimension,
+         list_filter(map_keys(by_value), lambda v: by_value[v] = list_max(map_values(by_value))) AS names
+  FROM lists),
+cards AS (
+  SELECT username, link_id, link_tag, link_name, url, created_at,
+         (SELECT count(*) FROM known WHERE known.link_id = links.link_id) AS total_clicks
+  FROM links WHERE username <> ''),
+placed AS (
+  SELECT *, row_number() OVER (PARTITION BY username ORDER BY total_clicks DESC, created_at DESC, link_id)::INTEGER AS position
+  FROM cards),
+named AS (
+  SELECT link_id, dimension, unnest(CASE WHEN len(names) > 0 THEN names ELSE [NULL] END) AS name FROM tops)
+SELECT username, link_id, link_tag, link_name, url, b.name AS top_browser, o.name AS top_os, d.name AS top_device,
+       total_clicks, created_at, position
+FROM placed
+LEFT JOIN (SELECT * FROM named WHERE dimension = 'browser') b USING (link_id)
+LEFT JOIN (SELECT * FROM named WHERE dimension = 'os') o USING (link_id)
+LEFT JOIN (SELECT * FROM named WHERE dimension = 'device_type') d USING (link_id)

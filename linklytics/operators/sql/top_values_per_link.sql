@@ -1,12 +1,13 @@
--- Most frequent device, browser and platform per clicked link, ties kept; a
--- NULL group counts 0 and so ranks first only when it is alone.
-WITH c AS (SELECT DISTINCT * FROM click_log WHERE link_id IN (SELECT link_id FROM links)),
-dims AS (
-  SELECT link_id, 'device_type' AS dimension, device_type AS value FROM c
-  UNION ALL SELECT link_id, 'browser', browser FROM c
-  UNION ALL SELECT link_id, 'os', os FROM c),
-ranked AS (
-  SELECT link_id, dimension, value, count(value) AS clicks,
-         rank() OVER (PARTITION BY link_id, dimension ORDER BY count(value) DESC) AS r
-  FROM dims GROUP BY link_id, dimension, value)
-SELECT link_id, dimension, value, clicks::BIGINT AS clicks FROM ranked WHERE r = 1
+-- Every value that reaches its link's largest count in a dimension; one NULL row where a link has no value at all.
+WITH known AS (
+  SELECT DISTINCT click_log.* FROM click_log SEMI JOIN links USING (link_id)),
+counted AS (
+  SELECT link_id, dimension, value, count(*) AS clicks
+  FROM (SELECT link_id, device_type, browser, os FROM known)
+  UNPIVOT INCLUDE NULLS (value FOR dimension IN (device_type, browser, os))
+  GROUP BY ALL),
+largest AS (
+  SELECT link_id, dimension, max(clicks) FILTER (value IS NOT NULL) AS most FROM counted GROUP BY ALL)
+SELECT link_id, dimension, value, coalesce(most, 0) AS clicks
+FROM counted JOIN largest USING (link_id, dimension)
+WHERE CASE WHEN most IS NULL THEN value IS NULL ELSE value IS NOT NULL AND clicks = most END

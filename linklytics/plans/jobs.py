@@ -16,8 +16,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linklytics.operators import catalog
-from linklytics.operators.clicks import CLICK_COLUMNS, best_country_patches, distinct_clicks
-from linklytics.functions.values import utc_date
+from linklytics.operators.clicks import (CLICK_COLUMNS, backfill_click_countries, best_country_patches,
+                                         distinct_clicks)
 from linklytics.sources.schemas import LINKS
 from linklytics.streaming.changelog import exists
 
@@ -43,16 +43,14 @@ def committed_runs(spark: SparkSession, root: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
-def read_committed(spark: SparkSession, root: str, table: str,
-                   keep_run: bool = False) -> DataFrame | None:
+def read_committed(spark: SparkSession, root: str, table: str) -> DataFrame | None:
     """Rows of ``table`` written by committed runs, or None if there are none."""
     path = os.path.join(root, table)
     if not exists(spark, path):
         return None
     df = spark.read.option("basePath", path).parquet(path).withColumn("run", F.col("run").cast("string"))
     runs = committed_runs(spark, root).select("run").distinct()
-    kept = df.join(runs, "run", "left_semi")
-    return kept if keep_run else kept.drop("run")
+    return df.join(runs, "run", "left_semi").drop("run")
 
 
 # ------------------------------------------------------------ link creation
@@ -79,14 +77,17 @@ def run_link_creation(spark: SparkSession, submissions: DataFrame, sessions: Dat
         stored = int(top) if top is not None else None
     made = catalog.create_links(submissions, sessions, catalog_now, processed=done, stored_mark=stored)
     run = _run_id()
-    results = made.results.persist()
     outputs = {"links": made.links, "campaigns": made.campaigns,
-               "country_blocks": made.country_blocks, "results": results, "rejects": made.rejects}
+               "country_blocks": made.country_blocks, "rejects": made.rejects, "results": made.results}
     for table, df in outputs.items():
         df.withColumn("run", F.lit(run)).write.mode("append").partitionBy("run").parquet(
             os.path.join(catalog_root, table))
+    # Read back what was written: the plan itself would now see this run's requests as done.
+    own = os.path.join(catalog_root, "results", f"run={run}")
+    results = (spark.read.schema(made.results.schema).parquet(own) if exists(spark, own)
+               else spark.createDataFrame([], made.results.schema))
     top = results.agg(F.max("seq")).first()[0]
-    mark = max(int(top or 0), catalog.high_water_mark(catalog_now, stored))
+    mark = max(int(top or 0), catalog.high_water_mark(links, stored))
     _commit(spark, catalog_root, run, high_water=mark)
     return results
 
@@ -138,36 +139,29 @@ def run_incremental_counts(spark: SparkSession, links: DataFrame, click_log_path
 
 def run_country_backfill(spark: SparkSession, click_log: DataFrame, patches: DataFrame,
                          overrides_root: str) -> DataFrame:
-    """Record, per click whose country changes, the country of its latest
-    successful lookup; returns the patched log (one row per click).
+    """Record, per click, the country and time of its latest successful lookup;
+    returns the patched log (one row per click).
 
-    Only the changed clicks are written, keyed by their date partition, so
-    unaffected partitions are never rewritten; a rerun with the same
+    Lookups that agree with the log are recorded too: a later run may bring an
+    older lookup, which must not win. Only looked-up clicks are written, and
+    the log's own partitions are never rewritten; a rerun with the same
     patches records the same values and yields the same log.
     """
-    clicks = distinct_clicks(click_log)
-    best = best_country_patches(patches)
-    changed = (clicks.join(best, "click_id")
-               .where(~F.col("country").eqNullSafe(F.col("patched_country")))
-               .select(utc_date("clicked_at").alias("click_date"), "click_id",
-                       F.col("patched_country").alias("country")))
+    found = best_country_patches(patches).join(distinct_clicks(click_log).select("click_id"), "click_id", "left_semi")
     run = _run_id()
-    changed.withColumn("run", F.lit(run)).write.mode("append").partitionBy("run").parquet(
-        os.path.join(overrides_root, "overrides"))
+    (found.select("click_id", "looked_up_at", F.col("patched_country").alias("country"))
+     .withColumn("run", F.lit(run)).write.mode("append").partitionBy("run").parquet(
+        os.path.join(overrides_root, "overrides")))
     _commit(spark, overrides_root, run)
     return patched_log(spark, click_log, overrides_root)
 
 
 def patched_log(spark: SparkSession, click_log: DataFrame, overrides_root: str) -> DataFrame:
-    """The click log with committed country overrides applied."""
-    clicks = distinct_clicks(click_log)
-    overrides = read_committed(spark, overrides_root, "overrides", keep_run=True)
+    """The click log with the latest committed lookup of each click applied."""
+    overrides = read_committed(spark, overrides_root, "overrides")
     if overrides is None:
-        return clicks.select(*CLICK_COLUMNS)
-    latest = overrides.groupBy("click_id").agg(F.max_by("country", "run").alias("_patched"))
-    joined = clicks.join(latest, "click_id", "left")
-    return joined.select(*[F.coalesce("_patched", "country").alias("country") if c == "country"
-                           else F.col(c) for c in CLICK_COLUMNS])
+        return distinct_clicks(click_log).select(*CLICK_COLUMNS)
+    return backfill_click_countries(click_log, overrides)
 
 
 # ------------------------------------------------------------ snapshots and exports

@@ -19,16 +19,22 @@ def resolved_requests(spark: SparkSession, root: str, links: DataFrame | None =
                       read_table(spark, root, "country_names"), agent_labels=agent_labels)
 
 
+def link_rules(spark: SparkSession, root: str) -> DataFrame:
+    """Resolution by the links' own settings alone, for steps that don't depend on the visitor's country."""
+    return rd.resolve(read_table(spark, root, "redirect_requests"), read_table(spark, root, "links"),
+                      read_table(spark, root, "link_expirations"), None, None, None)
+
+
 def extract_link_codes(spark: SparkSession, root: str) -> DataFrame:
     return rd.extract_link_codes(read_table(spark, root, "redirect_requests"))
 
 
 def lookup_links(spark: SparkSession, root: str) -> DataFrame:
-    return rd.lookup_links(resolved_requests(spark, root))
+    return rd.lookup_links(link_rules(spark, root))
 
 
 def apply_expiry(spark: SparkSession, root: str) -> DataFrame:
-    return rd.apply_expiry(resolved_requests(spark, root))
+    return rd.apply_expiry(link_rules(spark, root))
 
 
 def apply_country_block(spark: SparkSession, root: str) -> DataFrame:
@@ -36,11 +42,11 @@ def apply_country_block(spark: SparkSession, root: str) -> DataFrame:
 
 
 def apply_password_gate(spark: SparkSession, root: str) -> DataFrame:
-    return rd.apply_password_gate(resolved_requests(spark, root))
+    return rd.apply_password_gate(link_rules(spark, root))
 
 
 def route_by_device(spark: SparkSession, root: str) -> DataFrame:
-    return rd.route_by_device(resolved_requests(spark, root))
+    return rd.route_by_device(link_rules(spark, root))
 
 
 def resolve_redirects(spark: SparkSession, root: str) -> DataFrame:

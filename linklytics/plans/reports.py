@@ -46,12 +46,12 @@ def breakdown_side_by_side(spark: SparkSession, root: str) -> DataFrame:
     return reports.breakdown_side_by_side(reports.link_breakdown(*_links_clicks(spark, root)))
 
 
-def link_report(spark: SparkSession, root: str) -> DataFrame:
-    return reports.link_report(*_links_clicks(spark, root))
+def link_report(spark: SparkSession, root: str, owner: str | None = None, link: str | None = None) -> DataFrame:
+    return reports.link_report(*_links_clicks(spark, root), username=owner, link_id=link)
 
 
-def owner_report(spark: SparkSession, root: str) -> DataFrame:
-    return reports.owner_report(*_links_clicks(spark, root))
+def owner_report(spark: SparkSession, root: str, owner: str | None = None) -> DataFrame:
+    return reports.owner_report(*_links_clicks(spark, root), username=owner)
 
 
 def daily_clicks_per_link(spark: SparkSession, root: str) -> DataFrame:

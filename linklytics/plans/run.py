@@ -1,8 +1,9 @@
 """Run one query by name and write its result.
 
-    python -m linklytics.plans.run QUERY ROOT OUTPUT [--format parquet|json]
+    python -m linklytics.plans.run QUERY ROOT OUTPUT [--format parquet|json] [--owner NAME] [--link CODE]
 
 ROOT is the folder holding ``<table>.parquet``; OUTPUT must not exist yet.
+``link_report`` takes --owner and --link, ``owner_report`` takes --owner.
 """
 
 from __future__ import annotations
@@ -19,9 +20,12 @@ def main(argv: list[str] | None = None) -> None:
     parser.add_argument("root")
     parser.add_argument("output")
     parser.add_argument("--format", choices=["parquet", "json"], default="parquet")
+    parser.add_argument("--owner")
+    parser.add_argument("--link")
     args = parser.parse_args(argv)
+    chosen = {k: v for k, v in (("owner", args.owner), ("link", args.link)) if v is not None}
     spark = build_session(app_name=f"linklytics-{args.query}")
-    result = find_query(args.query)(spark, args.root)
+    result = find_query(args.query)(spark, args.root, **chosen)
     writer = result.write.mode("errorifexists")
     if args.format == "json":
         writer.option("ignoreNullFields", "false").json(args.output)

@@ -10,34 +10,51 @@ from pyspark.sql import functions as F
 BATCH = "batch"
 
 
-def append_batch(batch: DataFrame, path: str, batch_id: int) -> None:
-    """Append one micro-batch's rows under ``batch=<id>``.
+def append_batch(batch: DataFrame, path: str, batch_id: int, *partitions: str) -> None:
+    """Append one micro-batch's rows under ``batch=<id>``, below further ``partitions``.
 
     A batch that is replayed after a failure writes the same absolute values
     again; readers collapse them, so nothing has to be removed.
     """
     batch.withColumn(BATCH, F.lit(int(batch_id)).cast("long")).write.mode("append") \
-        .partitionBy(BATCH).parquet(path)
+        .partitionBy(*partitions, BATCH).parquet(path)
 
 
 def exists(spark: SparkSession, path: str) -> bool:
+    """Whether a table has any data file; a run without rows leaves a folder without one."""
     jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.exists(hpath)
+    root = jvm.org.apache.hadoop.fs.Path(path)
+    fs = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(root):
+        return False
+    files = fs.listFiles(root, True)
+    while files.hasNext():
+        if files.next().getPath().getName().startswith("part-"):
+            return True
+    return False
 
 
-def current(spark: SparkSession, path: str, keys: list[str], schema: str | None = None) -> DataFrame:
-    """The latest value of every key in a changelog."""
-    log = spark.read.parquet(path) if schema is None else spark.read.schema(schema).parquet(path)
+def read(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """All rows of a changelog with its batch numbers; none while nothing has been written."""
+    full = f"{schema}, {BATCH} bigint"
+    return spark.read.schema(full).parquet(path) if exists(spark, path) else spark.createDataFrame([], full)
+
+
+def latest(log: DataFrame, keys: list[str]) -> DataFrame:
+    """The latest value of every key in the rows of a changelog."""
     values = [c for c in log.columns if c not in keys and c != BATCH]
-    latest = log.groupBy(*keys).agg(F.max_by(F.struct(*values), F.col(BATCH)).alias("_v"))
-    return latest.select(*keys, *[F.col(f"_v.{c}").alias(c) for c in values])
+    newest = log.groupBy(*keys).agg(F.max_by(F.struct(*values), F.col(BATCH)).alias("_v"))
+    return newest.select(*keys, *[F.col(f"_v.{c}").alias(c) for c in values])
+
+
+def current(spark: SparkSession, path: str, keys: list[str], schema: str) -> DataFrame:
+    """The latest value of every key in the changelog at ``path``."""
+    return latest(read(spark, path, schema), keys)
 
 
-def current_groups(spark: SparkSession, path: str, group: list[str]) -> DataFrame:
+def current_groups(spark: SparkSession, path: str, group: list[str], schema: str) -> DataFrame:
     """Rows of the latest batch of every group (for lists rewritten as a whole)."""
-    log = spark.read.parquet(path)
+    log = read(spark, path, schema)
     last = log.groupBy(*group).agg(F.max(BATCH).alias("_last"))
     rows = log.join(last, group).where(F.col(BATCH) == F.col("_last")).drop("_last", BATCH)
     return rows.distinct()

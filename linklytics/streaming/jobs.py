@@ -17,13 +17,22 @@ from linklytics.operators.clicks import CLICK_COLUMNS, distinct_clicks
 from linklytics.operators.frames import number_within
 from linklytics.operators.redirects import build_click_log, resolve
 from linklytics.operators.reports import BREAKDOWN_DIMENSIONS
+from linklytics.sources.schemas import SCHEMAS
 from linklytics.sources.tables import read_stream
 from linklytics.streaming import changelog
 
 # Requests reach the log up to 48 hours after they were made; the
 # watermark on request time keeps an hour more than that.
 REQUEST_LATENESS = "49 hours"
-CLICK_LATENESS = "49 hours"
+
+# A busy day of one micro-batch is written by so many tasks.
+WRITERS_PER_DATE = 8
+
+HOURLY_SCHEMA = "link_id string, hour_start timestamp, clicks bigint"
+SEEN_SCHEMA = "click_id bigint, click_date date"
+COUNTS_SCHEMA = "link_id string, dimension string, value string, clicks bigint"
+RANKED_SCHEMA = f"{COUNTS_SCHEMA}, rank int"
+PATCHES_SCHEMA = "click_id bigint, country string"
 
 
 def _trigger(writer, trigger: dict | None):
@@ -51,9 +60,9 @@ def start_click_log(spark: SparkSession, landing: str, links: DataFrame,
     click log partitioned by UTC date."""
     requests = read_stream(spark, landing, "redirect_requests", files_per_trigger)
     clicks = served_clicks(requests, links, link_expirations, country_blocks, geo_ranges, country_names)
-    # One writer task per date within a micro-batch keeps files few; a batch
-    # is bounded, so a day's share of one batch is bounded too.
-    dated = clicks.withColumn("click_date", utc_date("clicked_at")).repartition("click_date")
+    # A date's rows go to few writers, so that files stay few, but never to a single one.
+    dated = clicks.withColumn("click_date", utc_date("clicked_at")) \
+        .repartition("click_date", F.pmod("click_id", F.lit(WRITERS_PER_DATE)))
     writer = (dated.writeStream
               .format("parquet").partitionBy("click_date").outputMode("append")
               .option("checkpointLocation", checkpoint))
@@ -61,7 +70,9 @@ def start_click_log(spark: SparkSession, landing: str, links: DataFrame,
 
 
 def read_click_log(spark: SparkSession, output: str) -> DataFrame:
-    """The clicks written by ``start_click_log`` (committed files only)."""
+    """The clicks written by ``start_click_log`` (committed files only); none before the first served click."""
+    if not changelog.exists(spark, output):
+        return spark.createDataFrame([], SCHEMAS["click_log"]).select(*CLICK_COLUMNS)
     return spark.read.parquet(output).select(*CLICK_COLUMNS)
 
 
@@ -88,48 +99,54 @@ def start_hourly_clicks(spark: SparkSession, landing: str, links: DataFrame,
 
 
 def read_hourly_clicks(spark: SparkSession, output: str) -> DataFrame:
-    return changelog.current(spark, output, ["link_id", "hour_start"]).select(
+    return changelog.current(spark, output, ["link_id", "hour_start"], HOURLY_SCHEMA).select(
         "link_id", "hour_start", "clicks")
 
 
 def start_link_counts(spark: SparkSession, landing: str, links: DataFrame, output: str,
                       checkpoint: str, files_per_trigger: int | None = None,
-                      trigger: dict | None = None, lateness: str = CLICK_LATENESS) -> StreamingQuery:
+                      trigger: dict | None = None) -> StreamingQuery:
     """Running all-time counts per link, dimension and value from the click
     log read as a stream; after each batch the touched ranked lists are
     stored as well.
 
-    Copies of a click share its time, so dropping repeats within the
-    lateness bound counts each click once.
+    Every click counts once, however late it arrives. Copies of a click share
+    its time, so a batch is compared with the stored click ids of its own
+    dates only. A batch reads what earlier batches stored and writes absolute
+    counts under its own number, so a replayed batch repeats itself.
     """
     clicks = read_stream(spark, landing, "click_log", files_per_trigger)
-    deduped = clicks.withWatermark("clicked_at", lateness).dropDuplicatesWithinWatermark(["click_id"])
-    known = deduped.join(links.select("link_id"), "link_id", "left_semi")
-    long = known.unpivot(["link_id"], BREAKDOWN_DIMENSIONS, "dimension", "value")
-    counts = (long.where(F.col("value").isNotNull())
-              .groupBy("link_id", "dimension", "value").agg(F.count(F.lit(1)).alias("clicks")))
-    counts_path = changelog.join_path(output, "counts")
-    ranked_path = changelog.join_path(output, "ranked")
+    seen_path, counts_path, ranked_path = (changelog.join_path(output, p) for p in ("seen", "counts", "ranked"))
+    keys = ["link_id", "dimension", "value"]
 
     def store(batch: DataFrame, batch_id: int) -> None:
-        batch.persist()
-        changelog.append_batch(batch, counts_path, batch_id)
-        touched = batch.select("link_id", "dimension").distinct()
-        now = changelog.current(spark, counts_path, ["link_id", "dimension", "value"])
-        lists = now.join(touched, ["link_id", "dimension"], "left_semi")
+        earlier = F.col(changelog.BATCH) < batch_id
+        arrived = batch.select("click_id", "link_id", utc_date("clicked_at").alias("click_date"), *BREAKDOWN_DIMENSIONS) \
+            .distinct().join(links.select("link_id"), "link_id", "left_semi").persist()
+        dates = [r[0] for r in arrived.select("click_date").distinct().collect()]
+        seen = changelog.read(spark, seen_path, SEEN_SCHEMA).where(earlier & F.col("click_date").isin(dates))
+        fresh = arrived.join(seen.select("click_id"), "click_id", "left_anti").persist()
+        changelog.append_batch(fresh.select("click_id", "click_date"), seen_path, batch_id, "click_date")
+        added = fresh.unpivot(["link_id"], BREAKDOWN_DIMENSIONS, "dimension", "value").where("value is not null") \
+            .groupBy(*keys).agg(F.count(F.lit(1)).alias("clicks"))
+        touched = added.select("link_id", "dimension").distinct()
+        before = changelog.latest(changelog.read(spark, counts_path, COUNTS_SCHEMA).where(earlier)
+                                  .join(touched, ["link_id", "dimension"], "left_semi"), keys)
+        lists = before.unionByName(added).groupBy(*keys).agg(F.sum("clicks").alias("clicks")).persist()
+        changelog.append_batch(lists.join(added.select(*keys), keys, "left_semi"), counts_path, batch_id)
         ranked = number_within(lists, ["link_id", "dimension"],
                                [F.col("clicks").desc(), F.col("value").asc()], "rank")
-        changelog.append_batch(ranked, ranked_path, batch_id)
-        batch.unpersist()
+        changelog.append_batch(ranked.withColumn("rank", F.col("rank").cast("int")), ranked_path, batch_id)
+        for kept in (lists, fresh, arrived):
+            kept.unpersist()
 
-    writer = (counts.writeStream.outputMode("update").foreachBatch(store)
-              .option("checkpointLocation", checkpoint))
+    writer = clicks.writeStream.foreachBatch(store).option("checkpointLocation", checkpoint)
     return _trigger(writer, trigger).start()
 
 
 def read_link_counts(spark: SparkSession, output: str) -> DataFrame:
     return changelog.current(spark, changelog.join_path(output, "counts"),
-                             ["link_id", "dimension", "value"]).select(
+                             ["link_id", "dimension", "value"], COUNTS_SCHEMA).select(
         "link_id", "dimension", "value", "clicks")
 
 
@@ -137,7 +154,7 @@ def read_ranked_lists(spark: SparkSession, output: str) -> DataFrame:
     """The stored ranked lists: for each (link, dimension) the list written by
     the latest batch that touched it."""
     return changelog.current_groups(spark, changelog.join_path(output, "ranked"),
-                                    ["link_id", "dimension"]).select(
+                                    ["link_id", "dimension"], RANKED_SCHEMA).select(
         "link_id", "dimension", "value", "clicks", "rank")
 
 
@@ -164,9 +181,7 @@ def start_country_backfill(spark: SparkSession, landing: str, output: str, check
 def patched_click_log(spark: SparkSession, click_log: DataFrame, output: str) -> DataFrame:
     """The click log (one row per click) with the stream's country overrides applied."""
     clicks = distinct_clicks(click_log)
-    if not changelog.exists(spark, output):
-        return clicks.select(*CLICK_COLUMNS)
-    overrides = changelog.current(spark, output, ["click_id"]).withColumnRenamed("country", "_patched")
+    overrides = changelog.current(spark, output, ["click_id"], PATCHES_SCHEMA).withColumnRenamed("country", "_patched")
     joined = clicks.join(overrides, "click_id", "left")
     return joined.select(*[F.coalesce("_patched", "country").alias("country") if c == "country"
                            else F.col(c) for c in CLICK_COLUMNS])
