@@ -20,6 +20,14 @@ def id_share(doc_id: Column) -> Column:
     return F.pmod(F.xxhash64(doc_id, F.lit("share")), F.lit(1 << 30)) / float(1 << 30)
 
 
+def unused(df: DataFrame, name: str) -> str:
+    """``name``, or a longer one where ``df`` has a column of that name."""
+    taken = {c.lower() for c in df.columns}
+    while name.lower() in taken:
+        name += "_"
+    return name
+
+
 def materialized(df: DataFrame) -> DataFrame:
     """``df`` written once to the shared checkpoint folder, so that later steps read one copy."""
     checkpoint_root(df.sparkSession)

@@ -19,7 +19,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from linklytics.llm.common import materialized
+from linklytics.llm.common import materialized, unused
 
 SHINGLE_WORDS = 3
 FILTER_BITS = 24
@@ -192,6 +192,7 @@ def contamination(docs: DataFrame, benchmark: DataFrame, window_words: int = 13,
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, window_words: int = 13, min_percent: int = 5) -> DataFrame:
     """``docs`` without the documents that ``contamination`` marks; rows that share an id go together."""
+    name = unused(docs, "marked")
     marked = contamination(docs, benchmark, window_words, min_percent).where("contaminated") \
-        .select(F.col("doc_id").alias("_marked")).distinct()
-    return docs.join(marked, F.col("doc_id").eqNullSafe(F.col("_marked")), "left_anti")
+        .select(F.col("doc_id").alias(name)).distinct()
+    return docs.join(marked, F.col("doc_id").eqNullSafe(F.col(name)), "left_anti")

@@ -15,7 +15,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from linklytics.llm.common import materialized
+from linklytics.llm.common import materialized, unused
 
 CANDIDATE = r"(?<![A-Za-z0-9+/_.@-])[A-Za-z0-9+/_.-]{14,}(?![A-Za-z0-9@])={0,2}"
 REDACTED = "[SECRET]"
@@ -150,13 +150,14 @@ def redact_secrets(docs: DataFrame, model: RandomForestClassificationModel, min_
     keyed = docs.select("doc_id", "text")
     found = judge(candidates(keyed.withColumn("doc_id", F.struct("doc_id", F.xxhash64("text").alias("key")))), model) \
         .where(F.col("score") >= min_score)
+    own_id, own_key, own_spans = (unused(docs, n) for n in ("span_id", "span_key", "spans"))
     spans = materialized(found.groupBy("doc_id").agg(
-        F.sort_array(F.collect_set(F.struct("start", F.length("value").alias("length")))).alias("_spans"))
-        .select(F.col("doc_id.doc_id").alias("_id"), F.col("doc_id.key").alias("_key"), "_spans"))
-    same = F.col("doc_id").eqNullSafe(F.col("_id")) & (F.xxhash64("text") == F.col("_key"))
-    clean = F.when(F.col("_spans").isNull(), F.col("text")).otherwise(redact(F.col("text"), F.col("_spans")))
+        F.sort_array(F.collect_set(F.struct("start", F.length("value").alias("length")))).alias(own_spans))
+        .select(F.col("doc_id.doc_id").alias(own_id), F.col("doc_id.key").alias(own_key), own_spans))
+    same = F.col("doc_id").eqNullSafe(F.col(own_id)) & (F.xxhash64("text") == F.col(own_key))
+    clean = F.when(F.col(own_spans).isNull(), F.col("text")).otherwise(redact(F.col("text"), F.col(own_spans)))
     joined = docs.join(spans, same, "left").withColumn("text", clean)
     if "n_chars" in docs.columns:
-        joined = joined.withColumn("n_chars", F.when(F.col("_spans").isNull(), F.col("n_chars"))
+        joined = joined.withColumn("n_chars", F.when(F.col(own_spans).isNull(), F.col("n_chars"))
                                    .otherwise(F.length("text")).cast(docs.schema["n_chars"].dataType))
     return joined.select(*docs.columns)

@@ -20,7 +20,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from linklytics.llm.common import LOWER_AZ, connected_components, materialized
+from linklytics.llm.common import LOWER_AZ, connected_components, materialized, unused
 
 BITS = 64
 HASH_SEED = 42
@@ -77,10 +77,10 @@ def _keyed(segment: int, keys: Column) -> Column:
 def close_pairs(prints: DataFrame, column: str, max_bits: int) -> DataFrame:
     """Pairs ``a``, ``b`` of different values of ``column`` that differ in at most ``max_bits`` bits.
 
-    ``prints`` holds each value once. There are max_bits // 2 + 1 segments, so
-    every ball has radius 1 at most.
+    ``prints`` holds each value once. There are max_bits // 2 + 1 segments, two at
+    least, so every ball has radius 1 at most.
     """
-    segments = max_bits // 2 + 1
+    segments = max(2, max_bits // 2 + 1)
     width = -(-BITS // segments)
     radius = max_bits // segments
     value = F.col(column)
@@ -130,8 +130,9 @@ def keep_one_per_group(docs: DataFrame, shingle_words: int, max_bits: int) -> Da
     kept = materialized(groups.where(F.col("doc_id").eqNullSafe(F.col("component_id")))
                               .groupBy("doc_id").count())
     alone = kept.where("count = 1 and doc_id is not null").select("doc_id")
-    repeated = kept.where("count > 1 or doc_id is null").select(F.col("doc_id").alias("_repeated"))
-    several = docs.join(repeated, F.col("doc_id").eqNullSafe(F.col("_repeated")), "left_semi")
-    return docs.join(alone, "doc_id", "left_semi").unionByName(
+    name = unused(docs, "repeated")
+    repeated = kept.where("count > 1 or doc_id is null").select(F.col("doc_id").alias(name))
+    several = docs.join(repeated, F.col("doc_id").eqNullSafe(F.col(name)), "left_semi")
+    return docs.join(alone, "doc_id", "left_semi").select(*docs.columns).unionByName(
         several.where("doc_id is not null").dropDuplicates(["doc_id"])).unionByName(
         several.where("doc_id is null").dropDuplicates(["text"]))

@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from linklytics.llm.common import materialized
+from linklytics.llm.common import materialized, unused
 from linklytics.operators.frames import number_within
 
 WORD = r"[^\x20\x09-\x0D]+"
@@ -86,10 +86,12 @@ def mix_sources(docs: DataFrame, weights: list[float], share: float = 1.0, max_r
 
 
 def take_mix(docs: DataFrame, weights: list[float], share: float = 1.0, max_repeats: int = 2) -> DataFrame:
-    """The mix itself: each row of ``docs`` as often as ``mix_sources`` says, numbered by ``copy``.
+    """The mix itself: each row of ``docs`` as often as ``mix_sources`` says, numbered by a last column ``copy``.
 
-    Rows that share a doc_id are taken as often as the first of them.
+    Rows that share a doc_id are taken as often as the most taken of them. If
+    ``docs`` has a column ``copy``, the number is called ``copy_``.
     """
-    copies = mix_sources(docs, weights, share, max_repeats).groupBy(F.col("doc_id").alias("_id")).agg(F.max("copies").alias("_copies"))
-    return docs.join(copies.where("_copies > 0"), F.col("doc_id").eqNullSafe(F.col("_id"))) \
-        .withColumn("copy", F.explode(F.sequence(F.lit(1), "_copies"))).select(*docs.columns, "copy")
+    own_id, times, copy = (unused(docs, n) for n in ("taken_id", "times", "copy"))
+    copies = mix_sources(docs, weights, share, max_repeats).groupBy(F.col("doc_id").alias(own_id)).agg(F.max("copies").alias(times))
+    return docs.join(copies.where(F.col(times) > 0), F.col("doc_id").eqNullSafe(F.col(own_id))) \
+        .withColumn(copy, F.explode(F.sequence(F.lit(1), times))).select(*docs.columns, copy)
