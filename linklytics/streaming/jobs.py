@@ -29,7 +29,7 @@ REQUEST_LATENESS = "49 hours"
 WRITERS_PER_DATE = 8
 
 HOURLY_SCHEMA = "link_id string, hour_start timestamp, clicks bigint"
-SEEN_SCHEMA = "click_id bigint, click_date date"
+SEEN_SCHEMA = "click_id bigint, click_month date"
 COUNTS_SCHEMA = "link_id string, dimension string, value string, clicks bigint"
 RANKED_SCHEMA = f"{COUNTS_SCHEMA}, rank int"
 PATCHES_SCHEMA = "click_id bigint, country string"
@@ -112,7 +112,7 @@ def start_link_counts(spark: SparkSession, landing: str, links: DataFrame, outpu
 
     Every click counts once, however late it arrives. Copies of a click share
     its time, so a batch is compared with the stored click ids of its own
-    dates only. A batch reads what earlier batches stored and writes absolute
+    months only. A batch reads what earlier batches stored and writes absolute
     counts under its own number, so a replayed batch repeats itself.
     """
     clicks = read_stream(spark, landing, "click_log", files_per_trigger)
@@ -121,12 +121,14 @@ def start_link_counts(spark: SparkSession, landing: str, links: DataFrame, outpu
 
     def store(batch: DataFrame, batch_id: int) -> None:
         earlier = F.col(changelog.BATCH) < batch_id
-        arrived = batch.select("click_id", "link_id", utc_date("clicked_at").alias("click_date"), *BREAKDOWN_DIMENSIONS) \
+        arrived = batch.select("click_id", "link_id", F.trunc(utc_date("clicked_at"), "month").alias("click_month"),
+                               *BREAKDOWN_DIMENSIONS) \
             .distinct().join(links.select("link_id"), "link_id", "left_semi").persist()
-        dates = [r[0] for r in arrived.select("click_date").distinct().collect()]
-        seen = changelog.read(spark, seen_path, SEEN_SCHEMA).where(earlier & F.col("click_date").isin(dates))
+        months = [r[0] for r in arrived.select("click_month").distinct().collect()]
+        seen = changelog.read(spark, seen_path, SEEN_SCHEMA).where(earlier & F.col("click_month").isin(months))
         fresh = arrived.join(seen.select("click_id"), "click_id", "left_anti").persist()
-        changelog.append_batch(fresh.select("click_id", "click_date"), seen_path, batch_id, "click_date")
+        changelog.append_batch(fresh.select("click_id", "click_month").repartition("click_month", F.pmod("click_id", F.lit(WRITERS_PER_DATE))),
+                               seen_path, batch_id, "click_month")
         added = fresh.unpivot(["link_id"], BREAKDOWN_DIMENSIONS, "dimension", "value").where("value is not null") \
             .groupBy(*keys).agg(F.count(F.lit(1)).alias("clicks"))
         touched = added.select("link_id", "dimension").distinct()
