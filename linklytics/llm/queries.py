@@ -26,8 +26,7 @@ def _in_fold(folds: int, fold: int):
 
 def toxicity_model(docs: DataFrame, labels: DataFrame) -> toxicity.ToxicityModel:
     """Learned from the labelled documents outside the held-out third."""
-    known = labels.where(~_in_fold(3, 1)).select("doc_id", "toxic").where("toxic is not null")
-    return toxicity.fit(docs, docs.select("doc_id", "text").join(known, "doc_id"))
+    return toxicity.fit(docs, labels.where(~_in_fold(3, 1)))
 
 
 def toxic_documents(spark: SparkSession, root: str) -> DataFrame:

@@ -197,8 +197,8 @@ class ToxicityModel:
         return 1 / (1 + np.exp(-np.clip(z, -30, 30)))
 
 
-def fit(corpus: DataFrame, labelled: DataFrame, max_documents: int = 40_000, max_features: int = 50_000) -> ToxicityModel:
-    """Learn from ``labelled`` (doc_id, text, toxic 0/1) and the characters of all of ``corpus``.
+def fit(corpus: DataFrame, labels: DataFrame, max_documents: int = 40_000, max_features: int = 50_000) -> ToxicityModel:
+    """Learn from ``labels`` (doc_id, toxic 0/1) of ``corpus`` (doc_id, text), and from the characters of all its texts.
 
     The classifier is fitted on a bounded sample of about ``max_documents``
     labelled documents, chosen by a hash of the id, of which near copies (those
@@ -208,9 +208,11 @@ def fit(corpus: DataFrame, labelled: DataFrame, max_documents: int = 40_000, max
     sees each document with its own contribution taken out.
     """
     characters = character_model(count_characters(corpus).toPandas())
-    rows = labelled.where("toxic in (0, 1) and text is not null")
-    share = max_documents / max(1, rows.count())
-    chosen = rows.where(id_share(F.col("doc_id")) < share).select(
+    known = labels.where("toxic in (0, 1)").select("doc_id", "toxic")
+    share = max_documents / max(1, known.count())
+    # The sample's ids are bounded, so they go to the texts and not the texts to them.
+    sampled = F.broadcast(known.where(id_share(F.col("doc_id")) < share))
+    chosen = corpus.select("doc_id", "text").where("text is not null").join(sampled, "doc_id").select(
         F.col("toxic").cast("int"), "text", F.array_min(F.transform(
             F.split(F.lower("text"), r"\s+"), lambda w: F.xxhash64(w))).alias("family"))
 
