@@ -372,39 +372,35 @@ LENGTH_LIMITS = {
 def check_constraints(links: DataFrame, click_log: DataFrame, link_expirations: DataFrame,
                       country_blocks: DataFrame) -> DataFrame:
     """One row per violation of keys, references, required columns and lengths."""
-    def rows(df: DataFrame, table: str, column: str, rule: str, key: Column) -> DataFrame:
+    def rows(df: DataFrame, table: str, column: str, rule: str, key: str) -> DataFrame:
         return df.select(F.lit(table).alias("table_name"), F.lit(column).alias("column_name"),
-                         F.lit(rule).alias("rule"), key.cast("string").alias("row_key"))
+                         F.lit(rule).alias("rule"), F.col(key).cast("string").alias("row_key"))
 
-    def duplicated(df: DataFrame, column: str) -> DataFrame:
-        dup = (df.where(F.col(column).isNotNull()).groupBy(column).agg(F.count(F.lit(1)).alias("_n"))
-               .where(F.col("_n") > 1).select(column))
-        return df.join(dup, column, "left_semi")
+    def repeated(df: DataFrame, column: str) -> DataFrame:
+        return df.where(F.col(column).isNotNull()).groupBy(column).count().where("count > 1").select(column)
+
+    def within_rows(df: DataFrame, table: str, key: str, required: list[str]) -> DataFrame:
+        """Violations that a row shows by itself, all found in one pass."""
+        checks = [(column, "null_required", F.col(column).isNull()) for column in required]
+        checks += [(column, "too_long", F.char_length(column) > limit) for column, limit in LENGTH_LIMITS[table].items()]
+        broken = F.array_compact(F.array(*[
+            F.when(fails, F.struct(F.lit(column).alias("column_name"), F.lit(rule).alias("rule")))
+            for column, rule, fails in checks]))
+        return df.select(F.lit(table).alias("table_name"), F.col(key).cast("string").alias("row_key"),
+                         F.explode(broken).alias("_broken")).select("table_name", "_broken.*", "row_key")
 
     link_ids = links.select("link_id").where(F.col("link_id").isNotNull()).distinct()
     parts = [
-        rows(duplicated(links, "link_id"), "links", "link_id", "duplicate_key", F.col("link_id")),
-        rows(duplicated(links, "seq"), "links", "seq", "duplicate_key", F.col("link_id")),
-        rows(duplicated(click_log, "click_id"), "click_log", "click_id", "duplicate_key", F.col("click_id")),
-        rows(duplicated(link_expirations, "link_id"), "link_expirations", "link_id", "duplicate_key",
-             F.col("link_id")),
-        rows(click_log.join(link_ids, "link_id", "left_anti"), "click_log", "link_id", "orphan", F.col("click_id")),
-        rows(link_expirations.join(link_ids, "link_id", "left_anti"), "link_expirations", "link_id", "orphan",
-             F.col("link_id")),
-        rows(country_blocks.join(link_ids, "link_id", "left_anti"), "country_blocks", "link_id", "orphan",
-             F.col("link_id")),
-        rows(links.where(F.col("link_id").isNull()), "links", "link_id", "null_required", F.col("link_id")),
-        rows(links.where(F.col("seq").isNull()), "links", "seq", "null_required", F.col("link_id")),
-        rows(click_log.where(F.col("link_id").isNull()), "click_log", "link_id", "null_required", F.col("click_id")),
-        rows(click_log.where(F.col("clicked_at").isNull()), "click_log", "clicked_at", "null_required",
-             F.col("click_id")),
+        rows(repeated(links, "link_id"), "links", "link_id", "duplicate_key", "link_id"),
+        rows(links.join(repeated(links, "seq"), "seq", "left_semi"), "links", "seq", "duplicate_key", "link_id"),
+        rows(repeated(click_log, "click_id"), "click_log", "click_id", "duplicate_key", "click_id"),
+        rows(repeated(link_expirations, "link_id"), "link_expirations", "link_id", "duplicate_key", "link_id"),
+        rows(click_log.join(link_ids, "link_id", "left_anti"), "click_log", "link_id", "orphan", "click_id"),
+        rows(link_expirations.join(link_ids, "link_id", "left_anti"), "link_expirations", "link_id", "orphan", "link_id"),
+        rows(country_blocks.join(link_ids, "link_id", "left_anti"), "country_blocks", "link_id", "orphan", "link_id"),
+        within_rows(links, "links", "link_id", ["link_id", "seq"]),
+        within_rows(click_log, "click_log", "click_id", ["link_id", "clicked_at"]),
     ]
-    sources = {"links": (links, "link_id"), "click_log": (click_log, "click_id")}
-    for table, limits in LENGTH_LIMITS.items():
-        df, key = sources[table]
-        for column, limit in limits.items():
-            parts.append(rows(df.where(F.char_length(column) > F.lit(limit)), table, column, "too_long",
-                              F.col(key)))
     return reduce(DataFrame.unionByName, parts).distinct()
 
 
