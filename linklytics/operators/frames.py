@@ -12,6 +12,12 @@ from linklytics.session import checkpoint_root
 _PART, _LOCAL, _BEFORE, _COUNT = "_nw_part", "_nw_local", "_nw_before", "_nw_count"
 
 
+def written_once(df: DataFrame) -> DataFrame:
+    """``df`` computed once into the shared checkpoint folder, for several readers."""
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
 def number_within(df: DataFrame, keys: list[str], order: list[Column],
                   name: str) -> DataFrame:
     """``row_number()``, as a bigint, per group of ``keys`` in ``order``, for any group size.
@@ -28,10 +34,8 @@ def number_within(df: DataFrame, keys: list[str], order: list[Column],
     materialized copy instead of evaluating the input twice, and a lost
     executor does not replay the input's lineage.
     """
-    checkpoint_root(df.sparkSession)
     key_cols = [F.col(k) for k in keys]
-    ranged = (df.repartitionByRange(*key_cols, *order).checkpoint(eager=True)
-                .withColumn(_PART, F.spark_partition_id()))
+    ranged = written_once(df.repartitionByRange(*key_cols, *order)).withColumn(_PART, F.spark_partition_id())
     local = ranged.withColumn(
         _LOCAL, F.row_number().over(Window.partitionBy(_PART, *keys).orderBy(*order)))
     counts = local.groupBy(_PART, *keys).agg(F.max(_LOCAL).alias(_COUNT))

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from linklytics.functions.html import meta_tag_texts, parse_meta_tag
+from linklytics.operators.frames import written_once
 
 SCALAR_PROPERTIES = [("title", "og:title"), ("type", "og:type"), ("url", "og:url"),
                      ("description", "og:description"), ("site_name", "og:site_name"),
@@ -106,8 +107,11 @@ def _drop_position(fields: list[str]):
 
 
 def page_previews(pages: DataFrame) -> DataFrame:
-    """One nested preview per page: scalars ('' when absent), locales and media lists."""
-    tags = meta_tags(pages)
+    """One nested preview per page: scalars ('' when absent), locales and media lists.
+
+    Each document is parsed once; its tags, which are short, are written and read for every part.
+    """
+    tags = written_once(meta_tags(pages))
     props = og_properties(pages, tags)
     locales = og_locales(pages, tags)
     media = og_media(pages, tags)

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from linklytics.functions.values import blank_to_null, is_set, utc_date, utc_text
 from linklytics.operators.clicks import distinct_clicks
-from linklytics.operators.frames import number_within
+from linklytics.operators.frames import number_within, written_once
 
 TOP_DIMENSIONS = ["device_type", "browser", "os"]
 BREAKDOWN_DIMENSIONS = ["browser", "os", "device_type", "referrer", "country"]
@@ -113,7 +113,7 @@ def _tie_lists(counts: DataFrame) -> DataFrame:
 
 
 def link_overview(links: DataFrame, click_log: DataFrame, username: str | None = None,
-                  sort: str | None = None, ties: str = "all") -> DataFrame:
+                  sort: str | None = None, ties: str = "all", counts: DataFrame | None = None) -> DataFrame:
     """The owner dashboard: one row per owned link and combination of tied tops.
 
     One aggregation of the deduplicated clicks gives every value count; each
@@ -121,11 +121,14 @@ def link_overview(links: DataFrame, click_log: DataFrame, username: str | None =
     with ``explode_outer``, so the combinations need no joins. ``position``
     numbers an owner's links in the chosen sort (any unknown sort means most
     clicked first); all rows of one link share it. With ``ties="first"``
-    only the smallest tied value of each dimension is kept.
+    only the smallest tied value of each dimension is kept. ``counts`` are the
+    links' ``dimension_counts``, if the caller has them already.
     """
     owned = owned_links(links, username).select(
         "username", "link_id", "link_tag", "link_name", "url", "created_at")
-    tops = _tie_lists(dimension_counts(owned, click_log, TOP_DIMENSIONS))
+    if counts is None:
+        counts = dimension_counts(owned, click_log, TOP_DIMENSIONS)
+    tops = _tie_lists(counts)
     if ties == "first":
         tops = tops.select("link_id", "_total", *[F.slice(c, 1, 1).alias(c) for c in ("_b", "_o", "_d")])
     with_totals = (owned.join(tops, "link_id", "left")
@@ -139,17 +142,19 @@ def link_overview(links: DataFrame, click_log: DataFrame, username: str | None =
                       "top_os", "top_device", "total_clicks", "created_at", "position")
 
 
-def owner_summary(links: DataFrame, click_log: DataFrame,
-                  username: str | None = None) -> DataFrame:
+def owner_summary(links: DataFrame, click_log: DataFrame, username: str | None = None,
+                  counts: DataFrame | None = None) -> DataFrame:
     """Per owner: total clicks and the single top browser, platform and device.
 
     Value counts per link are summed per owner once; the same aggregation
     per owner and dimension yields the top value (ties to the smallest) and,
-    for one dimension, the total.
+    for one dimension, the total. ``counts`` are the links'
+    ``dimension_counts``, if the caller has them already.
     """
     owned = owned_links(links, username).select("link_id", "username")
     owners = owned.select("username").distinct()
-    counts = dimension_counts(owned, click_log, TOP_DIMENSIONS)
+    if counts is None:
+        counts = dimension_counts(owned, click_log, TOP_DIMENSIONS)
     per_owner = (counts.join(owned, "link_id")
                  .groupBy("username", "dimension", "value")
                  .agg(F.sum("clicks").alias("clicks")))
@@ -268,10 +273,15 @@ OVERVIEW_FIELDS = ["link_id", "link_tag", "link_name", "url", "top_browser", "to
 
 def owner_report(links: DataFrame, click_log: DataFrame, sort: str | None = None,
                  username: str | None = None) -> DataFrame:
-    """Owner summary plus the owner's overview rows, in dashboard order; of all owners, or of ``username`` alone."""
-    click_log = clicks_of(owned_links(links, username), click_log, username)
-    summary = owner_summary(links, click_log, username)
-    overview = link_overview(links, click_log, username, sort)
+    """Owner summary plus the owner's overview rows, in dashboard order; of all owners, or of ``username`` alone.
+
+    The clicks are counted once; summary and overview both read the written counts.
+    """
+    owned = owned_links(links, username)
+    click_log = clicks_of(owned, click_log, username)
+    counts = written_once(dimension_counts(owned, click_log, TOP_DIMENSIONS))
+    summary = owner_summary(links, click_log, username, counts)
+    overview = link_overview(links, click_log, username, sort, counts=counts)
 
     def nulls_first(name: str) -> list[Column]:
         return [F.col(name).isNotNull().alias(f"{name}_set"), F.col(name)]
