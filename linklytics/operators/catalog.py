@@ -22,7 +22,8 @@ from pyspark.sql import functions as F
 
 from linklytics.functions.codes import RESERVED_ROUTES, base62_code, base62_value
 from linklytics.functions.values import blank_to_null, is_set, trim_space
-from linklytics.operators.frames import number_within
+from linklytics.operators.clicks import distinct_clicks
+from linklytics.operators.frames import number_within, written_once
 
 REPEATED_KEYS = "spark.sql.variant.allowDuplicateKeys"
 SHORT_URL_BASE = "https://lnk.example/"
@@ -359,6 +360,91 @@ def refresh_link_catalog(links: DataFrame, changes: DataFrame) -> DataFrame:
     return _with_urls(remaining, _last_update_urls(matched))
 
 
+# ---------------------------------------------------------- current catalog
+
+@dataclass
+class Catalog:
+    """The catalog as redirects must see it, with what belongs to its links."""
+
+    links: DataFrame           # catalog schema
+    campaigns: DataFrame       # link_id and the six campaign fields of links made from requests
+    country_blocks: DataFrame  # link_id, country_code
+
+
+def current_catalog(links: DataFrame, submissions: DataFrame, sessions: DataFrame, changes: DataFrame,
+                    country_blocks: DataFrame | None = None) -> Catalog:
+    """Stored links and those that ``submissions`` create, after all owners' changes.
+
+    A change requested before a new link was made doesn't apply to it.
+    Campaigns and country blocks of removed links are left out.
+    """
+    made = create_links(submissions, sessions, links)
+    new = written_once(made.links)
+    born = new.select(F.col("link_id").alias("_new"), "created_at")
+    too_early = (F.col("link_id") == F.col("_new")) & (F.col("requested_at") < F.col("created_at"))
+    applied = changes.join(born, too_early, "left_anti")
+    now = written_once(refresh_link_catalog(links.unionByName(new), applied))
+    blocks = made.country_blocks if country_blocks is None else country_blocks.unionByName(made.country_blocks)
+
+    def of_present_links(df: DataFrame) -> DataFrame:
+        return df.join(now.select("link_id"), "link_id", "left_semi").select(*df.columns)
+
+    return Catalog(now, of_present_links(made.campaigns), of_present_links(blocks))
+
+
+def catalog_listing(catalog: Catalog) -> DataFrame:
+    """One row per link for readers: '' as NULL (but in link_id and url), whether it is protected, its campaign."""
+    names = catalog.campaigns.select("link_id", blank_to_null("name").alias("campaign_name"))
+    columns = []
+    for name, kind in catalog.links.dtypes:
+        if name == "password_hash":
+            columns.append(is_set(name).alias("protected"))
+        elif name == "http_status":
+            columns.append(F.coalesce(name, F.lit(DEFAULT_STATUS)).alias(name))
+        elif kind == "string" and name not in ("link_id", "url"):
+            columns.append(blank_to_null(name).alias(name))
+        else:
+            columns.append(F.col(name))
+    return catalog.links.join(names, "link_id", "left").select(*columns, "campaign_name")
+
+
+# ---------------------------------------------------------- destinations over time
+
+def destination_history(links: DataFrame, changes: DataFrame, click_log: DataFrame) -> DataFrame:
+    """Every destination each link has had, from when to when, and the clicks in that time.
+
+    Version 1 is the stored URL, open at its start; each matching update
+    starts the next one and the matching delete ends the last. To count the
+    clicks of a version, clicks and changes of a link are numbered together in
+    order of time: a change's number tells how many clicks came before it. So a
+    link with very many clicks and changes needs no join of one with the other.
+    """
+    matched = _matched_changes(links, changes).where("matches")
+    first = _first_deletes(matched)
+    effective = matched.join(first, "link_id", "left").where(
+        F.col("_first").isNull() | (F.struct(*_ORDER) <= F.col("_first")))
+    steps = written_once(number_within(effective.select("link_id", *_ORDER, "action", "new_url"), ["link_id"],
+                                       [F.col(c).asc() for c in _ORDER], "step"))
+    clicks = distinct_clicks(click_log, "link_id", "clicked_at").join(steps.select("link_id"), "link_id", "left_semi")
+    # At the same time a change comes first, as its version includes its start.
+    events = steps.select("link_id", F.col("requested_at").alias("at"), F.lit(0).alias("kind"), F.col("step").alias("id")) \
+        .unionByName(clicks.select("link_id", F.col("clicked_at").alias("at"), F.lit(1).alias("kind"), F.col("click_id").alias("id")))
+    placed = number_within(events, ["link_id"], [F.col(c).asc() for c in ("at", "kind", "id")], "place")
+    before = placed.where("kind = 0").select("link_id", F.col("id").alias("step"), (F.col("place") - F.col("id")).alias("before"))
+    marks = written_once(steps.join(before, ["link_id", "step"]))
+    starts = links.select("link_id", F.lit(1).cast("bigint").alias("version"), "url",
+                          F.lit(None).cast("timestamp").alias("valid_from"), F.lit(0).cast("bigint").alias("_from")) \
+        .unionByName(marks.where("action = 'update'").select(
+            "link_id", (F.col("step") + 1).alias("version"), F.col("new_url").alias("url"),
+            F.col("requested_at").alias("valid_from"), F.col("before").alias("_from")))
+    ends = marks.select("link_id", F.col("step").alias("version"), F.col("requested_at").alias("valid_to"),
+                        F.col("before").alias("_to"))
+    totals = distinct_clicks(click_log, "link_id").groupBy("link_id").agg(F.count(F.lit(1)).alias("_all"))
+    return starts.join(ends, ["link_id", "version"], "left").join(totals, "link_id", "left").select(
+        "link_id", F.col("version").cast("int").alias("version"), "url", "valid_from", "valid_to",
+        (F.coalesce("_to", "_all", F.lit(0)) - F.col("_from")).cast("bigint").alias("clicks"))
+
+
 # ---------------------------------------------------------- constraints
 
 # Character limits of the service's columns.

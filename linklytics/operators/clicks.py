@@ -51,6 +51,15 @@ def best_country_patches(country_patches: DataFrame) -> DataFrame:
                     F.col("best.c").alias("patched_country")))
 
 
+def compact_country_history(country_patches: DataFrame) -> DataFrame:
+    """The stored country lookups, reduced to the one per click that counts.
+
+    Parts of a history can be compacted on their own and their results
+    together again; a backfill from the result gives the same click log.
+    """
+    return best_country_patches(country_patches).withColumnRenamed("patched_country", "country")
+
+
 def backfill_click_countries(click_log: DataFrame, country_patches: DataFrame) -> DataFrame:
     """Distinct clicks with the country of their latest successful lookup."""
     patched = best_country_patches(country_patches).drop("looked_up_at")

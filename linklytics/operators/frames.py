@@ -10,6 +10,9 @@ from pyspark.sql import functions as F
 from linklytics.session import checkpoint_root
 
 _PART, _LOCAL, _BEFORE, _COUNT = "_nw_part", "_nw_local", "_nw_before", "_nw_count"
+HOT_KEYS = 200
+HOT_PARTS = 32
+SIDE_PART = "_side_part"
 
 
 def written_once(df: DataFrame) -> DataFrame:
@@ -51,3 +54,24 @@ def number_within(df: DataFrame, keys: list[str], order: list[Column],
                   [F.col(c).eqNullSafe(F.col(n)) for c, n in zip([_PART, *keys], side_names)])
     joined = local.join(before, cond, "inner")
     return joined.select(*df.columns, (F.col(_LOCAL) + F.col(_BEFORE)).cast("bigint").alias(name))
+
+
+def most_frequent(rows: DataFrame, key: str) -> list[str]:
+    """The HOT_KEYS keys with most rows; any key above 1/HOT_KEYS of all rows is among them."""
+    counts = rows.where(F.col(key).isNotNull()).groupBy(key).count()
+    return [r[0] for r in counts.orderBy(F.desc("count"), key).limit(HOT_KEYS).collect()]
+
+
+def row_part(key: str, row_id: str, hot: list[str]) -> Column:
+    """Which of a hot key's parts a row belongs to; other keys have one part."""
+    if not hot:
+        return F.lit(0)
+    return F.when(F.col(key).isin(hot), F.pmod(F.xxhash64(row_id), F.lit(HOT_PARTS)).cast("int")).otherwise(0)
+
+
+def in_all_parts(side: DataFrame, key: str, hot: list[str]) -> DataFrame:
+    """``side`` with a row, numbered in SIDE_PART, for each part of its key, so that every part finds it."""
+    if not hot:
+        return side.withColumn(SIDE_PART, F.lit(0))
+    parts = F.when(F.col(key).isin(hot), F.sequence(F.lit(0), F.lit(HOT_PARTS - 1))).otherwise(F.array(F.lit(0)))
+    return side.withColumn(SIDE_PART, F.explode(parts))

@@ -20,12 +20,11 @@ from linklytics.operators.enrich import (
     with_agent_labels, with_client_ip, with_country, with_link_code,
     with_mobile_type,
 )
+from linklytics.operators.frames import in_all_parts, most_frequent, row_part
 
 HOME_URL = "https://home.example/"
 DEFAULT_STATUS = 308
 NOT_FOUND_STATUS = 302
-HOT_CODES = 200
-HOT_PARTS = 32
 
 # Device routing: target kind, the link field it serves, and when it applies.
 DEVICE_ROUTES = [
@@ -96,29 +95,8 @@ def link_settings(links: DataFrame, link_expirations: DataFrame | None = None,
         "android_deep_link", "play_store_link", "ios_deep_link", "mobile_url", "desktop_url")
 
 
-def most_requested_codes(requests: DataFrame) -> list[str]:
-    """The HOT_CODES codes with most requests; any code above 1/HOT_CODES of the log is among them."""
-    counts = with_link_code(requests).where(F.col("link_code").isNotNull()).groupBy("link_code").count()
-    return [r["link_code"] for r in counts.orderBy(F.desc("count"), "link_code").limit(HOT_CODES).collect()]
-
-
-def _request_part(hot: list[str]) -> Column:
-    """Which of a hot code's parts a request belongs to; other codes have one part."""
-    if not hot:
-        return F.lit(0)
-    return F.when(F.col("link_code").isin(hot), F.pmod(F.xxhash64("request_id"), F.lit(HOT_PARTS)).cast("int")).otherwise(0)
-
-
-def _in_all_parts(side: DataFrame, code: str, hot: list[str]) -> DataFrame:
-    """``side`` with a row for each part of its code, so that every part finds it."""
-    if not hot:
-        return side.withColumn("_side_part", F.lit(0))
-    parts = F.when(F.col(code).isin(hot), F.sequence(F.lit(0), F.lit(HOT_PARTS - 1))).otherwise(F.array(F.lit(0)))
-    return side.withColumn("_side_part", F.explode(parts))
-
-
 def _attach_links(coded: DataFrame, settings: DataFrame, hot: list[str]) -> DataFrame:
-    side = _in_all_parts(settings.withColumnRenamed("link_id", "_link_id"), "_link_id", hot)
+    side = in_all_parts(settings.withColumnRenamed("link_id", "_link_id"), "_link_id", hot)
     joined = coded.join(side, (F.col("link_code") == F.col("_link_id")) & (F.col("_part") == F.col("_side_part")), "left")
     return joined.withColumn("found", F.col("_link_id").isNotNull()).drop("_link_id", "_side_part")
 
@@ -143,8 +121,8 @@ def resolve(requests: DataFrame, links: DataFrame, link_expirations: DataFrame |
     instead of once per micro-batch. ``agent_labels`` adds browser, os and
     device_type, which the click log needs. Steps that don't depend on the
     visitor's country pass no ``geo_ranges``, and then no address is located."""
-    hot = [] if requests.isStreaming else most_requested_codes(requests)
     coded = with_link_code(requests).where(F.col("link_code").isNotNull())
+    hot = [] if requests.isStreaming else most_frequent(coded, "link_code")
     coded = with_mobile_type(with_client_ip(coded))
     features = list(REQUEST_FEATURES)
     if agent_labels:
@@ -159,7 +137,7 @@ def resolve(requests: DataFrame, links: DataFrame, link_expirations: DataFrame |
         coded = coded.withColumns({c: F.lit(None).cast("string") for c in ("country_code", "country_name")})
     else:
         coded = with_country(coded, geo_ranges, country_names, cache=cache_dimensions)
-    coded = coded.withColumn("_part", _request_part(hot))
+    coded = coded.withColumn("_part", row_part("link_code", "request_id", hot))
     settings = link_settings(links, link_expirations, country_blocks)
     if cache_dimensions:
         settings = settings.persist()
@@ -173,7 +151,7 @@ def resolve(requests: DataFrame, links: DataFrame, link_expirations: DataFrame |
             pairs = pairs.persist()
         same = ((F.col("link_code") == F.col("_bl_link")) & (F.col("country_code") == F.col("_bl_code"))
                 & (F.col("_part") == F.col("_side_part")))
-        r = r.join(_in_all_parts(pairs, "_bl_link", hot), same, "left").drop("_bl_link", "_bl_code", "_side_part")
+        r = r.join(in_all_parts(pairs, "_bl_link", hot), same, "left").drop("_bl_link", "_bl_code", "_side_part")
     else:
         r = r.withColumn("_in_list", F.lit(None).cast("boolean"))
     r = r.drop("_part")

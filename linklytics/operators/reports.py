@@ -295,6 +295,33 @@ def owner_report(links: DataFrame, click_log: DataFrame, sort: str | None = None
         "username", "total_clicks", "top_browser", "top_os", "top_device", "links")
 
 
+def answer_call(links: DataFrame, click_log: DataFrame, username: str | None, link_id: str | None = None,
+                sort: str | None = None) -> DataFrame:
+    """What one caller gets: the report of the link they name, or else their owner report in the order ``sort``.
+
+    No row means not found, which covers callers without a name, unknown
+    links and the links of other owners alike.
+    """
+    if link_id is not None:
+        return link_report(links, click_log, username or "", link_id)
+    return owner_report(links, click_log, sort, username or "")
+
+
+def answer_report_calls(calls: DataFrame, links: DataFrame, click_log: DataFrame) -> DataFrame:
+    """The answer to each different (username, link_id) in ``calls``: the link's report if the caller owns it.
+
+    Any other call is 'not_found', with every report column NULL. Only the
+    clicks of links that their owners ask for are counted.
+    """
+    asked = calls.select("username", "link_id").distinct()
+    wanted = links.join(asked.where(is_set("username")), ["username", "link_id"], "left_semi").select(*links.columns)
+    clicks = click_log.join(wanted.select("link_id"), "link_id", "left_semi").select(*click_log.columns)
+    answers = link_report(wanted, clicks).withColumn("_found", F.lit("found"))
+    fields = [c for c in answers.columns if c not in ("username", "link_id", "_found")]
+    return asked.join(answers, ["username", "link_id"], "left").select(
+        "username", "link_id", F.coalesce("_found", F.lit("not_found")).alias("status"), *fields)
+
+
 def daily_clicks_per_link(links: DataFrame, click_log: DataFrame) -> DataFrame:
     """Clicks per link and UTC calendar day."""
     daily = (distinct_clicks(click_log, "link_id", "clicked_at")

@@ -5,19 +5,17 @@ nominal size (so small counts are exact) and has a relative standard error
 of 1/sqrt(2^lg) beyond it. Sketches are built map-side, merged per key and
 unioned across links, so a hot link never ships its raw addresses.
 
-Heavy hitters use Misra-Gries summaries: each task keeps at most k
-counters, a merged estimate undercounts by at most N/(k+1), and only the
-summaries (k rows per task) are shuffled.
+Heavy hitters use frequent-item summaries of a fixed size, built and merged
+the same way.
 """
 
 from __future__ import annotations
 
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from linklytics.functions.values import utc_date
-from linklytics.operators.clicks import known_link_clicks
+from linklytics.operators.clicks import distinct_clicks
 from linklytics.operators.reports import owned_links
 
 # 2^14 hashes: exact below 16,384 distinct values, relative standard error
@@ -56,47 +54,26 @@ def approx_daily_unique_visitors(links: DataFrame, click_log: DataFrame,
                          F.theta_sketch_estimate("_s").cast("double").alias("visitors"))
 
 
-HEAVY_HITTER_COUNTERS = 2000        # error at most N / 2001 per value
-REPORT_SHARE = 0.0075               # report when the estimate reaches 0.75% of N
-MG_SCHEMA = "value string, counter long"
-
-
-def _misra_gries(column: str, k: int):
-    """Per task: a Misra-Gries summary with at most k counters.
-
-    Each Arrow batch is first counted exactly (a vectorised value_counts),
-    added to the running counters, and whenever more than k counters exist
-    the (k+1)-th largest is subtracted from all and non-positive ones are
-    dropped. Every subtraction removes at least k+1 times its size from the
-    total, so no estimate falls short by more than n/(k+1) for the task's n
-    rows.
-    """
-    def summarize(batches):
-        counters = pd.Series(dtype="int64")
-        for pdf in batches:
-            batch = pdf[column].dropna().value_counts()
-            counters = counters.add(batch, fill_value=0).astype("int64")
-            if len(counters) > k:
-                cut = counters.nlargest(k + 1).iloc[-1]
-                counters = counters - cut
-                counters = counters[counters > 0]
-        yield pd.DataFrame({"value": counters.index.astype(object), "counter": counters.values})
-    return summarize
+HEAVY_HITTER_ITEMS = 10_000         # referrers a summary keeps; estimates err by about 0.02% of all clicks
+REPORT_SHARE = 0.0075               # report when the estimate reaches 0.75% of all clicks
 
 
 def approx_referrer_heavy_hitters(links: DataFrame, click_log: DataFrame,
-                                  k: int = HEAVY_HITTER_COUNTERS,
+                                  items: int = HEAVY_HITTER_ITEMS,
                                   share: float = REPORT_SHARE) -> DataFrame:
     """Referrers with an estimated share of at least ``share`` of all clicks.
 
-    With k counters per task the merged estimate f' satisfies
-    f - N/(k+1) <= f' <= f, so with k = 2000 every referrer with at least 1%
-    of the clicks is reported, none below 0.5% is, and each estimate is
-    within 0.05% of N.
+    Every referrer with at least 1% of the clicks is reported and none below
+    0.5%. Clicks are summarised per link before links are looked up, so a join
+    sees one summary for each link and never a click. NULL referrers count as
+    clicks only.
     """
-    clicks = known_link_clicks(links, click_log, "referrer").select("referrer")
-    summaries = clicks.mapInPandas(_misra_gries("referrer", k), MG_SCHEMA)
-    estimates = summaries.groupBy("value").agg(F.sum("counter").alias("est"))
-    total = clicks.select(F.count(F.lit(1))).scalar()
-    return (estimates.where(F.col("est") >= F.lit(share) * total)
-            .select(F.col("value").alias("referrer"), F.col("est").cast("double").alias("estimated_clicks")))
+    per_link = distinct_clicks(click_log, "link_id", "referrer").groupBy("link_id").agg(
+        F.count(F.lit(1)).alias("clicks"),
+        F.expr(f"approx_top_k_accumulate(referrer, {items}) FILTER (WHERE referrer IS NOT NULL)").alias("summary"))
+    # Grouped by a constant, so that a log without clicks gives no group: summaries of no rows can't be merged.
+    merged = per_link.join(links.select("link_id"), "link_id", "left_semi").groupBy(F.lit(0)).agg(
+        F.sum("clicks").alias("all_clicks"),
+        F.expr(f"approx_top_k_estimate(approx_top_k_combine(summary, {items}), {int(1 / share) + 1})").alias("top"))
+    return merged.select("all_clicks", F.inline("top")).where(F.col("count") >= F.lit(share) * F.col("all_clicks")) \
+        .select(F.col("item").alias("referrer"), F.col("count").cast("double").alias("estimated_clicks"))

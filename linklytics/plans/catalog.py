@@ -8,7 +8,7 @@ from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
-PLAN_MODULES = ["reports", "enrich", "redirects", "catalog_jobs", "opengraph", "approximate"]
+PLAN_MODULES = ["reports", "enrich", "redirects", "catalog_jobs", "opengraph", "approximate", "traffic"]
 
 SQL_DIR = Path(__file__).resolve().parent.parent / "operators" / "sql"
 

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from linklytics.operators import catalog
 from linklytics.sources import read_table
+from linklytics.sources.tables import read_tables
 
 PARSED_COLUMNS = ["request_id", "error", "long_url", "name", "tag", "description", "http_status",
                   "qr_code", "expires_at", "has_password", "not_found_url", "android_deep_link",
@@ -76,3 +77,12 @@ def check_constraints(spark: SparkSession, root: str) -> DataFrame:
 def session_link_activity(spark: SparkSession, root: str) -> DataFrame:
     return catalog.session_link_activity(read_table(spark, root, "link_submissions"),
                                          read_table(spark, root, "user_sessions"))
+
+
+def current_link_catalog(spark: SparkSession, root: str) -> DataFrame:
+    return catalog.catalog_listing(catalog.current_catalog(
+        *read_tables(spark, root, "links", "link_submissions", "user_sessions", "link_changes")))
+
+
+def destination_history(spark: SparkSession, root: str) -> DataFrame:
+    return catalog.destination_history(*read_tables(spark, root, "links", "link_changes", "click_log"))

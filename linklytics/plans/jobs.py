@@ -19,6 +19,7 @@ from linklytics.operators import catalog
 from linklytics.operators.clicks import (CLICK_COLUMNS, backfill_click_countries, best_country_patches,
                                          distinct_clicks)
 from linklytics.sources.schemas import LINKS
+from linklytics.sources.tables import table_path
 from linklytics.streaming.changelog import exists
 
 COMMITS = "_commits"
@@ -178,16 +179,34 @@ def write_deletion_snapshots(links: DataFrame, changes: DataFrame, click_log: Da
                              link_expirations: DataFrame, country_blocks: DataFrame,
                              root: str) -> DataFrame:
     """Cascade owner-authorised deletes into new snapshots of the four tables
-    below ``root`` and return the per-request statuses."""
+    below ``root`` and return the per-request statuses. The set is complete
+    once it has its commit record, written last."""
     from linklytics.sources.sinks import write_click_log, write_snapshot
     done = catalog.delete_links_cascade(links, changes, click_log, link_expirations, country_blocks)
     write_snapshot(done.links, os.path.join(root, "links"))
     write_click_log(done.click_log, os.path.join(root, "click_log"))
     write_snapshot(done.link_expirations, os.path.join(root, "link_expirations"))
     write_snapshot(done.country_blocks, os.path.join(root, "country_blocks"))
+    _commit(links.sparkSession, root, _run_id())
     return done.results
 
 
+def write_current_catalog(links: DataFrame, submissions: DataFrame, sessions: DataFrame, changes: DataFrame,
+                          country_blocks: DataFrame, root: str) -> None:
+    """Write the catalog as it is now below the new folder ``root``.
+
+    It holds links.parquet and country_blocks.parquet as redirects and reports
+    read them, and campaigns.parquet. The set is complete once it has its
+    commit record, written last.
+    """
+    from linklytics.sources.sinks import write_snapshot
+    now = catalog.current_catalog(links, submissions, sessions, changes, country_blocks)
+    write_snapshot(now.links, table_path(root, "links"))
+    write_snapshot(now.campaigns, table_path(root, "campaigns"))
+    write_snapshot(now.country_blocks, table_path(root, "country_blocks"))
+    _commit(links.sparkSession, root, _run_id())
+
+
 def write_refreshed_catalog(links: DataFrame, changes: DataFrame, path: str) -> None:
     """Replay all change requests and write the next catalog snapshot to ``path``."""
     from linklytics.sources.sinks import write_snapshot

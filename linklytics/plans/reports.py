@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from linklytics.operators import reports
 from linklytics.operators.clicks import backfill_click_countries as _backfill
+from linklytics.operators.clicks import compact_country_history
 from linklytics.operators.clicks import dedupe_click_log as _dedupe
 from linklytics.sources import read_table
 
@@ -50,8 +51,13 @@ def link_report(spark: SparkSession, root: str, owner: str | None = None, link:
     return reports.link_report(*_links_clicks(spark, root), username=owner, link_id=link)
 
 
-def owner_report(spark: SparkSession, root: str, owner: str | None = None) -> DataFrame:
-    return reports.owner_report(*_links_clicks(spark, root), username=owner)
+def owner_report(spark: SparkSession, root: str, owner: str | None = None, sort: str | None = None) -> DataFrame:
+    return reports.owner_report(*_links_clicks(spark, root), sort=sort, username=owner)
+
+
+def answer_report_calls(spark: SparkSession, root: str) -> DataFrame:
+    """Every caller and link of the change requests, taken as calls for that link's report."""
+    return reports.answer_report_calls(read_table(spark, root, "link_changes"), *_links_clicks(spark, root))
 
 
 def daily_clicks_per_link(spark: SparkSession, root: str) -> DataFrame:
@@ -89,5 +95,9 @@ def backfill_click_countries(spark: SparkSession, root: str) -> DataFrame:
                      read_table(spark, root, "country_patches"))
 
 
+def compact_change_history(spark: SparkSession, root: str) -> DataFrame:
+    return compact_country_history(read_table(spark, root, "country_patches"))
+
+
 def link_inventory_by_tag(spark: SparkSession, root: str) -> DataFrame:
     return reports.link_inventory_by_tag(*_links_clicks(spark, root))

@@ -1,15 +1,16 @@
 """Run one query by name and write its result.
 
-    python -m linklytics.plans.run QUERY ROOT OUTPUT [--format parquet|json] [--owner NAME] [--link CODE]
+    python -m linklytics.plans.run QUERY ROOT OUTPUT [--format parquet|json] [--owner NAME] [--link CODE] [--sort ORDER]
 
 ROOT is the folder holding ``<table>.parquet``; OUTPUT must not exist yet.
-``link_report`` takes --owner and --link, ``owner_report`` takes --owner.
+``link_report`` takes --owner and --link, ``owner_report`` takes --owner and --sort.
 """
 
 from __future__ import annotations
 
 import argparse
 
+from linklytics.operators.reports import SORTS
 from linklytics.plans.catalog import find_query
 from linklytics.session import build_session
 
@@ -22,8 +23,9 @@ def main(argv: list[str] | None = None) -> None:
     parser.add_argument("--format", choices=["parquet", "json"], default="parquet")
     parser.add_argument("--owner")
     parser.add_argument("--link")
+    parser.add_argument("--sort", choices=SORTS)
     args = parser.parse_args(argv)
-    chosen = {k: v for k, v in (("owner", args.owner), ("link", args.link)) if v is not None}
+    chosen = {k: v for k, v in (("owner", args.owner), ("link", args.link), ("sort", args.sort)) if v is not None}
     spark = build_session(app_name=f"linklytics-{args.query}")
     result = find_query(args.query)(spark, args.root, **chosen)
     writer = result.write.mode("errorifexists")

@@ -37,6 +37,8 @@ CLICK_LOG = _struct(
     ("referrer", S), ("ip", S), ("country", S),
 )
 
+ARCHIVED_CLICKS = _struct(("click_id", L), ("link_id", S), ("clicked_at", T), ("referrer", S))
+
 COUNTRY_PATCHES = _struct(("click_id", L), ("looked_up_at", T), ("country", S))
 
 LINK_SUBMISSIONS = _struct(
@@ -66,6 +68,7 @@ SCHEMAS = {
     "links": LINKS,
     "redirect_requests": REDIRECT_REQUESTS,
     "click_log": CLICK_LOG,
+    "archived_clicks": ARCHIVED_CLICKS,
     "country_patches": COUNTRY_PATCHES,
     "link_submissions": LINK_SUBMISSIONS,
     "user_sessions": USER_SESSIONS,

@@ -1,13 +1,21 @@
-"""Append-only changelogs of absolute values, and their current state."""
+"""Append-only changelogs of absolute values, and their current state.
+
+A changelog grows with every micro-batch. ``compact`` writes the current rows
+of all batches but the last into a folder beside them; once that copy is
+complete, readers take it and skip the batches it replaces, whose files may
+then be removed.
+"""
 
 from __future__ import annotations
 
 import os
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 BATCH = "batch"
+COMPACTED = "_compacted"
 
 
 def append_batch(batch: DataFrame, path: str, batch_id: int, *partitions: str) -> None:
@@ -34,10 +42,48 @@ def exists(spark: SparkSession, path: str) -> bool:
     return False
 
 
+def _compacted(spark: SparkSession, path: str) -> tuple[str, int] | None:
+    """The newest complete compacted copy and the last batch in it."""
+    jvm = spark.sparkContext._jvm
+    root = jvm.org.apache.hadoop.fs.Path(join_path(path, COMPACTED))
+    fs = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(root):
+        return None
+    complete = [f.getPath() for f in fs.listStatus(root) if fs.exists(jvm.org.apache.hadoop.fs.Path(f.getPath(), "_SUCCESS"))]
+    if not complete:
+        return None
+    newest = max(complete, key=lambda f: f.getName())
+    return newest.toString(), int(newest.getName().split("-")[0])
+
+
 def read(spark: SparkSession, path: str, schema: str) -> DataFrame:
-    """All rows of a changelog with its batch numbers; none while nothing has been written."""
+    """The rows of a changelog with their batch numbers; none while nothing has been written."""
     full = f"{schema}, {BATCH} bigint"
-    return spark.read.schema(full).parquet(path) if exists(spark, path) else spark.createDataFrame([], full)
+    if not exists(spark, path):
+        return spark.createDataFrame([], full)
+    log, copy = spark.read.schema(full).parquet(path), _compacted(spark, path)
+    if copy is None:
+        return log
+    folder, until = copy
+    return spark.read.schema(full).parquet(folder).unionByName(log.where(F.col(BATCH) > until).select(*log.columns))
+
+
+def compact(spark: SparkSession, path: str, group: list[str], schema: str) -> None:
+    """Write the rows of each ``group``'s latest batch as a compacted copy, for readers to use instead of all batches.
+
+    The last batch stays out, since a stream that restarts may write it again.
+    """
+    log = read(spark, path, schema)
+    newest = log.agg(F.max(BATCH)).first()[0]
+    if newest:
+        until = newest - 1
+        rows = _latest_rows(log.where(F.col(BATCH) <= until), group)
+        rows.write.parquet(join_path(path, COMPACTED, f"{until:020d}-{uuid.uuid4().hex}"))
+
+
+def _latest_rows(log: DataFrame, group: list[str]) -> DataFrame:
+    last = log.groupBy(*group).agg(F.max(BATCH).alias("_last"))
+    return log.join(last, group).where(F.col(BATCH) == F.col("_last")).select(*log.columns).distinct()
 
 
 def latest(log: DataFrame, keys: list[str]) -> DataFrame:
@@ -54,10 +100,7 @@ def current(spark: SparkSession, path: str, keys: list[str], schema: str) -> Dat
 
 def current_groups(spark: SparkSession, path: str, group: list[str], schema: str) -> DataFrame:
     """Rows of the latest batch of every group (for lists rewritten as a whole)."""
-    log = read(spark, path, schema)
-    last = log.groupBy(*group).agg(F.max(BATCH).alias("_last"))
-    rows = log.join(last, group).where(F.col(BATCH) == F.col("_last")).drop("_last", BATCH)
-    return rows.distinct()
+    return _latest_rows(read(spark, path, schema), group).drop(BATCH)
 
 
 def join_path(*parts: str) -> str:

@@ -160,6 +160,12 @@ def read_ranked_lists(spark: SparkSession, output: str) -> DataFrame:
         "link_id", "dimension", "value", "clicks", "rank")
 
 
+def compact_link_counts(spark: SparkSession, output: str) -> None:
+    """Reduce the stored counts and lists to the current ones; the stream may go on meanwhile."""
+    changelog.compact(spark, changelog.join_path(output, "counts"), ["link_id", "dimension", "value"], COUNTS_SCHEMA)
+    changelog.compact(spark, changelog.join_path(output, "ranked"), ["link_id", "dimension"], RANKED_SCHEMA)
+
+
 def start_country_backfill(spark: SparkSession, landing: str, output: str, checkpoint: str,
                            files_per_trigger: int | None = None,
                            trigger: dict | None = None) -> StreamingQuery:

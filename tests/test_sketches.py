@@ -29,14 +29,21 @@ def test_heavy_hitter_guarantees(spark):
     n = len(known)
     exact = Counter(r["referrer"] for r in known.values() if r["referrer"] is not None)
     got = {r["referrer"]: r["estimated_clicks"] for r in
-           sketches.approx_referrer_heavy_hitters(links, clicks, k=200).collect()}
+           sketches.approx_referrer_heavy_hitters(links, clicks).collect()}
     for value, f in exact.items():
         if f >= 0.01 * n:
             assert value in got
         if f < 0.005 * n:
             assert value not in got
     for value, est in got.items():
-        assert abs(est - exact[value]) <= 0.001 * n or abs(est - exact[value]) <= n / 201
+        assert abs(est - exact[value]) <= 0.001 * n
+
+
+def test_heavy_hitters_without_referrers(spark):
+    links = table(spark, "links", [link("a")])
+    assert sketches.approx_referrer_heavy_hitters(links, table(spark, "click_log", [])).collect() == []
+    silent = table(spark, "click_log", [click(1, "a", referrer=None)])
+    assert sketches.approx_referrer_heavy_hitters(links, silent).collect() == []
 
 
 def test_visitor_estimates_exact_for_small_counts(spark):
