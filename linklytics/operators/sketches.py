@@ -72,7 +72,7 @@ def approx_referrer_heavy_hitters(links: DataFrame, click_log: DataFrame,
         F.count(F.lit(1)).alias("clicks"),
         F.expr(f"approx_top_k_accumulate(referrer, {items}) FILTER (WHERE referrer IS NOT NULL)").alias("summary"))
     # Grouped by a constant, so that a log without clicks gives no group: summaries of no rows can't be merged.
-    merged = per_link.join(links.select("link_id"), "link_id", "left_semi").groupBy(F.lit(0)).agg(
+    merged = per_link.join(links.select("link_id"), "link_id", "left_semi").groupBy(F.lit("all")).agg(
         F.sum("clicks").alias("all_clicks"),
         F.expr(f"approx_top_k_estimate(approx_top_k_combine(summary, {items}), {int(1 / share) + 1})").alias("top"))
     return merged.select("all_clicks", F.inline("top")).where(F.col("count") >= F.lit(share) * F.col("all_clicks")) \
