@@ -53,6 +53,26 @@ NOTICES = {
         "This software is proprietary and confidential. Unauthorized copying of this file, via any medium, is strictly prohibited."],
 }
 
+# The words by which short statements name a licence, and the licence's family. The longest name counts. Licences
+# that only share the beginning of their name with a family have no family (None).
+NAMES = {
+    "mit": "MIT", "expat": "MIT", "apache": "Apache-2.0",
+    "gpl": "GPL", "general public license": "GPL", "lgpl": "LGPL", "lesser general public license": "LGPL",
+    "library general public license": "LGPL", "lesser gpl": "LGPL", "agpl": "AGPL", "affero general public license": "AGPL", "affero gpl": "AGPL",
+    "bsd": "BSD", "mpl": "MPL-2.0", "mozilla public license": "MPL-2.0", "isc": "ISC", "unlicense": "Unlicense",
+    "cc by": "CC-BY", "creative commons attribution": "CC-BY",
+    "cc by sa": "CC-BY-SA", "creative commons attribution sharealike": "CC-BY-SA", "creative commons attribution share alike": "CC-BY-SA",
+    "cc by nc": "CC-BY-NC", "creative commons attribution noncommercial": "CC-BY-NC", "creative commons attribution non commercial": "CC-BY-NC",
+    "cc by nd": None, "cc by nc sa": None, "cc by nc nd": None, "creative commons attribution noderivatives": None,
+    "creative commons attribution noderivs": None, "creative commons attribution no derivatives": None,
+    **{f"creative commons attribution {nc} {more}": None for nc in ("noncommercial", "non commercial")
+       for more in ("sharealike", "share alike", "noderivatives", "noderivs", "no derivatives")},
+    "cc0": "CC0", "creative commons zero": "CC0", "proprietary": "proprietary"}
+
+# Short statements, completed by each name: titles, labels and grants.
+FORMS = ["{} license", "the {} license", "SPDX-License-Identifier: {}", "License: {}", "Licensed under {}", "Licensed under the {} license",
+         "Released under the {} license", "Distributed under the terms of the {} license", "Available under the {} license", "{} licensed"]
+
 # Sentences that talk about licences without granting one.
 MENTIONS = [
     "The driver was asked to show a valid license and the papers of the car.",

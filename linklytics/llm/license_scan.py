@@ -3,7 +3,9 @@
 Logistic regression on single words and word pairs gives every paragraph the
 probability of each licence family and of "unknown". The probabilities are
 calibrated on notices that the regression has not seen. A family counts only if
-a comparison with the family's known notices confirms it.
+a comparison confirms it: a long statement must share its wording with one of
+the family's known notices, and a short one must name the family's licence as a
+title, after a label or in a grant, in whatever version.
 """
 
 from __future__ import annotations
@@ -19,17 +21,30 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from linklytics.llm.common import id_share
-from linklytics.llm.license_notices import MENTIONS, NOTICES
+from linklytics.llm.license_notices import FORMS, MENTIONS, NAMES, NOTICES
 
 UNKNOWN = "unknown"
 SHINGLE_WORDS = 5
 _WORD = re.compile(r"[^\W_]+(?:\.\d+)*")
-# A paragraph ends with its line; long ones are read sentence by sentence.
-_PARAGRAPH = re.compile(r"[^\n]+?(?:[.!?;:](?=\s)|(?=\n)|\Z)")
+# "GPLv3" is read as "GPL 3".
+_JOINED = re.compile(r"\b([al]?gpl|mpl|apache)v?(?=\d)")
+# A paragraph ends with its line; long ones are read sentence by sentence. A label such as "License:" stays with its value.
+_PARAGRAPH = re.compile(r"[^\n]+?(?:(?:[.!?;]|(?<!identifier)(?<!license)(?<!licence):)(?=\s)|(?=\n)|\Z)", re.IGNORECASE)
+
+_NAMES = {tuple(name.split()): family for name, family in NAMES.items()}
+_FIRST_WORDS = {name[0] for name in _NAMES}
+_LONGEST_NAME = max(map(len, _NAMES))
+_NUMBER = re.compile(r"v?\d+(?:\.\d+)*")
+# Words between a grant and the name, in titles beside the name, and in labels before it.
+_BETWEEN = set("the a an terms conditions and of either both gnu new modified simplified revised permissive standard version".split())
+_TITLE = set("the a gnu license public software version v clause new modified simplified revised international unported universal or later only".split())
+_LABEL = set("spdx license identifier project software code the gnu".split())
+_GRANTS = set("licensed released distributed available published provided offered shared made issued governed covered subject redistributed".split())
+_DENIALS = {"not", "never", "longer", "isn", "aren", "wasn"}
 
 
 def words_of(text: str) -> list[str]:
-    return _WORD.findall(text.lower())
+    return _WORD.findall(_JOINED.sub(r"\1 ", text.lower().replace("licence", "license")))
 
 
 def grams(words: list[str]) -> list[str]:
@@ -40,6 +55,36 @@ def shingles(words: list[str]) -> set[str]:
     return {" ".join(words[i:i + SHINGLE_WORDS]) for i in range(max(1, len(words) - SHINGLE_WORDS + 1))}
 
 
+def named_license(words: list[str]) -> tuple[str | None, list[str]] | None:
+    """The family whose licence a short statement names, and the words that state it.
+
+    None if there is no such statement; the family is None if the statement denies the licence.
+    """
+    at = 0
+    while at < len(words):
+        size = next((n for n in range(_LONGEST_NAME, 0, -1) if tuple(words[at:at + n]) in _NAMES), 0) if words[at] in _FIRST_WORDS else 0
+        if not size:
+            at += 1
+            continue
+        family, end = _NAMES[tuple(words[at:at + size])], at + size
+        number = next((w.lstrip("v") for w in words[end:end + 4] if _NUMBER.fullmatch(w)), None)
+        # Families that carry a version are that version only.
+        fits = family is not None and not (family.endswith("-2.0") and number and number.split(".")[0] != "2")
+        start = at
+        while start and (words[start - 1] in _BETWEEN or _NUMBER.fullmatch(words[start - 1])):
+            start -= 1
+        before, after = words[:start], words[end:]
+        called = "license" in words[at:end + 4]
+        title = all(w in _TITLE or w in words[at:end] or _NUMBER.fullmatch(w) for w in words[:at] + after) and (
+            called or family == "Unlicense" or family not in ("MIT", "ISC") and (size > 1 or number is not None))
+        label = "license" in before and _LABEL.issuperset(before)
+        grant = before[-1:] in (["under"], ["by"], ["to"]) and (before[-2:-1] and before[-2] in _GRANTS or before[-1] == "under" and called)
+        if fits and (title or label or grant or after[:1] == ["licensed"]):
+            return family if _DENIALS.isdisjoint(before[-5:]) else None, words[max(0, start - 2):end + 1]
+        at = end
+    return None
+
+
 def _softmax(z: np.ndarray) -> np.ndarray:
     e = np.exp(z - z.max(axis=1, keepdims=True))
     return e / e.sum(axis=1, keepdims=True)
@@ -73,10 +118,20 @@ class LicenseModel:
 
     def paragraphs(self, text: str | None, min_probability: float, min_similarity: float) -> list[tuple]:
         """``start``, ``end``, ``family``, ``probability`` and ``similarity`` of each confirmed statement."""
-        found = []
+        found, heading = [], []
         for m in _PARAGRAPH.finditer(text or ""):
             words = words_of(m[0])
-            # A confirmed paragraph shares a shingle with a notice, and so at least one word pair.
+            named = None if _FIRST_WORDS.isdisjoint(words) else named_license(heading + words)
+            heading = words if words == ["license"] else []
+            if named:
+                family, stated = named
+                if family is None:
+                    continue
+                p = self.probabilities(stated)[self.families.index(family)] if family in self.families else 0.0
+                if p >= min_probability:
+                    found.append((m.start(), m.end(), family, float(p), 1.0))
+                    continue
+            # A paragraph confirmed by a notice shares a shingle with it, and so at least one word pair.
             if len(words) < 2 or self.pairs.isdisjoint(map(" ".join, zip(words, words[1:]))):
                 continue
             p = self.probabilities(words)
@@ -100,6 +155,7 @@ def _examples(notices: dict[str, list[str]], unknown: list[str]) -> list[tuple[s
             if half >= 8:
                 parts += [words[:half], words[half:], words[half // 2:half + half // 2]]
             out += [(family, p) for p in parts if len(p) > 2]
+    out += [(family, words_of(form.format(name))) for name, family in NAMES.items() if family in notices for form in FORMS]
     return out
 
 
@@ -150,7 +206,8 @@ def scan_licenses(docs: DataFrame, model: LicenseModel, min_probability: float =
     """``doc_id``, ``license``, ``licenses`` and ``statements`` of every document.
 
     ``statements`` lists each confirmed paragraph with its place (``start``,
-    ``end`` in characters), ``family``, ``probability`` and ``similarity``;
+    ``end`` in characters), ``family``, ``probability`` and ``similarity`` (1
+    where it names the licence);
     ``licenses`` are the different families, sorted; ``license`` is the family
     of the most probable statement, the first of equal ones. Null and empty
     texts, and texts without a confirmed statement, have a null ``license``.
