@@ -1,6 +1,7 @@
 """Secrets in texts: candidate strings, judged by a random forest.
 
-Anything that looks like a key is a candidate. A random forest, trained from
+Anything that looks like a key is a candidate, and so is whatever is assigned to
+a name such as "password" or stands as the password in an address. A random forest, trained from
 labelled findings, removes the false positives (checksums, card numbers, paths,
 long words, placeholders) by the candidate's length, its changes between kinds
 of characters, how much of it dictionary words cover, whether it is part of a
@@ -17,8 +18,19 @@ from pyspark.sql import functions as F
 
 from linklytics.llm.common import materialized, unused
 
-CANDIDATE = r"(?<![A-Za-z0-9+/_.@-])[A-Za-z0-9+/_.-]{14,}(?![A-Za-z0-9@])={0,2}"
 REDACTED = "[SECRET]"
+KEY_LIKE = r"(?<![A-Za-z0-9+/_.@-])[A-Za-z0-9+/_.-]{14,}(?![A-Za-z0-9@])={0,2}"
+# The text before a value that is assigned to a secret's name, up to an opening quote.
+NAMED = r"(?i:password|passwd|pwd|passphrase|secret|token|key)[\"']?\s{0,3}[=:]\s{0,3}"
+# The text before the password in an address such as scheme://user:password@host.
+IN_ADDRESS = r"://[^\s:/@]{0,60}:"
+# Values found by their context have any length and any signs. The short tests in front spare most places the long ones.
+CANDIDATE = "|".join([
+    rf"(?<=:)(?<={IN_ADDRESS})[^\s/\"'<>]{{1,200}}(?=@)",
+    rf"(?<=\")(?<=[=:]\s{{0,3}}\")(?<={NAMED}\")(?!\[SECRET\])[^\"\n]{{1,200}}(?=\")",
+    rf"(?<=')(?<=[=:]\s{{0,3}}')(?<={NAMED}')(?!\[SECRET\])[^'\n]{{1,200}}(?=')",
+    rf"(?<=[=:\s])(?<=[=:]\s{{0,3}})(?<={NAMED})(?!\[SECRET\])[^\s\"'=:][^\s\"']{{0,200}}(?<![,;.)\]}}>])",
+    KEY_LIKE])
 
 # Parts of ordinary names, which random strings seldom contain.
 DICTIONARY = """about access account address admin after align application array author base before black block body
@@ -36,8 +48,10 @@ thing this time title token tool track true type under update upload user value
 web white widget width window with word work world write year your""".split()
 SECRET_WORDS = ["password", "passwd", "pwd", "secret", "token", "api", "key", "auth", "bearer", "credential", "aws"]
 PLAIN_WORDS = ["sha", "md5", "commit", "checksum", "digest", "uuid", "hash", "order", "isbn", "card", "file", "path", "revision"]
+# Beginnings of values that stand for a secret without being one: variables, masks and instructions.
+PLACEHOLDER = r"^(?i:[<{*]|\$[{(]|\$[a-z_]+$|%[({]|x+$|your|example|(null|none|true|false|str|string)\b|(os|process|self|config|settings|env)\.|get)"
 FEATURES = ["length", "digits", "capitals", "changes", "letters_mixed", "variety", "hexadecimal", "covered", "slashes",
-            "dots", "dashes", "issuer", "assigned", "quoted", "secret_words", "plain_words"]
+            "dots", "dashes", "issuer", "assigned", "quoted", "secret_words", "plain_words", "signs", "named", "in_address", "placeholder"]
 
 
 def candidates(docs: DataFrame) -> DataFrame:
@@ -48,9 +62,12 @@ def candidates(docs: DataFrame) -> DataFrame:
     # Where each candidate starts: running sums of the lengths of gaps and candidates before it.
     starts = F.aggregate(F.sequence(F.lit(1), F.size("values")), F.array(F.lit(0)), lambda done, i: F.concat(done, F.array(
         F.element_at(done, -1) + F.length(F.element_at("gaps", i)) + F.length(F.element_at("values", i)))))
-    return cut.withColumn("starts", starts).select("doc_id", "gaps", "starts", F.posexplode("values").alias("i", "value")) \
+    # A long name directly before a value is a candidate itself, and still belongs to the text before the value.
+    gap = F.col("gaps")[F.col("i")]
+    before = F.when((F.col("i") > 0) & (F.length(gap) <= 4), F.concat(F.col("values")[F.col("i") - 1], gap)).otherwise(gap)
+    return cut.withColumn("starts", starts).select("doc_id", "gaps", "starts", "values", F.posexplode("values").alias("i", "value")) \
         .select("doc_id", (F.col("starts")[F.col("i")] + F.length(F.col("gaps")[F.col("i")])).alias("start"), "value",
-                F.lower(F.right(F.col("gaps")[F.col("i")], F.lit(40))).alias("before"),
+                F.lower(F.right(before, F.lit(40))).alias("before"),
                 F.lower(F.left(F.col("gaps")[F.col("i") + 1], F.lit(20))).alias("after"))
 
 
@@ -71,17 +88,21 @@ def with_features(found: DataFrame) -> DataFrame:
         "slashes": share("/"), "dots": share(r"\."), "dashes": share("[-_]"),
         "issuer": flag(value.rlike("^(AKIA|ASIA|ghp_|gho_|glpat-|sk_live_|sk-|xox[bp]-|AIza)")),
         "assigned": flag(F.col("before").rlike("[=:]\\s*[\"']?$")), "quoted": flag(F.col("before").rlike("[\"']$")),
-        "secret_words": words(SECRET_WORDS), "plain_words": words(PLAIN_WORDS)}
+        "secret_words": words(SECRET_WORDS), "plain_words": words(PLAIN_WORDS),
+        "signs": share("[^A-Za-z0-9]"), "named": flag(F.col("before").rlike(NAMED + "[\"']?$")),
+        "in_address": flag(F.col("before").rlike(IN_ADDRESS + "$") & F.col("after").startswith("@")),
+        "placeholder": flag(value.rlike(PLACEHOLDER))}
     return found.withColumns({name: column.cast("double") for name, column in columns.items()})
 
 
-def example_findings(spark: SparkSession, rows: int = 6000) -> DataFrame:
+def example_findings(spark: SparkSession, rows: int = 12_000) -> DataFrame:
     """Labelled findings that ship with the scanner: ``before``, ``value``, ``after`` and ``label`` (1: a secret).
 
     Each row fills one of the forms below with repeatable random characters.
     """
     hexadecimal, letters = "0123456789abcdef", "abcdefghijklmnopqrstuvwxyz"
     capitals, digits = letters.upper(), "0123456789"
+    mixed, signs = letters + capitals + digits, "$!#%&*^?+-_@"
     forms = [  # before, fixed beginning, alphabet, length, after, label
         ("password=", "", hexadecimal, 18, " ", 1), ("password: ", "", letters + capitals + digits, 16, " ", 1),
         ("db_passwd = '", "", letters + capitals + digits, 20, "'", 1), ("token = \"", "", hexadecimal, 40, "\" ", 1),
@@ -98,7 +119,19 @@ def example_findings(spark: SparkSession, rows: int = 6000) -> DataFrame:
         (" from ", "192.168.", "0123456789.", 9, " ", 0), (" of ", "80.169.", "0123456789.", 8, " the ", 0),
         ("see path ", "/usr/share/", letters, 12, "/", 0), ("file = \"", "static/images/", letters, 8, "\"", 0), ("from ", "docs/user-guide/", letters, 8, " ", 0),
         ("password=", "your_password_", "here", 4, " ", 0), ("token = \"", "example-token-", "value", 5, "\"", 0), ("key: ", "XXXXXXXXXXXX", "X", 8, " ", 0),
-        ("visit ", "www.example.com/page/", letters, 6, " ", 0), (" ", "well-known-state-of-", letters, 7, " ", 0)]
+        ("visit ", "www.example.com/page/", letters, 6, " ", 0), (" ", "well-known-state-of-", letters, 7, " ", 0),
+        # Values found by their context: short ones, ones with signs, and passwords in addresses.
+        ("password=", "", mixed, 13, " ", 1), ("password=", "", letters + digits, 8, " ", 1), ("pwd: ", "", mixed, 10, "\n", 1),
+        ("passwd = \"", "", mixed + signs, 12, "\"", 1), ("password=", "", mixed + signs, 18, " ", 1), ("password: ", "", mixed + signs * 2, 9, " ", 1),
+        ("secret = '", "", mixed + signs, 28, "'", 1), ("token=", "", mixed, 10, " ", 1), ("api_key: ", "", mixed, 12, " ", 1),
+        ("password=", "", letters, 9, " ", 1), ("password = \"", "", letters + "   ", 24, "\"", 1),
+        ("postgres://app:", "", mixed, 16, "@db.internal/x", 1), ("mysql://root:", "", letters + digits, 9, "@localhost:3306/", 1),
+        ("https://user:", "", mixed + signs, 14, "@host.example/", 1), ("redis://:", "", mixed, 24, "@cache:6379", 1), ("amqp://svc:", "", letters, 9, "@mq/", 1),
+        ("password: ", "", letters, 7, " ", 0), ("the key: ", "", letters, 5, " ", 0), ("token: ", "", letters, 4, " ", 0), ("key = ", "", digits, 2, " ", 0),
+        ("key=", "", letters, 5, ")", 0), ("token: ", "", letters, 9, " of ", 0), ("password=", "passwor", "d", 1, ", ", 0), ("token=", "toke", "n", 1, ")", 0),
+        ("password=", "${", capitals + "_", 10, "} ", 0), ("password: ", "<", letters, 8, "> ", 0), ("password=", "*******", "*", 2, " ", 0),
+        ("secret = ", "os.environ[", capitals, 8, "\"", 0), ("token = ", "get_token(", letters, 4, ")", 0), ("password = ", "Non", "e", 1, "\n", 0),
+        ("postgres://user:", "passwor", "d", 1, "@localhost/", 0), ("https://user:", "${", capitals, 8, "}@host/", 0)]
     table = spark.createDataFrame([(i, *f) for i, f in enumerate(forms)],
                                   "form int, before string, head string, alphabet string, size int, after string, label int")
     # The length varies by up to a quarter, so that the forest doesn't learn exact ones.
