@@ -201,8 +201,8 @@ def fit(corpus: DataFrame, labels: DataFrame, max_documents: int = 40_000, max_f
     """Learn from ``labels`` (doc_id, toxic 0/1) of ``corpus`` (doc_id, text), and from the characters of all its texts.
 
     The classifier is fitted on a bounded sample of about ``max_documents``
-    labelled documents, chosen by a hash of the id, of which near copies (those
-    that share the smallest hash of their words) count once. A word or word
+    labelled documents, chosen by a hash of the id, of which copies (up to case
+    and white space) count once. A word or word
     beginning weighs by the toxic and clean documents that have it; the
     logistic regression that turns a document's evidence into a probability
     sees each document with its own contribution taken out.
@@ -213,15 +213,14 @@ def fit(corpus: DataFrame, labels: DataFrame, max_documents: int = 40_000, max_f
     # The sample's ids are bounded, so they go to the texts and not the texts to them.
     sampled = F.broadcast(known.where(id_share(F.col("doc_id")) < share))
     chosen = corpus.select("doc_id", "text").where("text is not null").join(sampled, "doc_id").select(
-        F.col("toxic").cast("int"), "text", F.array_min(F.transform(
-            F.split(F.lower("text"), r"\s+"), lambda w: F.xxhash64(w))).alias("family"))
+        F.col("toxic").cast("int"), "text", F.xxhash64(F.trim(F.regexp_replace(F.lower("text"), r"\s+", " "))).alias("copy"))
 
     def restore(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         restorer = Restorer(characters)
         for batch in batches:
             yield pd.DataFrame({"toxic": batch["toxic"], "words": [list(features(restorer.text(t))) for t in batch["text"]]})
 
-    sample = materialized(chosen.dropDuplicates(["family", "toxic"]).select("toxic", "text")
+    sample = materialized(chosen.groupBy("copy", "toxic").agg(F.min("text").alias("text")).select("toxic", "text")
                           .mapInPandas(restore, "toxic int, words array<string>"))
     sizes = {r["toxic"]: r["count"] for r in sample.groupBy("toxic").count().collect()}
     toxic_docs, clean_docs = sizes.get(1, 0), sizes.get(0, 0)
