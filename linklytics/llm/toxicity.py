@@ -28,8 +28,9 @@ SYMBOLS = 27
 ORDER = 4
 LONGEST_TOKEN = 60
 
-_SPACED = re.compile(r"(?<![^\W_])[a-z0-9@$!|+](?:[ .\-_*]{1,3}[a-z0-9@$!|+](?![^\W_])){3,}")
+_SPACED = re.compile(r"(?<![^\W_])[a-z0-9@$!|+](?:[ .\-_*]{1,3}[a-z0-9@$!|+](?![^\W_])){2,}")
 _REPEATED = re.compile(r"([a-z])\1\1")
+_DOUBLED = re.compile(r"\b(?=[a-z]*?([a-z])\1)[a-z]{3,}\b")
 _DISGUISED = re.compile(r"[a-z0-9@$!|+(*._\-]+")
 _WORD = re.compile(r"[^\W\d_]{2,}")
 _EDGES = ".,;:?\"'[]{}<>%&#)"
@@ -131,7 +132,16 @@ class Restorer:
                                        for i in range(0, len(core), LONGEST_TOKEN))
         return self.known[core]
 
+    def spaced(self, m: re.Match) -> str:
+        # Three spaced digits or signs are more likely numbers than a word.
+        return self.read(m[0]) if re.search("[a-z]", m[0]) or len(re.findall(r"[^ .\-_*]", m[0])) > 3 else m[0]
+
     def text(self, text: str | None) -> str:
+        """The restored text in lower case.
+
+        Many ordinary words have a doubled letter, so such words stay, and
+        readings that differ from them follow at the end.
+        """
         low = (text or "").lower()
         if len(low) < 2:
             return low
@@ -141,14 +151,17 @@ class Restorer:
         single = word.copy()
         single[1:] &= ~word[:-1]
         single[:-1] &= ~word[1:]
-        if single.sum() > 3 and len(low) > 6:
+        if single.sum() > 2:
             near = np.flatnonzero(single)
-            if ((near[3:] - near[:-3]) <= 12).any():
-                low = _SPACED.sub(lambda m: self.read(m[0]), low)
+            if ((near[2:] - near[:-2]) <= 8).any():
+                low = _SPACED.sub(self.spaced, low)
         mixed = (kind[1:] != kind[:-1]) & word[1:] & word[:-1]
         repeated = (raw[2:] == raw[1:-1]) & (raw[1:-1] == raw[:-2]) & (kind[2:] == 1)
         if mixed.any() or repeated.any():
-            return " ".join(map(self.token, low.split()))
+            low = " ".join(map(self.token, low.split()))
+        if ((raw[1:] == raw[:-1]) & (kind[1:] == 1)).any():
+            doubled = {m[0] for m in _DOUBLED.finditer(low)}
+            low = " ".join([low, *sorted({self.read(w) for w in doubled} - doubled)])
         return low
 
 
