@@ -36,9 +36,11 @@ def utc_hour_start(c: str | Column) -> Column:
     return F.timestamp_micros(hours * F.lit(MICROS_PER_HOUR))
 
 
-def utc_text(c: str | Column, pattern: str) -> Column:
-    """Format a timestamp as UTC wall-clock text."""
-    return F.date_format(F.to_utc_timestamp(col(c), F.current_timezone()), pattern)
+def utc_text(c: str | Column) -> Column:
+    """A timestamp to the second as UTC text, e.g. 2024-03-31T02:30:00Z, whatever the session zone."""
+    seconds = F.floor(F.unix_micros(col(c)) / F.lit(1_000_000))
+    wall_clock = F.timestamp_add("SECOND", seconds, F.lit("1970-01-01 00:00:00").cast("timestamp_ntz"))
+    return F.concat(F.translate(wall_clock.cast("string"), " ", "T"), F.lit("Z"))
 
 
 def trim_space(c: str | Column) -> Column:

@@ -122,7 +122,7 @@ def parse_link_submissions(submissions: DataFrame, keep_secret: bool = False) ->
     staged = staged.withColumn(
         "_stamp", F.when(exp_text.rlike(EXPIRATION_PATTERN) & (seconds <= 59), stamp))
     exp_type = F.col("_exp_type")
-    exp_absent = exp_type.isNull() | (exp_type == "VOID") | (exp_text == "")
+    exp_absent = exp_type.isNull() | (exp_type == "VOID") | F.coalesce(exp_text == "", F.lit(False))
     status_type = F.col("_status_type")
     status_ok = status_type.isin(*NUMERIC_TYPES) | status_type.startswith("DECIMAL") | (status_type == "STRING")
     url, valid, secret = F.col("long_url"), F.col("_valid"), F.col("_secret")

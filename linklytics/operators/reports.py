@@ -184,7 +184,7 @@ def link_details(links: DataFrame, username: str | None = None,
     return owned.select(
         "username", "link_id", "url", "qr_code", "link_name", "link_tag",
         "link_description",
-        utc_text("created_at", "yyyy-MM-dd'T'HH:mm:ss'Z'").alias("created"))
+        utc_text("created_at").alias("created"))
 
 
 def _rank_values(counts: DataFrame, group: list[str]) -> DataFrame:

@@ -25,7 +25,7 @@ fields AS (
   FROM js),
 stamped AS (
   SELECT *,
-    exp_type IS NULL OR exp_type = 'NULL' OR exp_text = '' AS exp_absent,
+    exp_type IS NULL OR exp_type = 'NULL' OR coalesce(exp_text = '', false) AS exp_absent,
     CASE WHEN regexp_full_match(exp_text, '[0-9]{4}-[0-9]{2}-[0-9]{2}[T ][0-9]{2}:[0-9]{2}(:[0-9]{2})?')
       THEN timezone('UTC', CASE WHEN length(exp_text) = 16 THEN try_strptime(replace(exp_text, 'T', ' '), '%Y-%m-%d %H:%M')
                                  ELSE try_strptime(replace(exp_text, 'T', ' '), '%Y-%m-%d %H:%M:%S') END) END AS stamp

@@ -5,6 +5,8 @@ from __future__ import annotations
 import json
 import os
 
+import pytest
+
 from linklytics.operators import catalog
 from linklytics.plans import jobs
 from tests.helpers import link, table, ts
@@ -47,6 +49,15 @@ def test_parse_errors_and_types(spark):
     assert got[2]["long_url"] is None and got[2]["has_password"] is None
 
 
+@pytest.mark.parametrize("expiration", ["5", "1714566600", "true", "false", "[]", '["2024-05-01T12:30"]', "{}", "1.5"])
+def test_an_expiration_that_is_no_text_is_rejected(spark, expiration):
+    # Made-up request bodies.
+    subs = submissions(spark, ['{"longUrl": "https://x", "expiration": %s}' % e for e in (expiration, "null", '""')])
+    assert [r["error"] for r in catalog.parse_link_submissions(subs).orderBy("request_id").collect()] == ["bad_expiration", None, None]
+    made = catalog.create_links(subs, table(spark, "user_sessions", []), table(spark, "links", [link("a", seq=1)]))
+    assert [(r["status"], r["seq"]) for r in made.results.orderBy("request_id").collect()] == [("rejected", None), ("created", 2), ("created", 3)]
+
+
 def test_owner_from_live_session_only(spark):
     subs = table(spark, "link_submissions", [
         {"request_id": 1, "submitted_at": ts("2024-03-01T12:00:00"), "session_id": "s1", "body": "{}"},

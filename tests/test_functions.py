@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from linklytics.functions import addresses, agents, codes, html, urls
+from linklytics.functions.values import utc_text
 
 
 def one(spark, expr, value, kind="string"):
@@ -138,3 +141,14 @@ def test_latency_percentiles_match_exact_ranks(spark):
     assert got["requests"] == len(delays) and got["max_delay_s"] == 7200
     assert got["p50_delay_s"] == ordered[math.ceil(0.5 * len(ordered)) - 1]
     assert got["p95_delay_s"] == ordered[math.ceil(0.95 * len(ordered)) - 1]
+
+
+def test_utc_text_in_a_session_with_summer_time(spark):
+    stamps = [dt.datetime(2024, 3, 31, 2, 30, 5, 999999, dt.timezone.utc), dt.datetime(1969, 12, 31, 23, 59, 59, 1, dt.timezone.utc), None]
+    table = spark.createDataFrame([(s,) for s in stamps], "at timestamp")
+    spark.conf.set("spark.sql.session.timeZone", "Europe/Berlin")
+    try:
+        got = [r[0] for r in table.select(utc_text("at")).collect()]
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+    assert got == ["2024-03-31T02:30:05Z", "1969-12-31T23:59:59Z", None]
