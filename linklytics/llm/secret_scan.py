@@ -21,16 +21,18 @@ from linklytics.llm.common import materialized, unused
 REDACTED = "[SECRET]"
 KEY_LIKE = r"(?<![A-Za-z0-9+/_.@-])[A-Za-z0-9+/_.-]{14,}(?![A-Za-z0-9@])={0,2}"
 # The text before a value that is assigned to a secret's name, up to an opening quote.
-NAMED = r"(?i:password|passwd|pwd|passphrase|secret|token|key)[\"']?\s{0,3}[=:]\s{0,3}"
+NAMED = r"(?i:password|passwd|pwd|passphrase|secret|token|key)[\"']?\s{0,20}[=:]\s{0,3}"
 # The text before the password in an address such as scheme://user:password@host.
-IN_ADDRESS = r"://[^\s:/@]{0,60}:"
+IN_ADDRESS = r"://[^\s:/@]*:"
 # Values found by their context have any length and any signs. The short tests in front spare most places the long ones.
+# In an address the match begins with // and the user name, which ``candidates`` takes off again.
 CANDIDATE = "|".join([
-    rf"(?<=:)(?<={IN_ADDRESS})[^\s/\"'<>]{{1,200}}(?=@)",
-    rf"(?<=\")(?<=[=:]\s{{0,3}}\")(?<={NAMED}\")(?!\[SECRET\])[^\"\n]{{1,200}}(?=\")",
-    rf"(?<=')(?<=[=:]\s{{0,3}}')(?<={NAMED}')(?!\[SECRET\])[^'\n]{{1,200}}(?=')",
-    rf"(?<=[=:\s])(?<=[=:]\s{{0,3}})(?<={NAMED})(?!\[SECRET\])[^\s\"'=:][^\s\"']{{0,200}}(?<![,;.)\]}}>])",
+    r"(?<=:)//[^\s:/@]*+:[^\s/\"'<>]+(?=@)",
+    rf"(?<=\")(?<=[=:]\s{{0,3}}\")(?<={NAMED}\")(?!\[SECRET\])[^\"\n]++(?=\")",
+    rf"(?<=')(?<=[=:]\s{{0,3}}')(?<={NAMED}')(?!\[SECRET\])[^'\n]++(?=')",
+    rf"(?<=[=:\s])(?<=[=:]\s{{0,3}})(?<={NAMED})(?!\[SECRET\])[^\s\"'=:][^\s\"']*(?<![,;.)\]}}>])",
     KEY_LIKE])
+BLOCK = 256
 
 # Parts of ordinary names, which random strings seldom contain.
 DICTIONARY = """about access account address admin after align application array author base before black block body
@@ -54,21 +56,45 @@ FEATURES = ["length", "digits", "capitals", "changes", "letters_mixed", "variety
             "dots", "dashes", "issuer", "assigned", "quoted", "secret_words", "plain_words", "signs", "named", "in_address", "placeholder"]
 
 
-def candidates(docs: DataFrame) -> DataFrame:
-    """One row for each candidate: ``doc_id``, ``start``, ``value``, and the text close ``before`` and ``after``."""
+def _places(lengths: Column) -> Column:
+    """The sum of all lengths before each one, in blocks: place i is at [i / BLOCK][i % BLOCK].
+
+    Adding to one long array takes time that grows with the square of its size.
+    """
+    blocks = F.transform(F.sequence(F.lit(0), F.floor(F.size(lengths) / BLOCK).cast("int")),
+                         lambda b: F.slice(lengths, b * BLOCK + 1, BLOCK))
+    start = F.struct(F.lit(0).alias("done"), F.array().cast("array<array<int>>").alias("sums"))
+    sums = lambda done, block: F.aggregate(block, F.array(done), lambda s, n: F.concat(s, F.array(F.element_at(s, -1) + n)))
+    return F.aggregate(blocks, start, lambda made, block: F.struct(
+        F.aggregate(block, made["done"], lambda s, n: s + n).alias("done"),
+        F.concat(made["sums"], F.array(sums(made["done"], block))).alias("sums")))["sums"]
+
+
+def candidates(docs: DataFrame, *ids: str) -> DataFrame:
+    """One row for each candidate in ``docs``.
+
+    Returns the columns ``ids``, the candidate's number ``i`` in its text,
+    ``start``, ``value``, the text close ``before`` and ``after``, and ``kept``:
+    how many characters of the match belong to a user name.
+    """
     text = F.coalesce("text", F.lit(""))
-    cut = docs.select("doc_id", F.split(text, CANDIDATE, -1).alias("gaps"),
-                      F.regexp_extract_all(text, F.lit(CANDIDATE), F.lit(0)).alias("values")).where("size(values) > 0")
-    # Where each candidate starts: running sums of the lengths of gaps and candidates before it.
-    starts = F.aggregate(F.sequence(F.lit(1), F.size("values")), F.array(F.lit(0)), lambda done, i: F.concat(done, F.array(
-        F.element_at(done, -1) + F.length(F.element_at("gaps", i)) + F.length(F.element_at("values", i)))))
-    # A long name directly before a value is a candidate itself, and still belongs to the text before the value.
-    gap = F.col("gaps")[F.col("i")]
-    before = F.when((F.col("i") > 0) & (F.length(gap) <= 4), F.concat(F.col("values")[F.col("i") - 1], gap)).otherwise(gap)
-    return cut.withColumn("starts", starts).select("doc_id", "gaps", "starts", "values", F.posexplode("values").alias("i", "value")) \
-        .select("doc_id", (F.col("starts")[F.col("i")] + F.length(F.col("gaps")[F.col("i")])).alias("start"), "value",
-                F.lower(F.right(before, F.lit(40))).alias("before"),
-                F.lower(F.left(F.col("gaps")[F.col("i") + 1], F.lit(20))).alias("after"))
+    # The generators keep Spark from searching the text again for each use of the pieces.
+    cut = docs.select(*ids, F.inline(F.array(F.struct(F.split(text, CANDIDATE, -1).alias("gaps"),
+                                                      F.regexp_extract_all(text, F.lit(CANDIDATE), F.lit(0)).alias("matches")))))
+    steps = F.transform("matches", lambda m, i: F.length(F.col("gaps")[i]) + F.length(m))
+    placed = cut.where("size(matches) > 0").select(*ids, "gaps", "matches", F.inline(F.array(F.struct(_places(steps).alias("places")))))
+
+    def around(match: Column, i: Column) -> Column:
+        gap = F.col("gaps")[i]
+        # A long name directly before a value is a candidate itself, and still belongs to the text before the value.
+        joined = F.when((i > 0) & (F.length(gap) <= 4), F.concat(F.right(F.col("matches")[i - 1], F.lit(40)), gap)).otherwise(gap)
+        kept = F.when(match.startswith("//"), F.instr(match, ":")).otherwise(0)
+        return F.struct(i.alias("i"), (F.col("places")[F.floor(i / BLOCK).cast("int")][i % BLOCK] + F.length(gap) + kept).alias("start"),
+                        F.substring(match, kept + 1, F.length(match)).alias("value"),
+                        F.lower(F.right(F.concat(joined, F.when(kept > 0, F.lit("//:")).otherwise("")), F.lit(40))).alias("before"),
+                        F.lower(F.left(F.col("gaps")[i + 1], F.lit(20))).alias("after"), kept.alias("kept"))
+
+    return placed.select(*ids, F.inline(F.transform("matches", around)))
 
 
 def with_features(found: DataFrame) -> DataFrame:
@@ -120,6 +146,8 @@ def example_findings(spark: SparkSession, rows: int = 12_000) -> DataFrame:
         ("see path ", "/usr/share/", letters, 12, "/", 0), ("file = \"", "static/images/", letters, 8, "\"", 0), ("from ", "docs/user-guide/", letters, 8, " ", 0),
         ("password=", "your_password_", "here", 4, " ", 0), ("token = \"", "example-token-", "value", 5, "\"", 0), ("key: ", "XXXXXXXXXXXX", "X", 8, " ", 0),
         ("visit ", "www.example.com/page/", letters, 6, " ", 0), (" ", "well-known-state-of-", letters, 7, " ", 0),
+        # Signed web tokens of any length.
+        ("token=", "eyJ", mixed + "-_.", 240, " ", 1), ("bearer ", "eyJ", mixed + "-_.", 300, "\n", 1), ("id_token: \"", "eyJ", mixed + "-_.", 600, "\"", 1),
         # Values found by their context: short ones, ones with signs, and passwords in addresses.
         ("password=", "", mixed, 13, " ", 1), ("password=", "", letters + digits, 8, " ", 1), ("pwd: ", "", mixed, 10, "\n", 1),
         ("passwd = \"", "", mixed + signs, 12, "\"", 1), ("password=", "", mixed + signs, 18, " ", 1), ("password: ", "", mixed + signs * 2, 9, " ", 1),
@@ -164,33 +192,34 @@ def find_secrets(docs: DataFrame, model: RandomForestClassificationModel, min_sc
     findings leaks nothing. Texts that are null or empty, and texts without
     candidates, give no row; repeated documents give their findings again.
     """
-    return judge(candidates(docs), model).select(
+    return judge(candidates(docs, "doc_id"), model).select(
         "doc_id", "start", F.length("value").alias("length"), F.left("value", F.lit(4)).alias("preview"),
         F.sha2("value", 256).alias("sha256"), "score", (F.col("score") >= min_score).alias("is_secret"))
 
 
-def redact(text: Column, spans: Column, mark: str = REDACTED) -> Column:
-    """``text`` with ``mark`` in place of each span (``start``, ``length``); spans are sorted and don't overlap."""
-    start = F.struct(F.lit(0).alias("done"), F.lit("").alias("text"))
-    return F.aggregate(spans, start, lambda made, s: F.struct(
-        (s["start"] + s["length"]).alias("done"),
-        F.concat(made["text"], F.substring(text, made["done"] + 1, s["start"] - made["done"]), F.lit(mark)).alias("text")),
-        lambda made: F.concat(made["text"], F.substring(text, made["done"] + 1, F.length(text))))
+def redact(text: Column, verdicts: Column, mark: str = REDACTED) -> Column:
+    """``text`` with ``mark`` in place of each secret; ``verdicts`` has ``kept`` and ``secret`` of every candidate in order."""
+    matches = F.transform(F.regexp_extract_all(text, F.lit(CANDIDATE), F.lit(0)), lambda match, i: F.when(
+        verdicts[i]["secret"], F.concat(F.left(match, verdicts[i]["kept"]), F.lit(mark))).otherwise(match))
+    return F.array_join(F.zip_with(F.split(text, CANDIDATE, -1), matches, lambda gap, match: F.concat(gap, F.coalesce(match, F.lit("")))), "")
 
 
 def redact_secrets(docs: DataFrame, model: RandomForestClassificationModel, min_score: float = 0.5) -> DataFrame:
-    """``docs`` with every secret in ``text`` replaced by a mark, and ``n_chars`` of changed texts brought up to date."""
-    keyed = docs.select("doc_id", "text")
-    found = judge(candidates(keyed.withColumn("doc_id", F.struct("doc_id", F.xxhash64("text").alias("key")))), model) \
-        .where(F.col("score") >= min_score)
-    own_id, own_key, own_spans = (unused(docs, n) for n in ("span_id", "span_key", "spans"))
-    spans = materialized(found.groupBy("doc_id").agg(
-        F.sort_array(F.collect_set(F.struct("start", F.length("value").alias("length")))).alias(own_spans))
-        .select(F.col("doc_id.doc_id").alias(own_id), F.col("doc_id.key").alias(own_key), own_spans))
+    """``docs`` with every secret in ``text`` replaced by a mark, and ``n_chars`` of changed texts brought up to date.
+
+    Null and empty texts stay as they are, and so do texts without a secret.
+    """
+    own_id, own_key, own_verdicts = (unused(docs, n) for n in ("secret_id", "secret_key", "verdicts"))
+    keyed = docs.select("text", F.col("doc_id").alias(own_id), F.xxhash64("text").alias(own_key))
+    verdict = F.struct("i", "kept", (F.col("score") >= min_score).alias("secret"))
+    # A text's candidates are gathered without their values, and repeated documents count once.
+    verdicts = materialized(judge(candidates(keyed, own_id, own_key), model).groupBy(own_id, own_key)
+                            .agg(F.sort_array(F.collect_set(verdict)).alias(own_verdicts))
+                            .where(F.exists(own_verdicts, lambda v: v["secret"])))
     same = F.col("doc_id").eqNullSafe(F.col(own_id)) & (F.xxhash64("text") == F.col(own_key))
-    clean = F.when(F.col(own_spans).isNull(), F.col("text")).otherwise(redact(F.col("text"), F.col(own_spans)))
-    joined = docs.join(spans, same, "left").withColumn("text", clean)
+    clean = F.when(F.col(own_verdicts).isNull(), F.col("text")).otherwise(redact(F.col("text"), F.col(own_verdicts)))
+    joined = docs.join(verdicts, same, "left").withColumn("text", clean)
     if "n_chars" in docs.columns:
-        joined = joined.withColumn("n_chars", F.when(F.col(own_spans).isNull(), F.col("n_chars"))
+        joined = joined.withColumn("n_chars", F.when(F.col(own_verdicts).isNull(), F.col("n_chars"))
                                    .otherwise(F.length("text")).cast(docs.schema["n_chars"].dataType))
     return joined.select(*docs.columns)
