@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from linklytics.llm import (chat_format, decontamination, embedding_dedup, language_id, license_scan, secret_scan,
-                            simhash_dedup, source_mixing, toxicity, url_filters)
+from linklytics.llm import (chat_format, decontamination, embedding_dedup, exact_topk, language_id, license_scan, secret_scan,
+                            simhash_dedup, source_divergence, source_mixing, toxicity, url_filters)
 from linklytics.llm.common import id_fold
 
 TOXIC_FROM = 0.7
@@ -89,3 +89,13 @@ def mixed_documents(spark: SparkSession, root: str) -> DataFrame:
     """How many words of every document a mix with weighted sources takes."""
     mix = source_mixing.mix_sources(_table(spark, root, "documents"), SOURCE_WEIGHTS, MIX_SHARE, MAX_REPEATS)
     return mix.select("doc_id", "size", "source_size", "target", (F.col("copies") * F.col("size")).alias("taken"), "source", "copies")
+
+
+def nearest_vectors(spark: SparkSession, root: str) -> DataFrame:
+    """The ten highest inner products of every hundredth vector with all others."""
+    return exact_topk.top_matches(_table(spark, root, "embeddings"), F.col("vec_id") % 100 == 0)
+
+
+def source_differences(spark: SparkSession, root: str) -> DataFrame:
+    """How far the sources of each language differ in their words, and each source's most typical words."""
+    return source_divergence.compare_sources(_table(spark, root, "documents"))
