@@ -75,3 +75,26 @@ def in_all_parts(side: DataFrame, key: str, hot: list[str]) -> DataFrame:
         return side.withColumn(SIDE_PART, F.lit(0))
     parts = F.when(F.col(key).isin(hot), F.sequence(F.lit(0), F.lit(HOT_PARTS - 1))).otherwise(F.array(F.lit(0)))
     return side.withColumn(SIDE_PART, F.explode(parts))
+
+
+def latest_before(df: DataFrame, keys: list[str], order: list[str], value: Column, name: str) -> DataFrame:
+    """Add ``name``: the last non-null ``value`` among the earlier rows of the same group, for any group size.
+
+    Rows of a group follow ``order`` ascending, nulls first; it must be a total
+    order. As in ``number_within``, a large group is spread over many tasks.
+    Each task looks back within its own slice, and the last value of every
+    slice is handed on to the later ones.
+    """
+    ranged = written_once(df.withColumn("_lb_value", value).repartitionByRange(*keys, *order)).withColumn(_PART, F.spark_partition_id())
+    earlier = Window.partitionBy(_PART, *keys).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
+    local = ranged.withColumn(name, F.last("_lb_value", ignorenulls=True).over(earlier))
+    has_value = F.col("_lb_value").isNotNull()
+    ends = ranged.groupBy(_PART, *keys).agg(F.max_by(F.when(has_value, F.col("_lb_value")),
+                                                     F.when(has_value, F.struct(*order))).alias("_lb_end"))
+    slices_before = Window.partitionBy(*keys).orderBy(_PART).rowsBetween(Window.unboundedPreceding, -1)
+    side = [f"_lb_k{i}" for i in range(len(keys) + 1)]
+    handed = ends.withColumn("_lb_handed", F.last("_lb_end", ignorenulls=True).over(slices_before)) \
+                 .where(F.col("_lb_handed").isNotNull()) \
+                 .select(*[F.col(c).alias(n) for c, n in zip([_PART, *keys], side)], "_lb_handed")
+    same = reduce(lambda a, b: a & b, [F.col(c).eqNullSafe(F.col(n)) for c, n in zip([_PART, *keys], side)])
+    return local.join(handed, same, "left").select(*df.columns, F.coalesce(name, "_lb_handed").alias(name))
