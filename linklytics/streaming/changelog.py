@@ -16,6 +16,9 @@ from pyspark.sql import functions as F
 
 BATCH = "batch"
 COMPACTED = "_compacted"
+COMPACT_EVERY = 10
+# Files of each partition in a compacted copy.
+PARTS = 8
 
 
 def append_batch(batch: DataFrame, path: str, batch_id: int, *partitions: str) -> None:
@@ -68,7 +71,7 @@ def read(spark: SparkSession, path: str, schema: str) -> DataFrame:
     return spark.read.schema(full).parquet(folder).unionByName(log.where(F.col(BATCH) > until).select(*log.columns))
 
 
-def compact(spark: SparkSession, path: str, group: list[str], schema: str) -> None:
+def compact(spark: SparkSession, path: str, group: list[str], schema: str, *partitions: str) -> None:
     """Write the rows of each ``group``'s latest batch as a compacted copy, for readers to use instead of all batches.
 
     The last batch stays out, since a stream that restarts may write it again.
@@ -78,7 +81,15 @@ def compact(spark: SparkSession, path: str, group: list[str], schema: str) -> No
     if newest:
         until = newest - 1
         rows = _latest_rows(log.where(F.col(BATCH) <= until), group)
-        rows.write.parquet(join_path(path, COMPACTED, f"{until:020d}-{uuid.uuid4().hex}"))
+        if partitions:
+            rows = rows.repartition(*partitions, F.pmod(F.xxhash64(*group), F.lit(PARTS)))
+        rows.write.partitionBy(*partitions).parquet(join_path(path, COMPACTED, f"{until:020d}-{uuid.uuid4().hex}"))
+
+
+def compact_at_times(spark: SparkSession, batch_id: int, path: str, group: list[str], schema: str, *partitions: str) -> None:
+    """``compact`` before every COMPACT_EVERY-th batch, so that no batch reads more than the current rows and a few batches."""
+    if batch_id and batch_id % COMPACT_EVERY == 0:
+        compact(spark, path, group, schema, *partitions)
 
 
 def _latest_rows(log: DataFrame, group: list[str]) -> DataFrame:

@@ -113,13 +113,16 @@ def start_link_counts(spark: SparkSession, landing: str, links: DataFrame, outpu
     Every click counts once, however late it arrives. Copies of a click share
     its time, so a batch is compared with the stored click ids of its own
     months only. A batch reads what earlier batches stored and writes absolute
-    counts under its own number, so a replayed batch repeats itself.
+    counts under its own number, so a replayed batch repeats itself. What is
+    stored is compacted every few batches, so a batch doesn't become slower the
+    more came before it.
     """
     clicks = read_stream(spark, landing, "click_log", files_per_trigger)
     seen_path, counts_path, ranked_path = (changelog.join_path(output, p) for p in ("seen", "counts", "ranked"))
     keys = ["link_id", "dimension", "value"]
 
     def store(batch: DataFrame, batch_id: int) -> None:
+        compact_link_counts(spark, output, batch_id)
         earlier = F.col(changelog.BATCH) < batch_id
         arrived = batch.select("click_id", "link_id", F.trunc(utc_date("clicked_at"), "month").alias("click_month"),
                                *BREAKDOWN_DIMENSIONS) \
@@ -160,10 +163,19 @@ def read_ranked_lists(spark: SparkSession, output: str) -> DataFrame:
         "link_id", "dimension", "value", "clicks", "rank")
 
 
-def compact_link_counts(spark: SparkSession, output: str) -> None:
-    """Reduce the stored counts and lists to the current ones; the stream may go on meanwhile."""
-    changelog.compact(spark, changelog.join_path(output, "counts"), ["link_id", "dimension", "value"], COUNTS_SCHEMA)
-    changelog.compact(spark, changelog.join_path(output, "ranked"), ["link_id", "dimension"], RANKED_SCHEMA)
+def compact_link_counts(spark: SparkSession, output: str, batch_id: int | None = None) -> None:
+    """Reduce the stored counts and lists to the current ones, and the seen click ids to few files; the stream may go on meanwhile.
+
+    With a ``batch_id``, only when that batch's turn has come.
+    """
+    for name, group, schema, *partitions in [
+            ("seen", ["click_id"], SEEN_SCHEMA, "click_month"), ("counts", ["link_id", "dimension", "value"], COUNTS_SCHEMA),
+            ("ranked", ["link_id", "dimension"], RANKED_SCHEMA)]:
+        path = changelog.join_path(output, name)
+        if batch_id is None:
+            changelog.compact(spark, path, group, schema, *partitions)
+        else:
+            changelog.compact_at_times(spark, batch_id, path, group, schema, *partitions)
 
 
 def start_country_backfill(spark: SparkSession, landing: str, output: str, checkpoint: str,

@@ -13,8 +13,11 @@ from pyspark.sql import functions as F
 from linklytics.functions.codes import RESERVED_ROUTES
 from linklytics.operators.frames import latest_before
 from linklytics.operators.history import lookup_as_of
-from linklytics.streaming import live
-from tests.helpers import link, table, ts
+from linklytics.operators.catalog import current_catalog
+from linklytics.operators.clicks import backfill_click_countries
+from linklytics.operators.reports import BREAKDOWN_DIMENSIONS
+from linklytics.streaming import changelog, dashboard, live
+from tests.helpers import click, link, table, ts
 
 START = ts("2024-02-01T00:00:00")
 
@@ -92,20 +95,50 @@ def simulate(links, arrivals):
     return answers
 
 
+def arrive(spark, scratch, arrivals, names, rng, start, parts=3):
+    """Deal the rows over ``parts`` arrivals at random and restart the stream after each."""
+    landings = {name: os.path.join(scratch, name, "*") for name in names}
+    cuts = {name: [[] for _ in range(parts)] for name in names}
+    for name in names:
+        for row in arrivals[name]:
+            rng.choice(cuts[name]).append(row)
+    for i in range(parts):
+        for name in names:
+            table(spark, name, cuts[name][i]).coalesce(1).write.parquet(os.path.join(scratch, name, f"f{i}"))
+        start(landings, os.path.join(scratch, "out"), os.path.join(scratch, "ckpt")).awaitTermination()
+        yield i
+
+
 @pytest.mark.parametrize("seed", [1, 2])
 def test_live_lookups_in_any_order_of_arrival(spark, scratch, seed):
     links, arrivals, rng = world(seed)
-    landings = {name: os.path.join(scratch, name, "*") for name in live.INPUTS}
     static = table(spark, "links", links), table(spark, "user_sessions", SESSIONS)
-    cuts = {name: [[] for _ in range(3)] for name in live.INPUTS}
-    for name, rows in arrivals.items():
-        for row in rows:
-            rng.choice(cuts[name]).append(row)
-    for i in range(3):
-        for name in live.INPUTS:
-            table(spark, name, cuts[name][i]).coalesce(1).write.parquet(os.path.join(scratch, name, f"f{i}"))
-        live.start_live_lookups(spark, landings, *static, os.path.join(scratch, "out"), os.path.join(scratch, "ckpt")).awaitTermination()
+    for i in arrive(spark, scratch, arrivals, live.INPUTS, rng,
+                    lambda landings, *paths: live.start_live_lookups(spark, landings, *static, *paths)):
         if i == 1:
             live.compact_live_lookups(spark, os.path.join(scratch, "out"))
     got = {r["request_id"]: (utc(r["requested_at"]), *tuple(r)[2:]) for r in live.read_live_lookups(spark, os.path.join(scratch, "out")).collect()}
     assert got == simulate(links, arrivals)
+
+
+@pytest.mark.parametrize("seed", [3, 4])
+def test_dashboard_equals_a_recount_after_every_batch(spark, scratch, monkeypatch, seed):
+    monkeypatch.setattr(changelog, "COMPACT_EVERY", 2)
+    links, arrivals, rng = world(seed)
+    labels = lambda: {"browser": rng.choice(["X", "Y", None]), "os": rng.choice(["W", ""]), "country": rng.choice(["A", None]), "referrer": None}
+    clicks = [click(i, rng.choice("aaaabcdefghijklmnopqrs"), clicked_at=minute(i % 100), **labels()) for i in range(200)]
+    arrivals |= {"click_log": clicks + clicks[:30], "country_patches": [
+        {"click_id": rng.randrange(220), "looked_up_at": minute(rng.randrange(5)), "country": rng.choice(["A", "B", "C", None])} for _ in range(150)]}
+    static = table(spark, "links", links), table(spark, "user_sessions", SESSIONS)
+    for _ in arrive(spark, scratch, arrivals, dashboard.INPUTS, rng,
+                    lambda landings, *paths: dashboard.start_owner_dashboard(spark, landings, *static, *paths)):
+        so_far = {name: spark.read.parquet(os.path.join(scratch, name, "*")) for name in dashboard.INPUTS}
+        owned = current_catalog(static[0], so_far["link_submissions"], static[1], so_far["link_changes"]).links \
+            .where("username <> ''").select("link_id", "username")
+        log = backfill_click_countries(so_far["click_log"], so_far["country_patches"]).join(owned, "link_id")
+        want = log.unpivot(["username"], BREAKDOWN_DIMENSIONS, "dimension", "value").where("value is not null") \
+            .groupBy("username", "dimension", "value").count().unionByName(
+                owned.join(log.select("link_id", F.lit(1).alias("n")), "link_id", "left").groupBy("username", F.lit("link").alias("dimension"), F.col("link_id").alias("value"))
+                .agg(F.count("n").alias("count")))
+        got = dashboard.read_owner_dashboard(spark, os.path.join(scratch, "out"))
+        assert sorted(map(tuple, got.collect())) == sorted(map(tuple, want.collect()))
