@@ -12,7 +12,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from linklytics.functions.values import blank_to_null, is_set
-from linklytics.operators.frames import latest_before
+from linklytics.operators.clicks import distinct_clicks
+from linklytics.operators.frames import latest_before, written_once
+from linklytics.operators.opengraph import page_previews
 
 EVENT = "event"
 
@@ -64,3 +66,24 @@ def lookup_as_of(requests: DataFrame, catalog: DataFrame, changes: DataFrame) ->
     return as_of(asked.withColumn("_", F.lit(0)), versions, "link_code", "now").select(
         F.col("id").alias("request_id"), F.col("at").alias("requested_at"), "link_code", found.alias("found"),
         F.when(found, F.col("now.username")).alias("username"), F.when(found, F.col("now.url")).alias("url"))
+
+
+def preview_at_click(links: DataFrame, changes: DataFrame, click_log: DataFrame, pages: DataFrame) -> DataFrame:
+    """Clicks of each link by the preview that its destination page had at the time.
+
+    A click's destination is the link's URL at that moment, and its preview the
+    latest snapshot of exactly that URL. Clicks before the first snapshot form
+    the link's row without a page; clicks on removed links are left out. Only
+    pages that were in effect at some click are parsed.
+    """
+    catalog = links.select("link_id", "username", "url", F.lit(None).cast("timestamp").alias("born_at"))
+    clicks = distinct_clicks(click_log, "link_id", "clicked_at").select(
+        "link_id", F.col("clicked_at").alias("at"), F.col("click_id").alias("id"), F.lit(0).alias("_"))
+    sent = as_of(clicks, link_versions(catalog, changes), "link_id", "now").where("now.found") \
+        .select(F.col("now.url").alias("url"), "at", "id", "link_id")
+    snapshots = pages.select("url", F.col("fetched_at").alias("at"), F.col("page_id").alias("id"), F.col("page_id").alias("value"))
+    counts = written_once(as_of(sent, snapshots, "url", "page_id").groupBy("link_id", "page_id").agg(F.count("*").alias("clicks")))
+    shown = pages.join(counts.select("page_id"), "page_id", "left_semi")
+    previews = page_previews(shown).select("page_id", "title", F.get("images", F.lit(0))["url"].alias("image_url")) \
+        .join(shown.select("page_id", "fetched_at"), "page_id")
+    return counts.join(previews, "page_id", "left").select("link_id", "page_id", "fetched_at", "title", "image_url", "clicks")

@@ -20,7 +20,7 @@ from linklytics.operators.enrich import (
     with_agent_labels, with_client_ip, with_country, with_link_code,
     with_mobile_type,
 )
-from linklytics.operators.frames import in_all_parts, most_frequent, row_part
+from linklytics.operators.frames import fits_broadcast, in_all_parts, most_frequent, row_part, written_once
 
 HOME_URL = "https://home.example/"
 DEFAULT_STATUS = 308
@@ -35,16 +35,13 @@ DEVICE_ROUTES = [
     ("desktop_url", lambda r: F.lit(True)),
 ]
 
-REQUEST_FEATURES = ["request_id", "requested_at", "link_code", "password_ok", "referrer", "client_ip",
-                    "mobile_type", "is_mobile"]
-AGENT_LABELS = ["browser", "os", "device_type"]
+# What a request's client can be asked for, with the columns it takes; a query names what it needs.
+ADDRESS, DEVICE, LABELS, REFERRER, AGENT = "address", "device", "labels", "referrer", "agent"
+CLIENT_COLUMNS = {ADDRESS: [("client_ip", "string")], DEVICE: [("mobile_type", "string"), ("is_mobile", "boolean")],
+                  LABELS: [("browser", "string"), ("os", "string"), ("device_type", "string")],
+                  REFERRER: [("referrer", "string")], AGENT: [("user_agent", "string")]}
 
-RESOLVE_COLUMNS = ["requested_at", "path", "user_agent", "x_forwarded_for", "remote_addr", "x_real_ip",
-                   "referrer", "password_ok"]
-
-LINK_FIELDS = ["username", "url", "http_status", "expires_at", "fallback_url", "protected",
-               "has_block_list", "android_deep_link", "play_store_link",
-               "ios_deep_link", "mobile_url", "desktop_url"]
+CLICK_NEEDS = (ADDRESS, DEVICE, LABELS, REFERRER)
 
 
 def extract_link_codes(requests: DataFrame) -> DataFrame:
@@ -110,34 +107,48 @@ def _device_target(r) -> tuple[Column, Column]:
     return kind.otherwise(F.lit("url")), url.otherwise(r["url"])
 
 
-def resolve(requests: DataFrame, links: DataFrame, link_expirations: DataFrame | None,
-            country_blocks: DataFrame | None, geo_ranges: DataFrame | None, country_names: DataFrame | None,
-            home_url: str = HOME_URL, deduplicate: bool = True, cache_dimensions: bool = False,
-            agent_labels: bool = False) -> DataFrame:
-    """Every coded request with its link settings, each rule's verdict, the
-    outcome, target and status. Works on a stream as well when
-    ``deduplicate`` is False and the stream is deduplicated upstream; a
-    stream passes ``cache_dimensions`` so the static sides are built once
-    instead of once per micro-batch. ``agent_labels`` adds browser, os and
-    device_type, which the click log needs. Steps that don't depend on the
-    visitor's country pass no ``geo_ranges``, and then no address is located."""
+def request_details(requests: DataFrame, geo_ranges: DataFrame | None = None, country_names: DataFrame | None = None,
+                    needs: tuple[str, ...] = (DEVICE,), deduplicate: bool = True, cache_dimensions: bool = False) -> DataFrame:
+    """Every coded request once, with those details of its client that ``needs`` names; others are NULL.
+
+    An address is located only if ``geo_ranges`` are given.
+    """
     coded = with_link_code(requests).where(F.col("link_code").isNotNull())
-    hot = [] if requests.isStreaming else most_frequent(coded, "link_code")
-    coded = with_mobile_type(with_client_ip(coded))
-    features = list(REQUEST_FEATURES)
-    if agent_labels:
-        coded = with_agent_labels(coded)
-        features += AGENT_LABELS
-    coded = coded.select(*features)
+    for need, add in ((ADDRESS, with_client_ip), (DEVICE, with_mobile_type), (LABELS, with_agent_labels)):
+        if need in needs:
+            coded = add(coded)
+    coded = coded.select("request_id", "requested_at", "link_code", "password_ok", *[c for need in needs for c, _ in CLIENT_COLUMNS[need]])
     if deduplicate:
         # Copies are identical, so deduplicating the derived values is exact
         # and shuffles short labels rather than agent and header texts.
         coded = coded.distinct()
+    coded = coded.withColumns({c: F.lit(None).cast(kind) for need, columns in CLIENT_COLUMNS.items() if need not in needs for c, kind in columns})
     if geo_ranges is None:
-        coded = coded.withColumns({c: F.lit(None).cast("string") for c in ("country_code", "country_name")})
-    else:
-        coded = with_country(coded, geo_ranges, country_names, cache=cache_dimensions)
-    coded = coded.withColumn("_part", row_part("link_code", "request_id", hot))
+        return coded.withColumns({c: F.lit(None).cast("string") for c in ("country_code", "country_name")})
+    return with_country(coded, geo_ranges, country_names, cache=cache_dimensions)
+
+
+def resolve(requests: DataFrame, links: DataFrame, link_expirations: DataFrame | None,
+            country_blocks: DataFrame | None, geo_ranges: DataFrame | None, country_names: DataFrame | None,
+            home_url: str = HOME_URL, needs: tuple[str, ...] = (ADDRESS, DEVICE), deduplicate: bool = True,
+            cache_dimensions: bool = False, hot: list[str] | None = None) -> DataFrame:
+    """Every coded request with its link settings, each rule's verdict, the
+    outcome, target and status. Works on a stream as well when
+    ``deduplicate`` is False and the stream is deduplicated upstream; a
+    stream passes ``cache_dimensions`` so the static sides are built once
+    instead of once per micro-batch. ``hot`` names codes that get a large share
+    of the requests, which a stream can't find out by itself."""
+    details = request_details(requests, geo_ranges, country_names, needs, deduplicate, cache_dimensions)
+    if hot is None:
+        hot = [] if requests.isStreaming or fits_broadcast(links) else most_frequent(with_link_code(requests), "link_code")
+    return decide(details, links, link_expirations, country_blocks, home_url, cache_dimensions, hot)
+
+
+def decide(details: DataFrame, links: DataFrame, link_expirations: DataFrame | None, country_blocks: DataFrame | None,
+           home_url: str = HOME_URL, cache_dimensions: bool = False, hot: list[str] | None = None) -> DataFrame:
+    """The rules' verdicts for requests from ``request_details``; rows of the codes in ``hot`` are spread over several tasks."""
+    hot = hot or []
+    coded = details.withColumn("_part", row_part("link_code", "request_id", hot))
     settings = link_settings(links, link_expirations, country_blocks)
     if cache_dimensions:
         settings = settings.persist()
@@ -219,7 +230,7 @@ def route_by_device(resolved: DataFrame) -> DataFrame:
 
 def build_click_log(resolved: DataFrame) -> DataFrame:
     """Enriched click rows of the served redirects of owned links (from a
-    resolution made with ``agent_labels=True``)."""
+    resolution made with the needs CLICK_NEEDS)."""
     clicks = resolved.where("log_click")
     return clicks.select(
         F.col("request_id").alias("click_id"), F.col("link_code").alias("link_id"),
@@ -277,16 +288,18 @@ def rule_change_impact(requests: DataFrame, before: DataFrame, after: DataFrame,
                        geo_ranges: DataFrame, country_names: DataFrame) -> DataFrame:
     """Requests whose outcome, target or status differs between two catalogs.
 
-    Only requests for a changed code can resolve differently, so both
-    resolutions run over those requests alone.
+    Only requests for a changed code can resolve differently. They are found and
+    described once, and both catalogs decide on that copy.
     """
     changed = changed_link_ids(before, after)
     coded = with_link_code(requests)
     affected = coded.join(changed, coded["link_code"] == changed["link_id"], "left_semi").drop("link_code")
+    details = written_once(request_details(affected, geo_ranges, country_names, (ADDRESS, DEVICE)))
+    hot = [] if fits_broadcast(before) else most_frequent(details, "link_code")
 
     def run(links: DataFrame) -> DataFrame:
-        return resolve(affected, links, link_expirations, country_blocks, geo_ranges, country_names).select("request_id", "link_code", "outcome", "target_url",
-                                                 "final_status")
+        return decide(details, links.join(changed, "link_id", "left_semi"), link_expirations, country_blocks, hot=hot) \
+            .select("request_id", "link_code", "outcome", "target_url", "final_status")
 
     old, new = run(before).alias("o"), run(after).alias("n")
     joined = old.join(new, "request_id")

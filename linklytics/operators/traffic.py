@@ -91,3 +91,17 @@ def lost_click_audit(requests: DataFrame, resolved: DataFrame, click_log: DataFr
     both = served.unionByName(stored).groupBy("link_id", "click_date").agg(
         F.sum("served").alias("served"), F.sum("stored").alias("stored"))
     return both.where("served <> stored").withColumn("missing", F.col("served") - F.col("stored"))
+
+
+def destination_sites(resolved: DataFrame) -> DataFrame:
+    """The sites that visitors are really sent to, with the requests, links and owners behind each.
+
+    Covers device and fallback addresses. Requests are summed per link first, so
+    a busy site doesn't gather all its requests in one task.
+    """
+    sent = resolved.where(F.col("outcome").isin("redirected", "fallback") & F.col("target_url").isNotNull())
+    per_link = sent.groupBy(referrer_host("target_url").alias("host"), "link_code").agg(
+        F.count("*").alias("requests"), F.first("username").alias("username"), F.min("requested_at").alias("first_at"), F.max("requested_at").alias("last_at"))
+    return per_link.groupBy("host").agg(
+        F.sum("requests").alias("requests"), F.count("*").alias("links"), F.count_distinct("username").alias("owners"),
+        F.min("first_at").alias("first_at"), F.max("last_at").alias("last_at"))

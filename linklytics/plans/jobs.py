@@ -232,10 +232,10 @@ def append_served_clicks(spark: SparkSession, requests: DataFrame, links: DataFr
                          geo_ranges: DataFrame, country_names: DataFrame, log_path: str) -> int:
     """Resolve a batch of logged requests and append the served clicks of owned
     links to the date-partitioned click log; a rerun appends nothing twice."""
-    from linklytics.operators.redirects import build_click_log, resolve
+    from linklytics.operators.redirects import CLICK_NEEDS, build_click_log, resolve
     from linklytics.sources.sinks import append_clicks
     clicks = build_click_log(resolve(requests, links, link_expirations, country_blocks,
-                                     geo_ranges, country_names, agent_labels=True))
+                                     geo_ranges, country_names, needs=CLICK_NEEDS))
     existing = spark.read.parquet(log_path) if exists(spark, log_path) else None
     return append_clicks(clicks, log_path, existing)
 
@@ -253,3 +253,20 @@ def export_owner_reports(links: DataFrame, click_log: DataFrame, path: str) -> N
 def export_page_previews(pages: DataFrame, path: str) -> None:
     from linklytics.operators.opengraph import page_previews
     export_documents(page_previews(pages), path)
+
+
+# ------------------------------------------------------------ repairs
+
+def write_repaired_catalog(links: DataFrame, link_expirations: DataFrame, country_blocks: DataFrame, root: str) -> None:
+    """Write the repaired catalog to a new folder, with clean country blocks and, set aside, rows whose link doesn't exist."""
+    from linklytics.operators.repair import repair_catalog
+    from linklytics.sources.sinks import write_snapshot
+    repaired = repair_catalog(links, link_expirations, country_blocks)
+    for name in ("links", "country_blocks", "orphan_blocks", "orphan_expirations"):
+        write_snapshot(getattr(repaired, name), os.path.join(root, name))
+
+
+def write_restored_clicks(restored: DataFrame, path: str) -> None:
+    """Write a restored click history (``restore_clicks``) to a new folder."""
+    from linklytics.sources.sinks import write_snapshot
+    write_snapshot(restored, path)

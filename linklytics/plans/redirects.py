@@ -9,20 +9,20 @@ from linklytics.sources import read_table
 
 
 def resolved_requests(spark: SparkSession, root: str, links: DataFrame | None = None,
-                      agent_labels: bool = False) -> DataFrame:
+                      needs: tuple[str, ...] = (rd.ADDRESS, rd.DEVICE)) -> DataFrame:
     """The full resolution of the request log against the catalog (or ``links``)."""
     return rd.resolve(read_table(spark, root, "redirect_requests"),
                       links if links is not None else read_table(spark, root, "links"),
                       read_table(spark, root, "link_expirations"),
                       read_table(spark, root, "country_blocks"),
                       read_table(spark, root, "geo_ranges"),
-                      read_table(spark, root, "country_names"), agent_labels=agent_labels)
+                      read_table(spark, root, "country_names"), needs=needs)
 
 
-def link_rules(spark: SparkSession, root: str) -> DataFrame:
+def link_rules(spark: SparkSession, root: str, *needs: str) -> DataFrame:
     """Resolution by the links' own settings alone, for steps that don't depend on the visitor's country."""
     return rd.resolve(read_table(spark, root, "redirect_requests"), read_table(spark, root, "links"),
-                      read_table(spark, root, "link_expirations"), None, None, None)
+                      read_table(spark, root, "link_expirations"), None, None, None, needs=needs)
 
 
 def extract_link_codes(spark: SparkSession, root: str) -> DataFrame:
@@ -46,7 +46,7 @@ def apply_password_gate(spark: SparkSession, root: str) -> DataFrame:
 
 
 def route_by_device(spark: SparkSession, root: str) -> DataFrame:
-    return rd.route_by_device(link_rules(spark, root))
+    return rd.route_by_device(link_rules(spark, root, rd.DEVICE))
 
 
 def resolve_redirects(spark: SparkSession, root: str) -> DataFrame:
@@ -54,7 +54,7 @@ def resolve_redirects(spark: SparkSession, root: str) -> DataFrame:
 
 
 def build_click_log(spark: SparkSession, root: str) -> DataFrame:
-    return rd.build_click_log(resolved_requests(spark, root, agent_labels=True))
+    return rd.build_click_log(resolved_requests(spark, root, needs=rd.CLICK_NEEDS))
 
 
 def outcome_counts_per_link(spark: SparkSession, root: str) -> DataFrame:

@@ -14,8 +14,8 @@ from pyspark.sql.streaming import StreamingQuery
 
 from linklytics.functions.values import utc_date
 from linklytics.operators.clicks import CLICK_COLUMNS, distinct_clicks
-from linklytics.operators.frames import number_within
-from linklytics.operators.redirects import build_click_log, resolve
+from linklytics.operators.frames import fits_broadcast, most_frequent, number_within
+from linklytics.operators.redirects import CLICK_NEEDS, build_click_log, resolve
 from linklytics.operators.reports import BREAKDOWN_DIMENSIONS
 from linklytics.sources.schemas import SCHEMAS
 from linklytics.sources.tables import read_stream
@@ -41,13 +41,16 @@ def _trigger(writer, trigger: dict | None):
 
 def served_clicks(requests: DataFrame, links: DataFrame, link_expirations: DataFrame,
                   country_blocks: DataFrame, geo_ranges: DataFrame, country_names: DataFrame,
-                  lateness: str = REQUEST_LATENESS) -> DataFrame:
+                  lateness: str = REQUEST_LATENESS, history: DataFrame | None = None) -> DataFrame:
     """Click rows of a request stream; a request delivered twice within the
-    lateness bound is dropped by checkpointed state."""
+    lateness bound is dropped by checkpointed state. The most clicked codes of
+    ``history``, a stored click log, are spread over several tasks each, where
+    the catalog is too large to be sent to every task."""
+    hot = [] if history is None or fits_broadcast(links) else most_frequent(history, "link_id")
     deduped = (requests.withWatermark("requested_at", lateness)
                .dropDuplicatesWithinWatermark(["request_id"]))
     resolved = resolve(deduped, links, link_expirations, country_blocks, geo_ranges,
-                       country_names, deduplicate=False, cache_dimensions=True, agent_labels=True)
+                       country_names, deduplicate=False, cache_dimensions=True, needs=CLICK_NEEDS, hot=hot)
     return build_click_log(resolved)
 
 
@@ -55,11 +58,12 @@ def start_click_log(spark: SparkSession, landing: str, links: DataFrame,
                     link_expirations: DataFrame, country_blocks: DataFrame,
                     geo_ranges: DataFrame, country_names: DataFrame, output: str,
                     checkpoint: str, files_per_trigger: int | None = None,
-                    trigger: dict | None = None) -> StreamingQuery:
+                    trigger: dict | None = None, history: DataFrame | None = None) -> StreamingQuery:
     """Resolve arriving requests and append served clicks of owned links to a
-    click log partitioned by UTC date."""
+    click log partitioned by UTC date. ``history`` is a stored click log that
+    tells which codes are busy."""
     requests = read_stream(spark, landing, "redirect_requests", files_per_trigger)
-    clicks = served_clicks(requests, links, link_expirations, country_blocks, geo_ranges, country_names)
+    clicks = served_clicks(requests, links, link_expirations, country_blocks, geo_ranges, country_names, history=history)
     # A date's rows go to few writers, so that files stay few, but never to a single one.
     dated = clicks.withColumn("click_date", utc_date("clicked_at")) \
         .repartition("click_date", F.pmod("click_id", F.lit(WRITERS_PER_DATE)))
@@ -80,12 +84,12 @@ def start_hourly_clicks(spark: SparkSession, landing: str, links: DataFrame,
                         link_expirations: DataFrame, country_blocks: DataFrame,
                         geo_ranges: DataFrame, country_names: DataFrame, output: str,
                         checkpoint: str, files_per_trigger: int | None = None,
-                        trigger: dict | None = None) -> StreamingQuery:
+                        trigger: dict | None = None, history: DataFrame | None = None) -> StreamingQuery:
     """Served clicks per link and UTC hour of request time, late requests
     counted in their own hour. Hour windows leave state once the watermark
     passes them."""
     requests = read_stream(spark, landing, "redirect_requests", files_per_trigger)
-    clicks = served_clicks(requests, links, link_expirations, country_blocks, geo_ranges, country_names)
+    clicks = served_clicks(requests, links, link_expirations, country_blocks, geo_ranges, country_names, history=history)
     hourly = (clicks.groupBy("link_id", F.window("clicked_at", "1 hour"))
               .agg(F.count(F.lit(1)).alias("clicks"))
               .select("link_id", F.col("window.start").alias("hour_start"), "clicks"))

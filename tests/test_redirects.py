@@ -44,7 +44,7 @@ def test_every_outcome(spark):
         request(11, "/open", ua=IPHONE), request(12, "/anon"), request(13, "/dk", ua=IPHONE),
         request(13, "/dk", ua=IPHONE), request(14, "/favicon.ico"), request(15, "/old", at="2024-01-10T00:00:00"),
     ])
-    resolved = rd.resolve(reqs, *world(spark), agent_labels=True)
+    resolved = rd.resolve(reqs, *world(spark), needs=rd.CLICK_NEEDS)
     got = {r["request_id"]: r for r in rd.resolve_redirects(resolved).collect()}
     assert 14 not in got and len(got) == 15
     assert got[16]["country_code"] is None and got[2]["country_code"] == "AA"
