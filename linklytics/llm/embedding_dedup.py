@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from linklytics.llm.common import connected_components, materialized
 
 LEAST_NEAREST = 6
-LIST_ROWS = 400
+LIST_ROWS = 150
 CELL_ROWS = 1000
 SCORES_AT_ONCE = 4_000_000
 
@@ -35,17 +35,35 @@ def pivots(dimension: int, count: int) -> np.ndarray:
     return points / np.linalg.norm(points, axis=1, keepdims=True)
 
 
-def index_size(rows: int) -> tuple[int, int]:
+def index_size(rows: int, closeness: float = 0.9) -> tuple[int, int]:
     """How many pivots there are, and how many of the nearest ones describe a vector.
 
     Pivots grow with the root of the rows, so that an inverted list holds some
     hundred vectors at every size. The denser the pivots, the more the nearest
-    ones of two close vectors differ; one more for each fourfold number of
-    pivots keeps the recall.
+    ones of two close vectors differ, and all the more the smaller the cosine
+    (``closeness``) is that close vectors have. More nearest pivots keep the recall.
     """
-    lists = rows * LEAST_NEAREST * (LEAST_NEAREST - 1) / 2 / LIST_ROWS
-    count = int(max(2 * LEAST_NEAREST, (2 * lists) ** 0.5))
-    return count, LEAST_NEAREST + max(0, ceil(log(count / 120, 4)))
+    # Fitted to simulated pairs: for cosines from 0.6 to 0.9, about 95 % or more share two pivots.
+    sparse = 30 + 90 * max(0.0, closeness - 0.8) / 0.1
+    nearest = LEAST_NEAREST
+    for _ in range(4):
+        count = int(max(2 * LEAST_NEAREST, nearest * (rows / LIST_ROWS) ** 0.5))
+        nearest = LEAST_NEAREST + max(0, ceil(11 * (1 - closeness) * log(count / sparse, 4)))
+    return count, min(count // 2, nearest)
+
+
+def mean_directions(vectors: DataFrame) -> dict[int, np.ndarray]:
+    """The mean of all unit vectors in column ``vector``, for each vector length."""
+
+    def add(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            sizes = batch["vector"].map(len)
+            for size, own in batch["vector"].groupby(sizes):
+                yield pd.DataFrame({"size": size, "n": len(own), "place": np.arange(size), "total": _unit(own).sum(axis=0)})
+
+    sums = vectors.select("vector").mapInPandas(add, "size int, n bigint, place int, total double") \
+        .groupBy("size", "place").agg((F.sum("total") / F.sum("n")).alias("mean")).orderBy("size", "place").toPandas()
+    return {int(size): own["mean"].to_numpy() for size, own in sums.groupby("size")}
 
 
 def usable(vector: Column) -> Column:
@@ -73,7 +91,13 @@ def rank_pivots(unit: np.ndarray, count: int, nearest: int) -> np.ndarray:
     return np.concatenate(found)
 
 
-def nearest_pivots(vector: Column, count: int, nearest: int) -> Column:
+def spread(unit: np.ndarray, mean: np.ndarray) -> np.ndarray:
+    """Directions as seen from the mean, so that vectors that all point one way still see different pivots."""
+    apart = unit - mean
+    return apart / np.maximum(np.linalg.norm(apart, axis=1, keepdims=True), 1e-12)
+
+
+def nearest_pivots(vector: Column, count: int, nearest: int, means: dict[int, np.ndarray]) -> Column:
     """Numbers of the closest pivots, closest first."""
 
     @F.pandas_udf("array<int>")
@@ -82,7 +106,7 @@ def nearest_pivots(vector: Column, count: int, nearest: int) -> Column:
         sizes = vectors.map(len).to_numpy()
         for size in np.unique(sizes):
             rows = np.flatnonzero(sizes == size)
-            for row, order in zip(rows, rank_pivots(_unit(vectors.iloc[rows]), count, nearest)):
+            for row, order in zip(rows, rank_pivots(spread(_unit(vectors.iloc[rows]), means[int(size)]), count, nearest)):
                 found[row] = order
         return pd.Series(found)
 
@@ -154,11 +178,12 @@ def group_near_vectors(vectors: DataFrame, threshold: float = 0.9) -> DataFrame:
     is at least ``threshold``; only verified links count. Vectors that are null
     or zero, or hold null or non-finite components, link with nothing and are
     groups of their own. Equal vectors are compared once and count as often as
-    they occur. A list with many vectors is cut into blocks and each pair of
+    they occur. Vectors of one model often share a direction; pivots are therefore
+    ranked as seen from the mean of all vectors. A list with many vectors is cut into blocks and each pair of
     blocks is one unit of work, so no list has to fit one task; links are
     counted there and never written out pair by pair. Rows that repeat a vec_id
-    are separate vectors. The pivots are directions fixed by the vector length,
-    so the index needs no fitting. Of the pairs at a cosine of exactly 0.9 it
+    are separate vectors. The pivots are directions fixed by the vector length;
+    only the mean is fitted, on all vectors. Of the pairs at a cosine of exactly 0.9 it
     finds 95 % or more at every number of pivots up to 8,000, which is enough
     for billions of vectors, and nearly all pairs above 0.95.
     """
@@ -168,10 +193,15 @@ def group_near_vectors(vectors: DataFrame, threshold: float = 0.9) -> DataFrame:
     same = materialized(raw.where(ok).select("vec_id", F.transform("vector", lambda x: x + 0.0).alias("vector"))
                         .withColumn("code", F.xxhash64("vector")))
     counted = same.groupBy("vector").agg(F.min("vec_id").alias("first_id"), F.count("*").alias("copies"))
-    pivot_total, nearest = index_size(same.count())
+    counted = materialized(counted)
+    means = mean_directions(counted)
+    # Seen from the mean, vectors at the threshold are further apart.
+    shared = max((float(m @ m) for m in means.values()), default=0.0)
+    closeness = min(threshold, max(0.5, 1 - (1 - threshold) / max(1e-9, 1 - shared)))
+    pivot_total, nearest = index_size(counted.count(), closeness)
     reps = materialized(counted.select(
         F.xxhash64("vector").alias("rep"), "first_id", "copies", "vector",
-        nearest_pivots(F.col("vector"), pivot_total, nearest).alias("near")))
+        nearest_pivots(F.col("vector"), pivot_total, nearest, means).alias("near")))
     pairs = [F.struct(F.least(F.col("near")[i], F.col("near")[j]).alias("pivot_a"),
                       F.greatest(F.col("near")[i], F.col("near")[j]).alias("pivot_b"))
              for i, j in combinations(range(nearest), 2)]

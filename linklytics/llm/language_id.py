@@ -68,8 +68,8 @@ class Parser:
         self.languages = [name for name, _ in references]
         frequent = Counter(c for _, text in references for c in text.lower() if c.isalpha())
         known = sorted(sorted(frequent), key=lambda c: -frequent[c])[:MAX_SYMBOLS]
-        self.other, self.padding, symbols = len(known) + 1, len(known) + 2, len(known) + 3
-        # 0 separates words, then the known letters, any other letter, and padding.
+        self.other, self.padding, symbols = len(known) + 1, len(known) + 17, len(known) + 18
+        # 0 separates words, then come the known letters, 16 digits that spell any other letter, and padding.
         self.code = np.where(_letters(), self.other, 0).astype(np.uint8)
         for i, c in enumerate(known):
             self.code[ord(c)] = i + 1
@@ -86,7 +86,15 @@ class Parser:
         self.symbols = symbols
 
     def encode(self, text: str) -> np.ndarray:
-        codes = self.code[np.frombuffer(text.lower().encode("utf-32-le", "surrogatepass"), dtype=np.uint32)]
+        letters = np.frombuffer(text.lower().encode("utf-32-le", "surrogatepass"), dtype=np.uint32)
+        codes = self.code[letters]
+        rare = codes == self.other
+        if rare.any():
+            # A letter outside the table is spelt by the five hexadecimal digits of its number, the script's own first.
+            width = np.where(rare, 5, 1)
+            digit = np.arange(width.sum()) - np.repeat(np.cumsum(width) - width, width)
+            spelt = self.other + ((np.repeat(letters, width) >> (4 * (4 - digit)).astype(np.uint32)) & 15)
+            codes = np.where(np.repeat(rare, width), spelt, np.repeat(codes, width)).astype(np.uint8)
         keep = codes != 0
         keep[1:] |= codes[:-1] != 0
         return codes[keep]
@@ -152,16 +160,20 @@ def reference_texts(labelled: DataFrame, texts_per_language: int = 80, chars_per
     """A reference text for each language of ``labelled`` (doc_id, text, lang), smallest name first.
 
     The reference is a bounded sample: from ``texts_per_language`` different
-    texts, chosen by a hash, an excerpt of ``chars_per_text`` characters each,
-    for the ``max_languages`` most frequent languages.
+    texts, chosen by a hash, an excerpt of ``chars_per_text`` characters each from
+    anywhere in the text, for the ``max_languages`` most frequent languages. The
+    bounds keep the indexes of all languages within a task's memory.
     """
     usable = labelled.where("lang is not null and trim(text) != ''")
     counts = usable.groupBy("lang").count().orderBy(F.desc("count"), "lang").limit(max_languages).collect()
     if not counts:
         return ()
     wanted = F.create_map(*[F.lit(x) for r in counts for x in (r["lang"], 20.0 * texts_per_language / r["count"])])
+    # Many texts begin alike, so the id decides where an excerpt begins.
+    places = F.greatest(F.char_length("text") - chars_per_text + 1, F.lit(1))
+    place = (F.pmod(F.xxhash64("doc_id", F.lit("place")), places) + 1).cast("int")
     picked = usable.where(id_share(F.col("doc_id")) < F.coalesce(wanted[F.col("lang")], F.lit(0.0))) \
-        .select("lang", F.substring("text", 1, chars_per_text).alias("part")).withColumn("at", F.xxhash64("part")) \
+        .select("lang", F.substring("text", place, F.lit(chars_per_text)).alias("part")).withColumn("at", F.xxhash64("part")) \
         .withColumn("n", F.row_number().over(Window.partitionBy("lang").orderBy("at", "part"))) \
         .where(F.col("n") <= 4 * texts_per_language).collect()
     parts: dict[str, list[str]] = {}

@@ -32,12 +32,16 @@ _SPACED = re.compile(r"(?<![^\W_])[a-z0-9@$!|+](?:[ .\-_*]{1,3}[a-z0-9@$!|+](?![
 _REPEATED = re.compile(r"([a-z])\1\1")
 _DOUBLED = re.compile(r"\b(?=[a-z]*?([a-z])\1)[a-z]{3,}\b")
 _DISGUISED = re.compile(r"[a-z0-9@$!|+(*._\-]+")
+_SIGNED = re.compile(r"(?<![\w@$!|+])[a-z0-9@$!|+]*[a-z@$][$@|+](?![\w@$|+])")
 _WORD = re.compile(r"[^\W\d_]{2,}")
 _EDGES = ".,;:?\"'[]{}<>%&#)"
 
 _CLASS = np.zeros(256, dtype=np.uint8)
 _CLASS[[*range(97, 123), *range(128, 256)]] = 1
 _CLASS[[ord(c) for c in STANDS_FOR]] = 2
+_ENDING, _DIGIT = np.zeros(256, dtype=bool), np.zeros(256, dtype=bool)
+_ENDING[[ord(c) for c in "$@|+"]] = True
+_DIGIT[48:58] = True
 _CODE = np.zeros(256, dtype=np.int64)
 _CODE[97:123] = np.arange(1, SYMBOLS)
 
@@ -74,20 +78,26 @@ def character_model(counts: pd.DataFrame) -> np.ndarray:
     return np.log(estimate).astype(np.float32)
 
 
-def restore_token(token: str, model: np.ndarray) -> str:
+def restore_token(token: str, model: np.ndarray, before: str = "", every_sign: bool = False) -> str:
     """The likeliest reading of a disguised token, by Viterbi search over its lattice.
 
+    ``before`` is what was read up to here. With ``every_sign`` each character is
+    a letter of its own.
+
     A letter reads as itself or as a repetition of the letter before; a digit
     or sign reads as a letter that it can stand for, or as nothing; a separator
     reads as nothing or as the space between two words.
     """
-    best: dict[tuple[int, int, int], tuple[float, str]] = {(0, 0, 0): (0.0, "")}
+    start = tuple(0 if c == " " else ord(c) - 96 for c in f"   {before}"[-3:])
+    best: dict[tuple[int, int, int], tuple[float, str]] = {start: (0.0, "")}
     for i, seen in enumerate(token):
         options: list[tuple[str | None, float]] = []
         if "a" <= seen <= "z":
             options.append((seen, 0.0))
         options += [(letter, -1.0) for letter in STANDS_FOR.get(seen, "")]
-        if i and token[i - 1] == seen:
+        if every_sign and options:
+            pass
+        elif i and token[i - 1] == seen:
             options.append((None, -0.5))
         elif seen in SEPARATORS or seen in "!|+$":
             options.append((None, -1.5 if seen in STANDS_FOR else -0.2))
@@ -113,7 +123,7 @@ class Restorer:
     """Restores whole texts; readings of tokens are remembered."""
 
     model: np.ndarray
-    known: dict[str, str] = field(default_factory=dict)
+    known: dict[tuple[str, bool], str] = field(default_factory=dict)
 
     def token(self, token: str) -> str:
         core = token.strip(_EDGES).rstrip("!*$|+")
@@ -123,14 +133,16 @@ class Restorer:
             return token
         return self.read(core)
 
-    def read(self, core: str) -> str:
-        if core not in self.known:
+    def read(self, core: str, every_sign: bool = False) -> str:
+        if (core, every_sign) not in self.known:
             if len(self.known) > 200_000:
                 self.known.clear()
-            # Very long runs are read in parts: a reading depends on three letters before it only.
-            self.known[core] = "".join(restore_token(core[i:i + LONGEST_TOKEN], self.model)
-                                       for i in range(0, len(core), LONGEST_TOKEN))
-        return self.known[core]
+            # Very long runs are read in parts, each after what was read before it.
+            read = ""
+            for i in range(0, len(core), LONGEST_TOKEN):
+                read += restore_token(core[i:i + LONGEST_TOKEN], self.model, read[-3:], every_sign)
+            self.known[core, every_sign] = read
+        return self.known[core, every_sign]
 
     def spaced(self, m: re.Match) -> str:
         # Three spaced digits or signs are more likely numbers than a word.
@@ -139,8 +151,8 @@ class Restorer:
     def text(self, text: str | None) -> str:
         """The restored text in lower case.
 
-        Many ordinary words have a doubled letter, so such words stay, and
-        readings that differ from them follow at the end.
+        Many ordinary words have a doubled letter or a sign at the end, so such
+        words stay, and readings that differ from them follow at the end.
         """
         low = (text or "").lower()
         if len(low) < 2:
@@ -151,6 +163,11 @@ class Restorer:
         single = word.copy()
         single[1:] &= ~word[:-1]
         single[:-1] &= ~word[1:]
+        # Words that end in signs for letters, or hold nothing else.
+        sign = _ENDING[raw]
+        closing = sign[1:] & (word[:-1] & ~_DIGIT[raw[:-1]])
+        closing[:-1] &= ~word[2:] | (raw[2:] == ord("!"))
+        signed = {self.read(m[0], every_sign=True) for m in _SIGNED.finditer(low)} if closing.any() else set()
         if single.sum() > 2:
             near = np.flatnonzero(single)
             if ((near[2:] - near[:-2]) <= 8).any():
@@ -162,7 +179,7 @@ class Restorer:
         if ((raw[1:] == raw[:-1]) & (kind[1:] == 1)).any():
             doubled = {m[0] for m in _DOUBLED.finditer(low)}
             low = " ".join([low, *sorted({self.read(w) for w in doubled} - doubled)])
-        return low
+        return " ".join([low, *sorted(signed)]) if signed else low
 
 
 def features(restored: str) -> set[str]:
