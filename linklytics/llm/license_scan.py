@@ -40,6 +40,7 @@ _BETWEEN = set("the a an terms conditions and of either both gnu new modified si
 _TITLE = set("the a gnu license public software version v clause new modified simplified revised international unported universal or later only".split())
 _LABEL = set("spdx license identifier project software code the gnu".split())
 _GRANTS = set("licensed released distributed available published provided offered shared made issued governed covered subject redistributed".split())
+_JOINING = _BETWEEN | {"license", "or", "later", "only"}
 _DENIALS = {"not", "never", "longer", "isn", "aren", "wasn"}
 
 
@@ -51,16 +52,22 @@ def grams(words: list[str]) -> list[str]:
     return [*words, *map(" ".join, zip(words, words[1:]))]
 
 
+def _essence(words: list[str]) -> set[str]:
+    """What a short statement says: without versions and filling words, and with one word for all grants."""
+    return {"granted" if w in _GRANTS else w for w in words if w not in _BETWEEN and not _NUMBER.fullmatch(w)}
+
+
 def shingles(words: list[str]) -> set[str]:
     return {" ".join(words[i:i + SHINGLE_WORDS]) for i in range(max(1, len(words) - SHINGLE_WORDS + 1))}
 
 
-def named_license(words: list[str]) -> tuple[str | None, list[str]] | None:
-    """The family whose licence a short statement names, and the words that state it.
+def named_licenses(words: list[str]) -> list[tuple[int, int, bool]]:
+    """Names of licences by which a short statement grants them: where each starts and ends, and whether it is denied.
 
-    None if there is no such statement; the family is None if the statement denies the licence.
+    Further names count if only words such as "or" stand between them and a name that counts.
     """
-    at = 0
+    found: list[tuple[int, int, bool]] = []
+    at, counted = 0, None
     while at < len(words):
         size = next((n for n in range(_LONGEST_NAME, 0, -1) if tuple(words[at:at + n]) in _NAMES), 0) if words[at] in _FIRST_WORDS else 0
         if not size:
@@ -79,10 +86,12 @@ def named_license(words: list[str]) -> tuple[str | None, list[str]] | None:
             called or family == "Unlicense" or family not in ("MIT", "ISC") and (size > 1 or number is not None))
         label = "license" in before and _LABEL.issuperset(before)
         grant = before[-1:] in (["under"], ["by"], ["to"]) and (before[-2:-1] and before[-2] in _GRANTS or before[-1] == "under" and called)
-        if fits and (title or label or grant or after[:1] == ["licensed"]):
-            return family if _DENIALS.isdisjoint(before[-5:]) else None, words[max(0, start - 2):end + 1]
+        listed = counted is not None and all(w in _JOINING or _NUMBER.fullmatch(w) for w in words[counted:at])
+        if fits and (title or label or grant or listed or after[:1] == ["licensed"]):
+            found.append((at, end, found[-1][2] if listed else not _DENIALS.isdisjoint(before[-5:])))
+            counted = end
         at = end
-    return None
+    return found
 
 
 def _softmax(z: np.ndarray) -> np.ndarray:
@@ -116,20 +125,49 @@ class LicenseModel:
         own = shingles(words)
         return max((len(own & t) / min(len(own), len(t)) for t in self.templates.get(family, [])), default=0.0)
 
+    @cached_property
+    def forms(self) -> dict[str, list[set[str]]]:
+        """The words of short statements of each family, in all forms."""
+        made: dict[str, list[set[str]]] = {}
+        for name, family in NAMES.items():
+            if family in self.notices:
+                made.setdefault(family, []).extend(_essence(words_of(form.format(name))) for form in [*FORMS, "{}"] if form != "{}" or "license" in name)
+        return made
+
+    def stated(self, words: list[str]) -> list[tuple[str, float, float]]:
+        """``family``, ``probability`` and ``similarity`` of each licence that a short statement names and does not deny.
+
+        The classifier tells the family from the name and the words of the
+        grant; a statement of that family in a known form has to confirm it.
+        """
+        found: dict[str, tuple[str, float, float]] = {}
+        names = named_licenses(words)
+        start = names[0][0] if names else 0
+        while start and (words[start - 1] in _BETWEEN or _NUMBER.fullmatch(words[start - 1])):
+            start -= 1
+        for at, end, denied in names:
+            own = words[max(0, start - 2):names[0][0]] + words[at:end + 1]
+            if end < len(words) and words[end] in _FIRST_WORDS:
+                own.pop()
+            p = self.probabilities(own)
+            family, essence = self.families[int(p.argmax())], _essence(own)
+            alike = max((len(form & essence) / len(form) for form in self.forms.get(family, [])), default=0.0)
+            if not denied and family != UNKNOWN:
+                found.setdefault(family, (family, float(p.max()), alike))
+        return list(found.values())
+
     def paragraphs(self, text: str | None, min_probability: float, min_similarity: float) -> list[tuple]:
         """``start``, ``end``, ``family``, ``probability`` and ``similarity`` of each confirmed statement."""
         found, heading = [], []
         for m in _PARAGRAPH.finditer(text or ""):
             words = words_of(m[0])
-            named = None if _FIRST_WORDS.isdisjoint(words) else named_license(heading + words)
+            said = heading + words
+            names = [] if _FIRST_WORDS.isdisjoint(said) else named_licenses(said)
             heading = words if words == ["license"] else []
-            if named:
-                family, stated = named
-                if family is None:
-                    continue
-                p = self.probabilities(stated)[self.families.index(family)] if family in self.families else 0.0
-                if p >= min_probability:
-                    found.append((m.start(), m.end(), family, float(p), 1.0))
+            if names:
+                confirmed = [s for s in self.stated(said) if s[1] >= min_probability and s[2] >= min_similarity]
+                found += [(m.start(), m.end(), *s) for s in confirmed]
+                if confirmed or all(denied for _, _, denied in names):
                     continue
             # A paragraph confirmed by a notice shares a shingle with it, and so at least one word pair.
             if len(words) < 2 or self.pairs.isdisjoint(map(" ".join, zip(words, words[1:]))):
@@ -197,8 +235,10 @@ def fit(paragraphs: list[str], notices: dict[str, list[str]] = NOTICES) -> Licen
 def ordinary_paragraphs(docs: DataFrame, rows: int = 400) -> list[str]:
     """A bounded sample of ``rows`` paragraphs that name no licence, as examples of "unknown"."""
     share = 20 * rows / max(1, docs.count())
-    first = F.substring(F.element_at(F.split("text", "\n"), 1), 1, 400)
-    return [r["p"] for r in docs.where((id_share(F.col("doc_id")) < share) & (F.trim("text") != "")).select(first.alias("p"), "doc_id")
+    # An excerpt from anywhere in the text, up to the end of its line.
+    place = F.pmod(F.xxhash64("doc_id", F.lit("place")), F.char_length("text")) + 1
+    excerpt = F.trim(F.regexp_extract(F.substring("text", place.cast("int"), F.lit(400)), r"\s([^\n]+)", 1))
+    return [r["p"] for r in docs.where((id_share(F.col("doc_id")) < share) & (F.trim("text") != "")).select(excerpt.alias("p"), "doc_id")
             .where("p != '' and not p rlike '(?i)licen[sc]e|copyright|CC BY|CC0'").orderBy(F.xxhash64("doc_id"), "p").limit(rows).collect()]
 
 
@@ -206,8 +246,9 @@ def scan_licenses(docs: DataFrame, model: LicenseModel, min_probability: float =
     """``doc_id``, ``license``, ``licenses`` and ``statements`` of every document.
 
     ``statements`` lists each confirmed paragraph with its place (``start``,
-    ``end`` in characters), ``family``, ``probability`` and ``similarity`` (1
-    where it names the licence);
+    ``end`` in characters), ``family``, ``probability`` and ``similarity`` (to a
+    known notice, or to a known form where it only names the licence); a
+    paragraph that names several licences is listed once for each;
     ``licenses`` are the different families, sorted; ``license`` is the family
     of the most probable statement, the first of equal ones. Null and empty
     texts, and texts without a confirmed statement, have a null ``license``.

@@ -98,6 +98,18 @@ def close_pairs(prints: DataFrame, column: str, max_bits: int) -> DataFrame:
                        (F.bit_count(F.col("a").bitwiseXOR(F.col("b"))) <= max_bits)).select("a", "b")
 
 
+def _grouped(docs: DataFrame, shingle_words: int, max_bits: int) -> DataFrame:
+    """``doc_id``, ``key`` (a hash of the text), ``print``, ``component`` (a print of the group) and ``component_id`` of every row."""
+    prints = materialized(docs.select("doc_id", F.xxhash64("text").alias("key"), fingerprints(F.col("text"), shingle_words).alias("print")))
+    nodes = materialized(prints.groupBy("print").agg(F.min("doc_id").alias("first_id")))
+    groups = connected_components(close_pairs(nodes, "print", max_bits))
+    named = nodes.join(groups, F.col("print") == F.col("node"), "left") \
+                 .select("print", "first_id", F.coalesce("component", "print").alias("component"))
+    smallest = named.groupBy("component").agg(F.min("first_id").alias("component_id"))
+    lookup = materialized(named.join(smallest, "component").select("print", "component", "component_id"))
+    return prints.join(lookup, "print")
+
+
 def group_near_copies(docs: DataFrame, shingle_words: int, max_bits: int) -> DataFrame:
     """``doc_id``, ``fingerprint`` (16 hex digits) and ``component_id`` of every row of ``docs``.
 
@@ -109,30 +121,24 @@ def group_near_copies(docs: DataFrame, shingle_words: int, max_bits: int) -> Dat
     never name a group; a group without any id has a null component_id.
     Repeated rows return one row each.
     """
-    prints = materialized(docs.select("doc_id", fingerprints(F.col("text"), shingle_words).alias("print")))
-    nodes = materialized(prints.groupBy("print").agg(F.min("doc_id").alias("first_id")))
-    groups = connected_components(close_pairs(nodes, "print", max_bits))
-    named = nodes.join(groups, F.col("print") == F.col("node"), "left") \
-                 .select("print", "first_id", F.coalesce("component", "print").alias("component"))
-    smallest = named.groupBy("component").agg(F.min("first_id").alias("component_id"))
-    lookup = materialized(named.join(smallest, "component").select("print", "component_id"))
-    return prints.join(lookup, "print").select(
+    return _grouped(docs, shingle_words, max_bits).select(
         "doc_id", F.lower(F.lpad(F.hex("print"), 16, "0")).alias("fingerprint"), "component_id")
 
 
 def keep_one_per_group(docs: DataFrame, shingle_words: int, max_bits: int) -> DataFrame:
     """``docs`` without near copies: of each group, the document with the smallest doc_id stays.
 
-    Rows that repeat a kept doc_id are reduced to one. Rows without a doc_id
-    stay only if nothing in their group has one, as one row for each text.
+    Repeated rows are reduced to one. Different texts with the same doc_id each
+    stay if they lead a group of their own. Rows without a doc_id stay only if
+    nothing in their group has one, as one row for each text.
     """
-    groups = group_near_copies(docs, shingle_words, max_bits)
-    kept = materialized(groups.where(F.col("doc_id").eqNullSafe(F.col("component_id")))
-                              .groupBy("doc_id").count())
-    alone = kept.where("count = 1 and doc_id is not null").select("doc_id")
-    name = unused(docs, "repeated")
-    repeated = kept.where("count > 1 or doc_id is null").select(F.col("doc_id").alias(name))
-    several = docs.join(repeated, F.col("doc_id").eqNullSafe(F.col(name)), "left_semi")
-    return docs.join(alone, "doc_id", "left_semi").select(*docs.columns).unionByName(
-        several.where("doc_id is not null").dropDuplicates(["doc_id"])).unionByName(
-        several.where("doc_id is null").dropDuplicates(["text"]))
+    leading = _grouped(docs, shingle_words, max_bits).where(F.col("doc_id").eqNullSafe(F.col("component_id"))) \
+        .groupBy("doc_id", "component", "key").agg(F.count("*").alias("times"))
+    own_id, own_key, times = (unused(docs, n) for n in ("leading_id", "leading_key", "times"))
+    chosen = leading.where("doc_id is not null").groupBy("doc_id", "component").agg(F.min(F.struct("key", "times")).alias("one")) \
+        .select("doc_id", "one.*").unionByName(leading.where("doc_id is null").select("doc_id", "key", "times"))
+    kept = materialized(chosen.select(F.col("doc_id").alias(own_id), F.col("key").alias(own_key), F.col("times").alias(times)))
+    same = F.col("doc_id").eqNullSafe(F.col(own_id)) & (F.xxhash64("text") == F.col(own_key))
+    # Only rows that occur again have to be compared with each other.
+    of = lambda rows: docs.join(rows, same, "left_semi")
+    return of(kept.where(F.col(times) == 1)).unionByName(of(kept.where(F.col(times) > 1)).dropDuplicates(["doc_id", "text"]))
