@@ -328,11 +328,15 @@ class Deletion:
     click_log: DataFrame
     link_expirations: DataFrame
     country_blocks: DataFrame
+    campaigns: DataFrame | None     # None if none were given
 
 
-def delete_links_cascade(links: DataFrame, changes: DataFrame, click_log: DataFrame,
-                         link_expirations: DataFrame, country_blocks: DataFrame) -> Deletion:
-    """Owner-authorised deletes and the snapshots left after cascading them."""
+def delete_links_cascade(links: DataFrame, changes: DataFrame, click_log: DataFrame, link_expirations: DataFrame,
+                         country_blocks: DataFrame, campaigns: DataFrame | None = None) -> Deletion:
+    """Owner-authorised deletes and the snapshots left after cascading them.
+
+    ``campaigns`` are the stored campaign records, by ``link_id``.
+    """
     matched = _matched_changes(links, changes.where(F.col("action") == "delete"))
     first = _first_deletes(matched)
     flagged = matched.join(first, "link_id", "left")
@@ -344,7 +348,8 @@ def delete_links_cascade(links: DataFrame, changes: DataFrame, click_log: DataFr
     def keep(df: DataFrame) -> DataFrame:
         return df.join(removed, "link_id", "left_anti").select(*df.columns)
 
-    return Deletion(results, keep(links), keep(click_log), keep(link_expirations), keep(country_blocks))
+    return Deletion(results, keep(links), keep(click_log), keep(link_expirations), keep(country_blocks),
+                    None if campaigns is None else keep(campaigns))
 
 
 def refresh_link_catalog(links: DataFrame, changes: DataFrame) -> DataFrame:

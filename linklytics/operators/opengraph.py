@@ -138,8 +138,11 @@ def latest_page_per_url(pages: DataFrame) -> DataFrame:
 
 
 def autofill_links(links: DataFrame, pages: DataFrame) -> DataFrame:
-    """Each link with name, tag, description and image taken from its page's preview."""
-    best = latest_page_per_url(pages)
+    """Each link with name, tag, description and image taken from its page's preview.
+
+    Only pages that a link leads to are parsed.
+    """
+    best = written_once(latest_page_per_url(pages.join(links.select("url"), "url", "left_semi")))
     chosen = pages.join(best.select("page_id"), "page_id", "left_semi")
     previews = page_previews(chosen).select(
         "page_id", "title", "site_name", "description",

@@ -177,16 +177,18 @@ def write_updated_catalog(links: DataFrame, changes: DataFrame, path: str) -> Da
 
 def write_deletion_snapshots(links: DataFrame, changes: DataFrame, click_log: DataFrame,
                              link_expirations: DataFrame, country_blocks: DataFrame,
-                             root: str) -> DataFrame:
-    """Cascade owner-authorised deletes into new snapshots of the four tables
-    below ``root`` and return the per-request statuses. The set is complete
-    once it has its commit record, written last."""
+                             root: str, campaigns: DataFrame | None = None) -> DataFrame:
+    """Cascade owner-authorised deletes into new snapshots of the four tables,
+    and of ``campaigns`` if given, below ``root`` and return the per-request
+    statuses. The set is complete once it has its commit record, written last."""
     from linklytics.sources.sinks import write_click_log, write_snapshot
-    done = catalog.delete_links_cascade(links, changes, click_log, link_expirations, country_blocks)
+    done = catalog.delete_links_cascade(links, changes, click_log, link_expirations, country_blocks, campaigns)
     write_snapshot(done.links, os.path.join(root, "links"))
     write_click_log(done.click_log, os.path.join(root, "click_log"))
     write_snapshot(done.link_expirations, os.path.join(root, "link_expirations"))
     write_snapshot(done.country_blocks, os.path.join(root, "country_blocks"))
+    if done.campaigns is not None:
+        write_snapshot(done.campaigns, os.path.join(root, "campaigns"))
     _commit(links.sparkSession, root, _run_id())
     return done.results
 

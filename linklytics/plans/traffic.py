@@ -25,3 +25,15 @@ def click_decay_by_cohort(spark: SparkSession, root: str) -> DataFrame:
 def lost_click_audit(spark: SparkSession, root: str) -> DataFrame:
     return traffic.lost_click_audit(read_table(spark, root, "redirect_requests"), resolved_requests(spark, root),
                                     read_table(spark, root, "click_log"))
+
+
+def click_bursts(spark: SparkSession, root: str) -> DataFrame:
+    return traffic.click_bursts(*read_tables(spark, root, "links", "click_log"))
+
+
+def code_typo_suggestions(spark: SparkSession, root: str) -> DataFrame:
+    return traffic.code_typo_suggestions(*read_tables(spark, root, "redirect_requests", "links"))
+
+
+def campaign_rollup(spark: SparkSession, root: str) -> DataFrame:
+    return traffic.campaign_rollup(*read_tables(spark, root, "links", "click_log"))

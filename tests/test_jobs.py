@@ -8,6 +8,7 @@ from pathlib import Path
 
 import pytest
 
+from linklytics.operators.repair import repair_catalog
 from linklytics.plans import jobs
 from tests.helpers import click, link, table, ts
 
@@ -23,7 +24,9 @@ def test_snapshots_never_overwrite_and_cascade(spark, scratch):
     exps = table(spark, "link_expirations", [{"link_id": "a", "expires_at": ts("2024-05-01T00:00:00")}])
     blocks = table(spark, "country_blocks", [{"link_id": "a", "country_code": "AA"}, {"link_id": "zz", "country_code": "B"}])
     root = os.path.join(scratch, "after-delete")
-    statuses = jobs.write_deletion_snapshots(links, changes, clicks, exps, blocks, root)
+    campaigns = spark.createDataFrame([("a", "spring"), ("b", "autumn")], "link_id string, name string")
+    statuses = jobs.write_deletion_snapshots(links, changes, clicks, exps, blocks, root, campaigns)
+    assert [r["name"] for r in spark.read.parquet(os.path.join(root, "campaigns")).collect()] == ["autumn"]
     assert [tuple(r) for r in statuses.collect()] == [(1, "a", "removed")]
     assert sorted(r["click_id"] for r in spark.read.parquet(os.path.join(root, "click_log")).collect()) == [2, 3]
     assert spark.read.parquet(os.path.join(root, "link_expirations")).count() == 0
@@ -54,3 +57,31 @@ def test_click_log_build_appends_once(spark, scratch):
     assert jobs.append_served_clicks(spark, reqs, links, *empty, log) == 1
     assert jobs.append_served_clicks(spark, reqs, links, *empty, log) == 0
     assert spark.read.parquet(log).count() == 1
+
+
+def test_page_previews_and_the_catalog_they_fill(spark, scratch):
+    page = '<html><head><meta property="og:title" content="Shop &amp; more"><meta property="og:image" content="https://i/1"></head></html>'
+    pages = table(spark, "page_snapshots", [{"page_id": 1, "url": "https://d.example/a", "fetched_at": ts("2024-01-01T00:00:00"), "html": page}])
+    jobs.export_page_previews(pages, os.path.join(scratch, "previews"))
+    docs = [json.loads(x) for f in Path(scratch, "previews").glob("part-*.json") for x in f.read_text().splitlines()]
+    assert docs[0]["title"] == "Shop & more" and docs[0]["images"][0]["url"] == "https://i/1" and docs[0]["videos"] == []
+    jobs.write_autofilled_catalog(table(spark, "links", [link("a", link_name="old"), link("b", seq=2, link_name="kept")]), pages, os.path.join(scratch, "filled"))
+    names = {r["link_id"]: r["link_name"] for r in spark.read.parquet(os.path.join(scratch, "filled")).collect()}
+    assert names == {"a": "Shop & more", "b": "kept"}
+
+
+def test_repaired_catalog_resolves_as_before_and_needs_no_second_repair(spark, scratch):
+    links = table(spark, "links", [link("a", has_country_block=False, desktop_url="", link_tag=""), link("b", seq=2, has_country_block=True, mobile_url="https://m/")])
+    deadlines = table(spark, "link_expirations", [{"link_id": "a", "expires_at": ts("2024-01-05T00:00:00"), "expired_url": "https://late/"},
+                                                  {"link_id": "gone", "expires_at": ts("2024-01-05T00:00:00")}])
+    blocks = table(spark, "country_blocks", [{"link_id": i, "country_code": c} for i, c in (("a", '"AB"'), ("a", "AB"), ("a", "AA"), ("gone", "AA"))])
+    root = os.path.join(scratch, "repaired")
+    jobs.write_repaired_catalog(links, deadlines, blocks, root)
+    read = lambda name: spark.read.parquet(os.path.join(root, name))
+    a, b = read("links").orderBy("link_id").collect()
+    assert (a["has_country_block"], a["blocked_countries"], a["not_found_url"], a["link_tag"], a["has_device_redirect"]) == (True, ["AA", "AB"], "https://late/", None, False)
+    assert (b["has_country_block"], b["blocked_countries"], b["has_device_redirect"], b["http_status"]) == (False, [], True, 308)
+    assert sorted(map(tuple, read("country_blocks").collect())) == [("a", "AA"), ("a", "AB")]
+    assert [r["link_id"] for r in read("orphan_blocks").collect()] == [r["link_id"] for r in read("orphan_expirations").collect()] == ["gone"]
+    again = repair_catalog(read("links").drop("blocked_countries"), deadlines, read("country_blocks")).links
+    assert sorted(map(str, again.collect())) == sorted(map(str, [a, b]))

@@ -4,9 +4,13 @@ from __future__ import annotations
 
 import os
 
-from linklytics.operators import reports
+from pyspark.sql import functions as F
+
+from linklytics.functions.values import utc_hour_start
+from linklytics.operators import redirects, reports
 from linklytics.operators.clicks import backfill_click_countries
 from linklytics.plans import jobs
+from linklytics.streaming import changelog
 from linklytics.streaming import jobs as streams
 from tests.helpers import click, link, table, ts
 
@@ -66,3 +70,59 @@ def test_incremental_counts_count_each_partition_once(spark, scratch):
     dated.where("click_id <> 1").write.mode("append").partitionBy("click_date").parquet(log)
     totals = dict(jobs.run_incremental_counts(spark, links, log, state).collect())
     assert totals == {"a": 2, "b": 0}
+
+
+def requests_for(codes):
+    return [{"request_id": i, "requested_at": ts(f"2024-02-01T{i % 5:02d}:{i % 60:02d}:00"), "received_at": ts("2024-02-02T00:00:00"), "path": f"/{code}"}
+            for i, code in enumerate(codes)]
+
+
+def test_click_streams_equal_the_batch(spark, scratch):
+    links = table(spark, "links", [link("a", seq=1), link("b", seq=2), link("c", seq=3, username=None)])
+    empty = [table(spark, t, []) for t in ("link_expirations", "country_blocks", "geo_ranges", "country_names")]
+    requests = requests_for("aababcazbaacaab" * 4)
+    landing = os.path.join(scratch, "landing")
+    out = {name: [os.path.join(scratch, f"{name}-{part}") for part in ("out", "ckpt")] for name in ("hourly", "log")}
+    for i in range(3):
+        # The second arrival repeats some requests of the first.
+        land(table(spark, "redirect_requests", requests[20 * i:20 * i + 20] + requests[5:9] * (i == 1)), landing, f"f{i}")
+        streams.start_hourly_clicks(spark, os.path.join(landing, "*"), links, *empty, *out["hourly"]).awaitTermination()
+        streams.start_click_log(spark, os.path.join(landing, "*"), links, *empty, *out["log"]).awaitTermination()
+    clicks = redirects.build_click_log(redirects.resolve(table(spark, "redirect_requests", requests), links, *empty, needs=redirects.CLICK_NEEDS))
+    want = clicks.groupBy("link_id", utc_hour_start("clicked_at").alias("hour_start")).count()
+    assert sorted(map(tuple, streams.read_hourly_clicks(spark, out["hourly"][0]).collect())) == sorted(map(tuple, want.collect()))
+    assert sorted(map(str, streams.read_click_log(spark, out["log"][0]).collect())) == sorted(map(str, clicks.collect()))
+
+
+def test_a_hot_code_of_a_stream_is_spread_over_tasks(spark, scratch):
+    links = table(spark, "links", [link("a", seq=1), link("b", seq=2)])
+    empty = [table(spark, t, []) for t in ("link_expirations", "country_blocks", "geo_ranges", "country_names")]
+    landing = os.path.join(scratch, "landing")
+    land(table(spark, "redirect_requests", requests_for("a" * 300 + "b")), landing, "f")
+    history = table(spark, "click_log", [click(i, "a") for i in range(9)])
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        clicks = streams.served_clicks(streams.read_stream(spark, os.path.join(landing, "*"), "redirect_requests"), links, *empty, history=history)
+        clicks.select("link_id", F.spark_partition_id().alias("task")).writeStream.format("memory").queryName("spread_clicks") \
+            .option("checkpointLocation", os.path.join(scratch, "ckpt")).trigger(availableNow=True).start().awaitTermination()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    found = spark.table("spread_clicks")
+    assert found.count() == 301 and found.where("link_id = 'a'").select("task").distinct().count() > 3
+
+
+def test_compacted_counts_stay_the_same(spark, scratch, monkeypatch):
+    monkeypatch.setattr(changelog, "COMPACT_EVERY", 2)
+    links = table(spark, "links", [link("a", seq=1), link("b", seq=2)])
+    landing, out, ckpt = (os.path.join(scratch, p) for p in ("landing", "out", "ckpt"))
+    clicks = [click(i, "ab"[i % 3 % 2], browser="XYZ"[i % 3]) for i in range(60)]
+    for i in range(5):
+        # Each arrival repeats clicks that an earlier one brought.
+        land(table(spark, "click_log", clicks[10 * i:10 * i + 20]), landing, f"f{i}")
+        streams.start_link_counts(spark, os.path.join(landing, "*"), links, out, ckpt).awaitTermination()
+    want = sorted(map(str, reports.link_breakdown(links, table(spark, "click_log", clicks)).drop("rank").collect()))
+    assert sorted(map(str, streams.read_link_counts(spark, out).collect())) == want
+    assert os.path.isdir(os.path.join(out, "seen", changelog.COMPACTED))
+    streams.compact_link_counts(spark, out)
+    assert sorted(map(str, streams.read_link_counts(spark, out).collect())) == want
