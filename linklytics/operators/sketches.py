@@ -77,3 +77,34 @@ def approx_referrer_heavy_hitters(links: DataFrame, click_log: DataFrame,
         F.expr(f"approx_top_k_estimate(approx_top_k_combine(summary, {items}), {int(1 / share) + 1})").alias("top"))
     return merged.select("all_clicks", F.inline("top")).where(F.col("count") >= F.lit(share) * F.col("all_clicks")) \
         .select(F.col("item").alias("referrer"), F.col("count").cast("double").alias("estimated_clicks"))
+
+
+# Ranks of reported quantiles err by less than 0.5 % of a period's requests with a sketch of this size.
+DELAY_SKETCH_SIZE = 800
+QUANTILES = {"p50": 0.5, "p95": 0.95, "p99": 0.99}
+
+
+def daily_delay_sketches(requests: DataFrame) -> DataFrame:
+    """A sketch, for each UTC day of request time, of how long requests took to reach the log.
+
+    A sketch has a fixed size whatever the day's traffic, so days can be stored
+    for good and merged to any period without reading the requests again.
+    ``requests`` and ``longest_us`` are exact.
+    """
+    delays = requests.select("request_id", utc_date("requested_at").alias("request_date"),
+                             (F.unix_micros("received_at") - F.unix_micros("requested_at")).alias("delay")).distinct()
+    return delays.groupBy("request_date").agg(F.count("*").alias("requests"), F.max("delay").alias("longest_us"),
+                                              F.kll_sketch_agg_bigint("delay", DELAY_SKETCH_SIZE).alias("sketch"))
+
+
+def delay_quantiles(sketches: DataFrame, period: str = "month") -> DataFrame:
+    """Median, 95th and 99th percentile and maximum of the delay, in seconds, for each ``period``.
+
+    ``sketches`` are those of ``daily_delay_sketches``; ``period`` is a unit that
+    ``trunc`` knows (week, month, quarter or year).
+    """
+    merged = sketches.groupBy(F.trunc("request_date", period).alias("period_start")).agg(
+        F.sum("requests").alias("requests"), F.max("longest_us").alias("longest"), F.kll_merge_agg_bigint("sketch", DELAY_SKETCH_SIZE).alias("sketch"))
+    return merged.select("period_start", "requests", *[
+        (F.kll_sketch_get_quantile_bigint("sketch", F.lit(share)) / 1e6).alias(f"{name}_delay_s") for name, share in QUANTILES.items()],
+        (F.col("longest") / 1e6).alias("max_delay_s"))

@@ -21,3 +21,7 @@ def approx_daily_unique_visitors(spark: SparkSession, root: str) -> DataFrame:
 def approx_referrer_heavy_hitters(spark: SparkSession, root: str) -> DataFrame:
     return sketches.approx_referrer_heavy_hitters(read_table(spark, root, "links"),
                                                   read_table(spark, root, "click_log"))
+
+
+def delay_quantiles(spark: SparkSession, root: str) -> DataFrame:
+    return sketches.delay_quantiles(sketches.daily_delay_sketches(read_table(spark, root, "redirect_requests")))

@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import random
+from bisect import bisect
 from collections import Counter
 
 from linklytics.operators import sketches
-from tests.helpers import click, link, table
+from tests.helpers import click, link, table, ts
 
 
 def skewed(spark, n=20000, seed=3):
@@ -58,3 +60,17 @@ def test_visitor_estimates_exact_for_small_counts(spark):
         assert abs(got[lid] - len(ips)) <= 0.05 * len(ips)
     daily = sketches.approx_daily_unique_visitors(links, clicks).collect()
     assert {r["username"] for r in daily} == {"ann", "bob"}
+
+
+def test_delays_of_merged_days_are_close_to_exact(spark):
+    rng = random.Random(3)
+    rows = [{"request_id": i, "requested_at": ts(f"2024-0{1 + i % 3}-{1 + i % 28:02d}T10:00:00"), "path": "/a",
+             "received_at": ts(f"2024-0{1 + i % 3}-{1 + i % 28:02d}T10:00:00") + dt.timedelta(seconds=rng.expovariate(0.01))} for i in range(30_000)]
+    days = sketches.daily_delay_sketches(table(spark, "redirect_requests", rows + rows[:50]))
+    assert days.count() == 84
+    got = {r["period_start"].month: r for r in sketches.delay_quantiles(days).collect()}
+    for month, row in got.items():
+        exact = sorted((r["received_at"] - r["requested_at"]).total_seconds() for r in rows if r["requested_at"].month == month)
+        assert row["requests"] == len(exact) and row["max_delay_s"] == exact[-1]
+        for name, share in (("p50_delay_s", 0.5), ("p95_delay_s", 0.95), ("p99_delay_s", 0.99)):
+            assert abs(bisect(exact, row[name]) / len(exact) - share) <= 0.005
