@@ -5,8 +5,6 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from linklytics.functions.values import col, trim_space
-
 _OCTET = r"(25[0-5]|2[0-4][0-9]|[01]?[0-9]?[0-9])"
 IPV4_PATTERN = rf"^{_OCTET}\.{_OCTET}\.{_OCTET}\.{_OCTET}$"
 
@@ -26,57 +24,26 @@ IPV6_PATTERN = "^(" + "|".join([
 ]) + ")$"
 
 
-def is_ipv4(c: str | Column) -> Column:
-    return F.coalesce(col(c).rlike(IPV4_PATTERN), F.lit(False))
-
-
-def is_ip(c: str | Column) -> Column:
-    c = col(c)
-    return F.coalesce(c.rlike(IPV4_PATTERN) | c.rlike(IPV6_PATTERN), F.lit(False))
-
-
-def remote_host(remote_addr: str | Column) -> Column:
-    """Host part of a remote address: '[v6]:port', 'a.b.c.d:port' or a bare host."""
-    r = col(remote_addr)
-    return (F.when(r.startswith("["), F.regexp_extract(r, r"^\[([^\]]*)\]", 1))
-             .when(r.contains(":"), F.substring_index(r, ":", 1))
-             .otherwise(r))
-
-
-def _sql_valid(text: str) -> str:
+def _valid(text: str) -> str:
     return f"coalesce(({text}) RLIKE r'{IPV4_PATTERN}' OR ({text}) RLIKE r'{IPV6_PATTERN}', false)"
 
 
-def client_address(x_forwarded_for: str | Column, remote_addr: str | Column,
-                   x_real_ip: str | Column) -> Column:
-    """First valid address among the first forwarded entry, the remote host and
-    the real-IP header; NULL when none is valid."""
-    if all(isinstance(c, str) for c in (x_forwarded_for, remote_addr, x_real_ip)):
-        trim = "regexp_replace({}, r'^\\s+|\\s+$', '')"
-        first = trim.format(f"substring_index(`{x_forwarded_for}`, ',', 1)")
-        r = f"`{remote_addr}`"
-        host = (f"CASE WHEN startswith({r}, '[') THEN regexp_extract({r}, r'^\\[([^\\]]*)\\]', 1) "
-                f"WHEN contains({r}, ':') THEN substring_index({r}, ':', 1) ELSE {r} END")
-        real = trim.format(f"`{x_real_ip}`")
-        picks = " ".join(f"WHEN {_sql_valid(c)} THEN {c}" for c in (first, host, real))
-        return F.expr(f"CASE {picks} END")
-    candidates = [
-        trim_space(F.substring_index(col(x_forwarded_for), ",", 1)),
-        remote_host(remote_addr),
-        trim_space(col(x_real_ip)),
-    ]
-    return F.coalesce(*[F.when(is_ip(c), c) for c in candidates])
-
-
-def ipv4_number(c: str | Column) -> Column:
-    """a.b.c.d as a*2^24 + b*2^16 + c*2^8 + d; NULL unless a valid IPv4 address."""
-    if isinstance(c, str):
-        part = [f"CAST(split_part(`{c}`, '.', {i}) AS BIGINT)" for i in range(1, 5)]
-        value = f"((({part[0]} * 256 + {part[1]}) * 256 + {part[2]}) * 256 + {part[3]})"
-        return F.expr(f"CASE WHEN coalesce(`{c}` RLIKE r'{IPV4_PATTERN}', false) THEN {value} END")
-    c = col(c)
-    parts = F.split(c, r"\.")
-    value = F.lit(0).cast("long")
-    for i in range(4):
-        value = value * F.lit(256) + F.element_at(parts, i + 1).cast("long")
-    return F.when(is_ipv4(c), value)
+def client_address(x_forwarded_for: str, remote_addr: str, x_real_ip: str) -> Column:
+    """First valid address among the first forwarded entry, the host of the remote
+    address ('[v6]:port', 'a.b.c.d:port' or bare) and the real-IP header, given
+    the names of their columns; NULL when none is valid."""
+    trim = "regexp_replace({}, r'^\\s+|\\s+$', '')"
+    first = trim.format(f"substring_index(`{x_forwarded_for}`, ',', 1)")
+    r = f"`{remote_addr}`"
+    host = (f"CASE WHEN startswith({r}, '[') THEN regexp_extract({r}, r'^\\[([^\\]]*)\\]', 1) "
+            f"WHEN contains({r}, ':') THEN substring_index({r}, ':', 1) ELSE {r} END")
+    real = trim.format(f"`{x_real_ip}`")
+    picks = " ".join(f"WHEN {_valid(c)} THEN {c}" for c in (first, host, real))
+    return F.expr(f"CASE {picks} END")
+
+
+def ipv4_number(c: str) -> Column:
+    """a.b.c.d in column ``c`` as a*2^24 + b*2^16 + c*2^8 + d; NULL unless a valid IPv4 address."""
+    part = [f"CAST(split_part(`{c}`, '.', {i}) AS BIGINT)" for i in range(1, 5)]
+    value = f"((({part[0]} * 256 + {part[1]}) * 256 + {part[2]}) * 256 + {part[3]})"
+    return F.expr(f"CASE WHEN coalesce(`{c}` RLIKE r'{IPV4_PATTERN}', false) THEN {value} END")

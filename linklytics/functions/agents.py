@@ -10,8 +10,6 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from linklytics.functions.values import col
-
 # Browser label and the agent fragments that select it, in priority order.
 BROWSER_RULES = [
     ("Edge", ["edg/"]),
@@ -36,73 +34,40 @@ IOS_FRAGMENTS = ["iphone", "ipad", "ipod"]
 MOBILE_FRAGMENTS = ["mobile", "opera mini"]
 
 
-def _has_any(text: Column, fragments: list[str]) -> Column:
-    test = None
-    for fragment in fragments:
-        hit = text.contains(fragment)
-        test = hit if test is None else (test | hit)
-    return F.coalesce(test, F.lit(False))
+def _any(text: str, fragments: list[str]) -> str:
+    return "(" + " OR ".join(f"contains({text}, '{f}')" for f in fragments) + ")"
 
 
-def _first_rule(text: Column, rules) -> Column:
-    label = None
-    for name, fragments in rules:
-        label = (F.when(_has_any(text, fragments), F.lit(name)) if label is None
-                 else label.when(_has_any(text, fragments), F.lit(name)))
-    return label
+def _rules(text: str, rules) -> str:
+    return "CASE " + " ".join(f"WHEN {_any(text, fragments)} THEN '{label}'" for label, fragments in rules) + " END"
 
 
-def _sql_any(text: str, fragments: list[str]) -> str:
-    return "(" + " OR ".join(f"contains({text}, '{f}')" for f in fragments) + ")"
+# The functions below take the name of the agent column. ``lowered`` says that it is in lower case already.
+
+def _text(user_agent: str, lowered: bool) -> str:
+    return f"`{user_agent}`" if lowered else f"lower(`{user_agent}`)"
+
+
+def browser_label(user_agent: str, lowered: bool = False) -> Column:
+    return F.expr(_rules(_text(user_agent, lowered), BROWSER_RULES))
+
+
+def os_label(user_agent: str, lowered: bool = False) -> Column:
+    return F.expr(_rules(_text(user_agent, lowered), OS_RULES))
+
+
+def device_label(user_agent: str, lowered: bool = False) -> Column:
+    text = _text(user_agent, lowered)
+    tablet = f"({_any(text, ['ipad'])} OR ({_any(text, ['android'])} AND NOT {_any(text, ['mobile'])}))"
+    return F.expr(f"CASE WHEN {tablet} THEN 'Tablet' WHEN {_any(text, ['iphone', *MOBILE_FRAGMENTS])} THEN 'Phone' "
+                  f"WHEN ({_rules(text, OS_RULES)}) IS NOT NULL THEN 'Computer' END")
+
+
+def mobile_type(user_agent: str, lowered: bool = False) -> Column:
+    text = _text(user_agent, lowered)
+    return F.expr(f"CASE WHEN coalesce({_any(text, ['android'])}, false) THEN 'android' "
+                  f"WHEN coalesce({_any(text, IOS_FRAGMENTS)}, false) THEN 'ios' ELSE 'unknown' END")
 
 
-def _sql_rules(name: str, rules, lowered: bool = False) -> str:
-    text = f"`{name}`" if lowered else f"lower(`{name}`)"
-    cases = " ".join(f"WHEN {_sql_any(text, fragments)} THEN '{label}'" for label, fragments in rules)
-    return f"CASE {cases} END"
-
-
-def browser_label(user_agent: str | Column, lowered: bool = False) -> Column:
-    if isinstance(user_agent, str):
-        return F.expr(_sql_rules(user_agent, BROWSER_RULES, lowered))
-    return _first_rule(F.lower(col(user_agent)), BROWSER_RULES)
-
-
-def os_label(user_agent: str | Column, lowered: bool = False) -> Column:
-    if isinstance(user_agent, str):
-        return F.expr(_sql_rules(user_agent, OS_RULES, lowered))
-    return _first_rule(F.lower(col(user_agent)), OS_RULES)
-
-
-def device_label(user_agent: str | Column, lowered: bool = False) -> Column:
-    if isinstance(user_agent, str):
-        text = f"`{user_agent}`" if lowered else f"lower(`{user_agent}`)"
-        tablet = f"({_sql_any(text, ['ipad'])} OR ({_sql_any(text, ['android'])} AND NOT {_sql_any(text, ['mobile'])}))"
-        phone = _sql_any(text, ["iphone", "mobile", "opera mini"])
-        return F.expr(f"CASE WHEN {tablet} THEN 'Tablet' WHEN {phone} THEN 'Phone' "
-                      f"WHEN ({_sql_rules(user_agent, OS_RULES, lowered)}) IS NOT NULL THEN 'Computer' END")
-    text = F.lower(col(user_agent))
-    tablet = _has_any(text, ["ipad"]) | (_has_any(text, ["android"]) & ~_has_any(text, ["mobile"]))
-    phone = _has_any(text, ["iphone", "mobile", "opera mini"])
-    return (F.when(tablet, F.lit("Tablet"))
-             .when(phone, F.lit("Phone"))
-             .when(os_label(user_agent).isNotNull(), F.lit("Computer")))
-
-
-def mobile_type(user_agent: str | Column, lowered: bool = False) -> Column:
-    if isinstance(user_agent, str):
-        text = f"`{user_agent}`" if lowered else f"lower(`{user_agent}`)"
-        return F.expr(f"CASE WHEN coalesce({_sql_any(text, ['android'])}, false) THEN 'android' "
-                      f"WHEN coalesce({_sql_any(text, IOS_FRAGMENTS)}, false) THEN 'ios' ELSE 'unknown' END")
-    text = F.lower(col(user_agent))
-    return (F.when(_has_any(text, ["android"]), F.lit("android"))
-             .when(_has_any(text, IOS_FRAGMENTS), F.lit("ios"))
-             .otherwise(F.lit("unknown")))
-
-
-def is_mobile(user_agent: str | Column, lowered: bool = False) -> Column:
-    if isinstance(user_agent, str):
-        text = f"`{user_agent}`" if lowered else f"lower(`{user_agent}`)"
-        return F.expr(f"coalesce({_sql_any(text, ['android', *IOS_FRAGMENTS, *MOBILE_FRAGMENTS])}, false)")
-    text = F.lower(col(user_agent))
-    return (mobile_type(user_agent) != F.lit("unknown")) | _has_any(text, MOBILE_FRAGMENTS)
+def is_mobile(user_agent: str, lowered: bool = False) -> Column:
+    return F.expr(f"coalesce({_any(_text(user_agent, lowered), ['android', *IOS_FRAGMENTS, *MOBILE_FRAGMENTS])}, false)")

@@ -5,8 +5,6 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from linklytics.functions.values import col
-
 # Campaign fields and the parameter names that carry them, in priority order:
 # the tagged name, the plain name, then common misspellings.
 CAMPAIGN_KEYS = {
@@ -16,23 +14,6 @@ CAMPAIGN_KEYS = {
 }
 
 
-def query_pairs(url: str | Column) -> Column:
-    """The '&'-separated pairs of the text after the first '?' up to '#'."""
-    query = F.regexp_extract(col(url), r"^[^?]*\?([^#]*)", 1)
-    return F.split(query, "&")
-
-
-def _pair_value(pair: Column) -> Column:
-    return F.when(F.instr(pair, "=") > 0,
-                  F.substring(pair, F.instr(pair, "=") + 1, 1 << 30)).otherwise(F.lit(""))
-
-
-def query_param(pairs: Column, name: str) -> Column:
-    """Raw value of the first pair called ``name`` (case-sensitive), else NULL."""
-    matches = F.filter(pairs, lambda p: F.substring_index(p, "=", 1) == F.lit(name))
-    return F.try_element_at(F.transform(matches, _pair_value), F.lit(1))
-
-
 def form_decode(value: Column) -> Column:
     """'+' to space and %XX escapes as UTF-8; the raw text if decoding fails."""
     return F.coalesce(F.when(_decodes(value), F.try_url_decode(value)), value)
@@ -44,19 +25,16 @@ def _decodes(value: Column) -> Column:
             == F.regexp_count(value, F.lit("\uFFFD|(?i)%EF%BF%BD")))
 
 
-def _sql_param(url: str, key: str) -> str:
+def _parameter(url: str, key: str) -> str:
+    """Raw value of the first pair called ``key`` (case-sensitive) between the first '?' and '#', else NULL."""
     pairs = f"split(regexp_extract(`{url}`, r'^[^?]*\\?([^#]*)', 1), '&')"
     value = "CASE WHEN instr(p, '=') > 0 THEN substring(p, instr(p, '=') + 1) ELSE '' END"
     return (f"try_element_at(transform(filter({pairs}, p -> substring_index(p, '=', 1) = '{key}'), "
             f"p -> {value}), 1)")
 
 
-def campaign_field(url: str | Column, field: str) -> Column:
-    """The first value of the first present key for ``field``, decoded; ''
-    when no key is present."""
-    if isinstance(url, str):
-        raw = F.expr("coalesce(" + ", ".join(_sql_param(url, k) for k in CAMPAIGN_KEYS[field]) + ")")
-        return F.coalesce(form_decode(raw), F.lit(""))
-    pairs = query_pairs(url)
-    raw = F.coalesce(*[query_param(pairs, key) for key in CAMPAIGN_KEYS[field]])
+def campaign_field(url: str, field: str) -> Column:
+    """The first value of the first present key for ``field`` in column ``url``,
+    decoded; '' when no key is present."""
+    raw = F.expr("coalesce(" + ", ".join(_parameter(url, k) for k in CAMPAIGN_KEYS[field]) + ")")
     return F.coalesce(form_decode(raw), F.lit(""))

@@ -13,7 +13,7 @@ from linklytics.functions.values import utc_text
 
 
 def one(spark, expr, value, kind="string"):
-    return spark.createDataFrame([(value,)], f"v {kind}").select(expr(F.col("v")).alias("r")).first()["r"]
+    return spark.createDataFrame([(value,)], f"v {kind}").select(expr("v").alias("r")).first()["r"]
 
 
 def test_base62_examples(spark):
