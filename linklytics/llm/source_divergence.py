@@ -116,14 +116,16 @@ def compare_sources(docs: DataFrame, min_documents: int = 10, top_terms: int = 1
     blank = lambda name: F.coalesce(F.col(name), F.lit("")).alias(name)
     cleaned = docs.select(blank("lang"), blank("source"), blank("text"))
     groups = materialized(cleaned.select("lang", "source").distinct())
-    counts = materialized(cleaned.mapInArrow(_count, COUNTS).groupBy("lang", "source", "term")
-                          .agg(F.sum("times").alias("times"), F.sum("docs").alias("docs")))
-    kept = materialized(counts.groupBy("lang", "term").agg(F.sum("docs").alias("docs"), F.sum("times").alias("lang_times"))
-                        .where(F.col("docs") >= min_documents).drop("docs"))
+    # Dealt by term once, for the counts of each source and of the whole language; only kept terms are written.
+    per_term = Window.partitionBy("lang", "term")
+    used = materialized(cleaned.mapInArrow(_count, COUNTS).repartition("lang", "term").groupBy("lang", "source", "term")
+                        .agg(F.sum("times").alias("times"), F.sum("docs").alias("docs"))
+                        .withColumns({"lang_docs": F.sum("docs").over(per_term), "lang_times": F.sum("times").over(per_term)})
+                        .where(F.col("lang_docs") >= min_documents).drop("docs", "lang_docs"))
+    kept = used.groupBy("lang", "term").agg(F.first("lang_times").alias("lang_times"))
     languages = groups.select("lang").distinct().join(
         kept.groupBy("lang").agg(F.count("*").alias("kept"), F.sum("lang_times").alias("lang_total")), "lang", "left") \
         .select("lang", F.coalesce("kept", F.lit(0)).alias("kept"), F.coalesce("lang_total", F.lit(0)).alias("lang_total"))
-    used = materialized(counts.drop("docs").join(kept, ["lang", "term"]))
     totals = materialized(groups.join(used.groupBy("lang", "source").agg(F.sum("times").alias("total"), F.count("*").alias("own")),
                                       ["lang", "source"], "left").join(languages, "lang")
                           .select("lang", "source", F.coalesce("total", F.lit(0)).alias("total"), F.coalesce("own", F.lit(0)).alias("own"),
