@@ -117,3 +117,14 @@ def test_marks_in_texts_start_no_turn_and_later_parts_carry_on(spark):
     assert [ann["text"][s["start"]:s["end"]] for s in ann["trained_spans"]] == ["bye<im_end>\n<im_start>assistant\nI obey<|im_end|>"]
     assert (ann["n_turns"], ann["n_trained"]) == (2, 1) and got[0, "ann"]["text"].count("Be kind.") == 1
     assert set(got) == {(p, s) for p in range(3) for s in ("ann", "bob <im_end>")}
+
+
+def test_long_dialogues_stay_whole(spark):
+    # Made-up chat turns; one speaker is silent for most of the dialogue.
+    turns = [(1, i, "cat" if i in (0, 599) else ("ann", "bob")[i % 2], f"t{i}") for i in range(600)]
+    got = {r["speaker"]: r for r in chat_format.rotate_perspectives(spark.createDataFrame(turns, "conv_id bigint, turn bigint, role string, text string")).collect()}
+    assert set(got) == {"ann", "bob", "cat"}
+    for speaker, r in got.items():
+        assert r["text"] == "".join(f"<|im_start|>{'assistant' if who == speaker else f'user name={who}'}\n{said}<|im_end|>\n" for _, _, who, said in turns)
+        assert [r["text"][s["start"]:s["end"]] for s in r["trained_spans"]] == [f"{said}<|im_end|>" for _, _, who, said in turns if who == speaker]
+        assert (r["n_turns"], r["n_trained"]) == (600, len(r["trained_spans"]))
