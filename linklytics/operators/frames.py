@@ -62,10 +62,14 @@ def most_frequent(rows: DataFrame, key: str) -> list[str]:
     return [r[0] for r in counts.orderBy(F.desc("count"), key).limit(HOT_KEYS).collect()]
 
 
+def estimated_bytes(df: DataFrame) -> int:
+    """Spark's own estimate of a table's size."""
+    return int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+
+
 def fits_broadcast(df: DataFrame) -> bool:
     """Whether Spark's own estimate of a table's size lets it broadcast the table, so that no join needs a shuffle by key."""
-    limit = df.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) <= limit
+    return estimated_bytes(df) <= df.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
 
 
 def row_part(key: str, row_id: str, hot: list[str]) -> Column:

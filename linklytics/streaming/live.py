@@ -92,7 +92,6 @@ def start_live_lookups(spark: SparkSession, landings: dict[str, str], links: Dat
         return changelog.read(spark, path[name], schema).where(F.col(changelog.BATCH) < batch_id)
 
     def store(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()
         new_asked = written_once(extract_link_codes(arrived(batch, "redirect_requests")).withColumn("bucket", code_bucket("link_code")))
         new_changes = written_once(arrived(batch, "link_changes").distinct().withColumn("bucket", code_bucket("link_id"))
                                    .select(*[c.split()[0] for c in CHANGES_SCHEMA.split(", ")]))
@@ -120,7 +119,6 @@ def start_live_lookups(spark: SparkSession, landings: dict[str, str], links: Dat
         changelog.append_batch(answers, path["answers"], batch_id)
         changelog.append_batch(new_changes, path["changes"], batch_id, "bucket")
         changelog.append_batch(new_asked, path["asked"], batch_id, "bucket")
-        batch.unpersist()
 
     writer = arrivals(spark, landings, INPUTS, files_per_trigger).writeStream.foreachBatch(store).option("checkpointLocation", checkpoint)
     return writer.trigger(**(trigger or {"availableNow": True})).start()
