@@ -127,7 +127,6 @@ def start_owner_dashboard(spark: SparkSession, landings: dict[str, str], links:
     stand after the last batch.
     """
     def update(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()
         store = _Store(spark, output, batch_id)
         changed = written_once(_click_changes(store, arrived(batch, "click_log"), arrived(batch, "country_patches")))
         passed = _holder_changes(store, links, sessions, arrived(batch, "link_submissions"), arrived(batch, "link_changes"))
@@ -150,7 +149,6 @@ def start_owner_dashboard(spark: SparkSession, landings: dict[str, str], links:
         rows = sums.join(present, KEYS, "left").withColumn("clicks", F.coalesce("had", F.lit(0)) + F.coalesce("n", F.lit(0)))
         is_shown: Column = F.when(F.col("dimension") == LINK, F.coalesce("shown", "was_shown", F.lit(False))).otherwise(F.col("clicks") > 0)
         store.append("dashboard", rows.withColumn("shown", is_shown))
-        batch.unpersist()
 
     writer = arrivals(spark, landings, INPUTS, files_per_trigger).writeStream.foreachBatch(update).option("checkpointLocation", checkpoint)
     return writer.trigger(**(trigger or {"availableNow": True})).start()
