@@ -137,16 +137,20 @@ def start_link_counts(spark: SparkSession, landing: str, links: DataFrame, outpu
         changelog.append_batch(fresh.select("click_id", "click_month").repartition("click_month", F.pmod("click_id", F.lit(WRITERS_PER_DATE))),
                                seen_path, batch_id, "click_month")
         added = fresh.unpivot(["link_id"], BREAKDOWN_DIMENSIONS, "dimension", "value").where("value is not null") \
-            .groupBy(*keys).agg(F.count(F.lit(1)).alias("clicks"))
+            .groupBy(*keys).agg(F.count(F.lit(1)).alias("added")).persist()
         touched = added.select("link_id", "dimension").distinct()
-        before = changelog.latest(changelog.read(spark, counts_path, COUNTS_SCHEMA).where(earlier)
-                                  .join(touched, ["link_id", "dimension"], "left_semi"), keys)
-        lists = before.unionByName(added).groupBy(*keys).agg(F.sum("clicks").alias("clicks")).persist()
-        changelog.append_batch(lists.join(added.select(*keys), keys, "left_semi"), counts_path, batch_id)
+        # Counts only grow, so the largest one stored is the latest.
+        before = changelog.read(spark, counts_path, COUNTS_SCHEMA).where(earlier).join(touched, ["link_id", "dimension"], "left_semi")
+        merged = before.select(*keys, "clicks", F.lit(0).cast("bigint").alias("added")) \
+            .unionByName(added.withColumn("clicks", F.lit(0).cast("bigint"))) \
+            .groupBy(*keys).agg(F.max("clicks").alias("had"), F.max("added").alias("added")) \
+            .select(*keys, (F.col("had") + F.col("added")).alias("clicks"), "added").persist()
+        changelog.append_batch(merged.where("added > 0").drop("added"), counts_path, batch_id)
+        lists = merged.drop("added")
         ranked = number_within(lists, ["link_id", "dimension"],
                                [F.col("clicks").desc(), F.col("value").asc()], "rank")
         changelog.append_batch(ranked.withColumn("rank", F.col("rank").cast("int")), ranked_path, batch_id)
-        for kept in (lists, fresh, arrived):
+        for kept in (merged, added, fresh, arrived):
             kept.unpersist()
 
     writer = clicks.writeStream.foreachBatch(store).option("checkpointLocation", checkpoint)
